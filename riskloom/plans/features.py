@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import features, ingest
+from ..operators import features, ingest as ingest_ops
 from ..sources import tables
+from . import ingest
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.transactions_for_features(tables.messages(spark, data_dir))
+    return ingest_ops.transactions_for_features(tables.messages(spark, data_dir))
 
 
 def features_1m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,27 @@ def features_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 def features_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute features plus the sample standard deviation of the amounts."""
     return features.window_features(transactions(spark, data_dir), with_stddev=True)
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+
+def _window_features_sql(seconds: int, suffix: str, with_std: bool = False) -> str:
+    std = "stddev_samp(amount) AS amount_std," if with_std else ""
+    return f"""
+SELECT customer_id,
+       CAST(count(*) AS BIGINT) AS transaction_count{suffix},
+       avg(amount) AS avg_amount{suffix},
+       max(amount) AS max_amount{suffix},
+       {std}
+       CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count{suffix},
+       to_timestamp((epoch_us(event_time) // {seconds * 1_000_000}) * {seconds}) AS window_start,
+       to_timestamp((epoch_us(event_time) // {seconds * 1_000_000}) * {seconds} + {seconds}) AS window_end
+FROM ({ingest.PARSED_MESSAGES_SQL}) p
+WHERE event_time IS NOT NULL
+GROUP BY customer_id, window_start, window_end
+"""
+
+
+FEATURES_1M_SQL = _window_features_sql(60, "_1m")
+FEATURES_1D_SQL = _window_features_sql(86400, "")
+FEATURES_STDDEV_SQL = _window_features_sql(60, "_1m", with_std=True)

@@ -44,3 +44,76 @@ def encode_transactions(spark: SparkSession, data_dir: str, output: str | None =
     encoded = ingest.encode_transactions(ingest.encodable(parsed))
     path = output or fresh_path(spark, "encoded_transactions")
     return write_table(encoded, path)
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+
+# Distinct messages parsed with the fixed six-field schema: a field of the wrong
+# JSON type is null and marks the row malformed; a payload that is not a JSON
+# object gives null fields (malformed unless empty).
+PARSED_MESSAGES_SQL = r"""
+WITH msg AS (
+  SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_offset, broker_ts, payload
+  FROM txn_messages
+), obj AS (
+  SELECT *, (payload IS NULL OR payload = '') AS empty,
+         CASE WHEN payload IS NULL OR payload = '' THEN NULL
+              WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS o
+  FROM msg
+), typed AS (
+  SELECT *,
+    json_type(o, '$.transaction_id') AS t_tid, json_type(o, '$.customer_id') AS t_cid,
+    json_type(o, '$.merchant_id') AS t_mid, json_type(o, '$.amount') AS t_amt,
+    json_type(o, '$.timestamp') AS t_ts, json_type(o, '$.is_fraud') AS t_fr
+  FROM obj
+), vals AS (
+  SELECT *,
+    CASE WHEN t_tid IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(o, '$.transaction_id') AS BIGINT) END AS transaction_id,
+    CASE WHEN t_cid IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(o, '$.customer_id') AS INTEGER) END AS customer_id,
+    CASE WHEN t_mid IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(o, '$.merchant_id') AS INTEGER) END AS merchant_id,
+    CASE WHEN t_amt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(o, '$.amount') AS DOUBLE)
+         WHEN t_amt = 'VARCHAR' AND json_extract_string(o, '$.amount') IN ('NaN', 'Infinity', '+Infinity', '-Infinity', '+INF', '-INF')
+           THEN TRY_CAST(replace(replace(json_extract_string(o, '$.amount'), 'INF', 'Infinity'), '+', '') AS DOUBLE) END AS amount,
+    CASE WHEN t_ts = 'VARCHAR' THEN json_extract_string(o, '$.timestamp')
+         WHEN t_ts IS NULL OR t_ts = 'NULL' THEN NULL
+         ELSE CAST(json_extract(o, '$.timestamp') AS VARCHAR) END AS "timestamp",
+    CASE WHEN t_fr IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(o, '$.is_fraud') AS INTEGER) END AS is_fraud
+  FROM typed
+)
+SELECT msg_partition, msg_offset, broker_ts, transaction_id, customer_id, merchant_id, amount, "timestamp", is_fraud,
+  CASE WHEN regexp_full_match("timestamp", '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?')
+       THEN TRY_CAST("timestamp" AS TIMESTAMPTZ) END AS event_time,
+  (NOT empty) AND (o IS NULL
+     OR (t_tid IS NOT NULL AND t_tid <> 'NULL' AND transaction_id IS NULL)
+     OR (t_cid IS NOT NULL AND t_cid <> 'NULL' AND customer_id IS NULL)
+     OR (t_mid IS NOT NULL AND t_mid <> 'NULL' AND merchant_id IS NULL)
+     OR (t_amt IS NOT NULL AND t_amt <> 'NULL' AND amount IS NULL)
+     OR (t_fr IS NOT NULL AND t_fr <> 'NULL' AND is_fraud IS NULL)) AS malformed,
+  empty, payload
+FROM vals
+"""
+
+PARSE_TRANSACTIONS_SQL = f"""
+SELECT msg_partition, msg_offset, broker_ts, transaction_id, customer_id, merchant_id, amount,
+       "timestamp", is_fraud, event_time, malformed
+FROM ({PARSED_MESSAGES_SQL}) p
+"""
+
+DEAD_LETTERS_SQL = f"""
+SELECT msg_partition, msg_offset, broker_ts, payload,
+       CASE WHEN empty THEN 'empty' ELSE 'malformed' END AS reason
+FROM ({PARSED_MESSAGES_SQL}) p
+WHERE empty OR malformed
+"""
+
+PARSE_ERROR_SUMMARY_SQL = f"""
+SELECT CAST(broker_ts AS DATE) AS broker_date,
+       CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE empty) AS BIGINT) AS empty,
+       CAST(count(*) FILTER (WHERE malformed) AS BIGINT) AS malformed,
+       CAST(count(*) FILTER (WHERE event_time IS NULL) AS BIGINT) AS null_event_time,
+       CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS null_customer,
+       CAST(count(*) FILTER (WHERE amount IS NULL) AS BIGINT) AS null_amount
+FROM ({PARSED_MESSAGES_SQL}) p
+GROUP BY 1
+"""
