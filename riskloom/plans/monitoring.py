@@ -141,3 +141,237 @@ def model_comparison(spark: SparkSession, data_dir: str, champion: str = "v1",
         F.coalesce(F.col("positives") + F.col("negatives"), F.lit(0)).cast("long").alias("rows"),
         F.coalesce(F.col("positives"), F.lit(0)).cast("long").alias("positives"),
         "auc", F.coalesce(promote, F.lit(False)).alias("promote"))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+
+THRESHOLD_DECISIONS_SQL = """
+SELECT id, fraud_probability, CAST(fraud_probability >= 0.5 AS INTEGER) AS decision,
+       CAST(fraud_probability >= 0.5 AS INTEGER) = CAST(is_fraud AS INTEGER) AS agrees
+FROM prediction_log
+"""
+
+PREDICTION_COUNTS_SQL = """
+SELECT model_version, CASE WHEN is_fraud THEN '1' ELSE '0' END AS result,
+       CAST(count(*) AS BIGINT) AS predictions
+FROM prediction_log GROUP BY 1, 2
+"""
+
+LATENCY_HISTOGRAM_SQL = """
+WITH s AS (SELECT latency_ms / 1000.0 AS sec FROM prediction_log WHERE latency_ms IS NOT NULL),
+b(le) AS (VALUES (0.01::DOUBLE), (0.025::DOUBLE), (0.05::DOUBLE), (0.1::DOUBLE), (0.5::DOUBLE),
+                 (1.0::DOUBLE), ('inf'::DOUBLE))
+SELECT b.le, CAST((SELECT count(*) FROM s WHERE sec <= b.le) AS BIGINT) AS bucket_count,
+       CAST((SELECT count(*) FROM s) AS BIGINT) AS total,
+       (SELECT coalesce(sum(sec), 0.0) FROM s) AS sum_seconds
+FROM b
+"""
+
+LATENCY_QUANTILES_SQL = f"""
+WITH h AS ({LATENCY_HISTOGRAM_SQL}),
+w AS (SELECT le, bucket_count, total,
+             coalesce(lag(le) OVER (ORDER BY le), 0.0) AS lower,
+             coalesce(lag(bucket_count) OVER (ORDER BY le), 0) AS below FROM h),
+q(quantile) AS (VALUES (0.5::DOUBLE), (0.95::DOUBLE), (0.99::DOUBLE)),
+c AS (SELECT q.quantile, w.*, q.quantile * w.total AS rnk,
+             row_number() OVER (PARTITION BY q.quantile ORDER BY w.le) AS rn
+      FROM q, w WHERE w.bucket_count >= q.quantile * w.total)
+SELECT q.quantile,
+       CASE WHEN c.total = 0 THEN NULL
+            WHEN c.le = 'inf'::DOUBLE THEN (SELECT max(le) FROM h WHERE le < 'inf'::DOUBLE)
+            WHEN c.bucket_count - c.below = 0 THEN c.le
+            ELSE c.lower + (c.le - c.lower) * (c.rnk - c.below) / (c.bucket_count - c.below) END AS seconds
+FROM q LEFT JOIN c ON c.quantile = q.quantile AND c.rn = 1
+"""
+
+LATENCY_PERCENTILES_SQL = "\nUNION ALL\n".join(f"""
+SELECT model_version, {q}::DOUBLE AS quantile, quantile_cont(latency_ms, {q}) AS latency_ms,
+       CAST(count(*) AS BIGINT) AS rows
+FROM prediction_log WHERE latency_ms IS NOT NULL AND model_version IS NOT NULL GROUP BY model_version
+""" for q in (0.5, 0.95, 0.99))
+
+
+def _samples_sql(columns: str) -> str:
+    return f"""
+(SELECT 'baseline' AS sample, id, ts, {columns} FROM prediction_log ORDER BY ts, id LIMIT 1000)
+UNION ALL
+(SELECT 'recent' AS sample, id, ts, {columns} FROM prediction_log ORDER BY ts DESC, id DESC LIMIT 500)
+"""
+
+
+DRIFT_SAMPLES_SQL = _samples_sql("avg_amount_1m")
+
+
+def _drift_rule(nb: str, nr: str, b: str, r: str) -> str:
+    return (f"CASE WHEN {nb} = 0 OR {nr} = 0 THEN 0.0 WHEN {b} = 0 THEN 0.0 "
+            f"ELSE least(abs({r} - {b}) / {b}, 1.0) END")
+
+
+DRIFT_SCORE_SQL = f"""
+WITH s AS ({DRIFT_SAMPLES_SQL}),
+a AS (SELECT CAST(count(*) FILTER (WHERE sample = 'baseline') AS BIGINT) AS baseline_rows,
+             CAST(count(*) FILTER (WHERE sample = 'recent') AS BIGINT) AS recent_rows,
+             avg(avg_amount_1m) FILTER (WHERE sample = 'baseline') AS baseline_mean,
+             avg(avg_amount_1m) FILTER (WHERE sample = 'recent') AS recent_mean FROM s)
+SELECT baseline_rows, recent_rows, baseline_mean, recent_mean,
+       {_drift_rule('baseline_rows', 'recent_rows', 'baseline_mean', 'recent_mean')} AS drift_score
+FROM a
+"""
+
+DRIFT_BY_FEATURE_SQL = f"""
+WITH s AS ({_samples_sql(', '.join(FEATURE_COLUMNS))})
+""" + "\nUNION ALL\n".join(f"""
+SELECT '{f}' AS feature, b AS baseline_mean, r AS recent_mean, {_drift_rule('nb', 'nr', 'b', 'r')} AS drift_score
+FROM (SELECT count(*) FILTER (WHERE sample = 'baseline') AS nb, count(*) FILTER (WHERE sample = 'recent') AS nr,
+             avg(CAST({f} AS DOUBLE)) FILTER (WHERE sample = 'baseline') AS b,
+             avg(CAST({f} AS DOUBLE)) FILTER (WHERE sample = 'recent') AS r FROM s)
+""" for f in FEATURE_COLUMNS)
+
+MONITORING_SNAPSHOT_SQL = f"""
+WITH last AS (SELECT model_version, latency_ms FROM prediction_log ORDER BY ts DESC, id DESC LIMIT 1),
+tot AS (SELECT CAST(count(*) AS BIGINT) AS total_requests FROM prediction_log),
+d AS ({DRIFT_SCORE_SQL})
+SELECT last.model_version, last.latency_ms AS last_latency_ms, d.drift_score AS data_drift_score,
+       tot.total_requests
+FROM last, tot, d
+"""
+
+REQUEST_RATES_SQL = """
+SELECT to_timestamp((epoch_us(received_ts) // 60000000) * 60) AS window_start,
+       CAST(count(*) AS BIGINT) AS requests, count(*) / 60.0 AS requests_per_second
+FROM score_requests GROUP BY 1
+"""
+
+_NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^[+-]?(NaN|Infinity)$"
+
+
+def _field_value(f: str) -> str:
+    return (f"CASE WHEN json_type(o, '$.{f}') = 'VARCHAR' THEN CASE WHEN regexp_matches("
+            f"json_extract_string(o, '$.{f}'), '{_NUMBER_TEXT}') "
+            f"THEN TRY_CAST(trim(json_extract_string(o, '$.{f}')) AS DOUBLE) END "
+            f"WHEN json_type(o, '$.{f}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN TRY_CAST(json_extract(o, '$.{f}') AS DOUBLE) END AS v_{f}")
+
+
+def _field_ok(f: str) -> str:
+    v = f"v_{f}"
+    if f in ("transaction_count_1m", "fraud_count_1m"):
+        return f"coalesce({v} IS NOT NULL AND isfinite({v}) AND {v} = floor({v}) AND {v} >= 0 AND {v} < 9.2e18, false)"
+    if f == "avg_amount_1m":
+        return f"coalesce({v} IS NOT NULL AND NOT isnan({v}) AND {v} >= 0, false)"
+    return f"coalesce({v} IS NOT NULL AND NOT isnan({v}) AND {v} > 0, false)"
+
+
+_CASTS = {"transaction_count_1m": "BIGINT", "fraud_count_1m": "BIGINT",
+          "avg_amount_1m": "DOUBLE", "max_amount_1m": "DOUBLE"}
+
+VALIDATE_REQUESTS_SQL = f"""
+WITH b0 AS (SELECT request_id, received_ts, body,
+                  coalesce(body IS NOT NULL AND body <> '' AND json_valid(body), false) AS valid_json
+           FROM score_requests),
+b2 AS (SELECT request_id, received_ts, body,
+              coalesce(valid_json AND json_type(CASE WHEN valid_json THEN body END) = 'OBJECT', false) AS obj
+           FROM b0),
+o AS (SELECT *, CASE WHEN obj THEN body END AS o FROM b2),
+v AS (SELECT *, {', '.join(_field_value(f) for f in FEATURE_COLUMNS)} FROM o),
+e AS (SELECT *, CASE WHEN NOT obj THEN ['body'] ELSE list_filter([
+        {', '.join(f"CASE WHEN NOT {_field_ok(f)} THEN '{f}' END" for f in FEATURE_COLUMNS)}
+      ], lambda x: x IS NOT NULL) END AS errors FROM v)
+SELECT request_id, received_ts, len(errors) = 0 AS valid, errors,
+       {', '.join(f"CASE WHEN len(errors) = 0 THEN CAST(v_{f} AS {_CASTS[f]}) END AS {f}" for f in FEATURE_COLUMNS)}
+FROM e
+"""
+
+ERROR_RATES_SQL = f"""
+SELECT to_timestamp((epoch_us(received_ts) // 300000000) * 300) AS window_start,
+       CAST(count(*) AS BIGINT) AS requests, CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS errors,
+       count(*) FILTER (WHERE NOT valid) / count(*) AS error_rate
+FROM ({VALIDATE_REQUESTS_SQL}) v GROUP BY 1
+"""
+
+LABELLED_LOG_SQL = """
+WITH r AS (SELECT DISTINCT * FROM fraud_reports),
+d AS (SELECT customer_id, transaction_id, is_fraud FROM (
+        SELECT *, row_number() OVER (PARTITION BY customer_id, transaction_id
+                                     ORDER BY reported_ts DESC, report_id DESC) AS rn
+        FROM r WHERE transaction_id IS NOT NULL) WHERE rn = 1)
+SELECT l.id, l.ts, l.model_version, l.fraud_probability, CAST(l.is_fraud AS INTEGER) AS prediction,
+       CAST(coalesce(d.is_fraud, 0) AS INTEGER) AS label, d.customer_id IS NOT NULL AS reported
+FROM prediction_log l LEFT JOIN d ON l.customer_id = d.customer_id AND l.transaction_id = d.transaction_id
+WHERE l.transaction_id IS NOT NULL AND l.customer_id IS NOT NULL
+"""
+
+
+def _auc_sql(rows: str, group: str = "") -> str:
+    g = f"{group}, " if group else ""
+    part = f"PARTITION BY {group} " if group else ""
+    return f"""
+WITH g AS (SELECT {g}fraud_probability AS s, count(*) FILTER (WHERE label = 1) AS p,
+                  count(*) FILTER (WHERE label = 0) AS m FROM ({rows}) x GROUP BY {g}fraud_probability),
+c AS (SELECT *, coalesce(sum(m) OVER ({part}ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM g)
+SELECT {g}CASE WHEN sum(p) > 0 AND sum(m) > 0
+            THEN sum(p * (below + 0.5 * m)) / (CAST(sum(p) AS DOUBLE) * CAST(sum(m) AS DOUBLE)) END AS auc,
+       CAST(coalesce(sum(p), 0) AS BIGINT) AS positives, CAST(coalesce(sum(m), 0) AS BIGINT) AS negatives
+FROM c {'GROUP BY ' + group if group else ''}
+"""
+
+
+ROC_AUC_SQL = _auc_sql(LABELLED_LOG_SQL)
+
+CONFUSION_MATRIX_SQL = f"""
+WITH ll AS ({LABELLED_LOG_SQL}), cells(label, prediction) AS (VALUES (0, 0), (0, 1), (1, 0), (1, 1))
+SELECT CAST(cells.label AS INTEGER) AS label, CAST(cells.prediction AS INTEGER) AS prediction,
+       CAST((SELECT count(*) FROM ll WHERE ll.label = cells.label AND ll.prediction = cells.prediction) AS BIGINT) AS rows
+FROM cells
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH ll AS ({LABELLED_LOG_SQL}),
+c AS (SELECT count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+             count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+             count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+             count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp FROM ll),
+k AS (SELECT *, tn + fp AS s0, fn + tp AS s1, tn + fp + fn + tp AS n,
+             CASE WHEN tn + fn = 0 THEN 0.0 ELSE tn / (tn + fn) END AS p0,
+             CASE WHEN tn + fp = 0 THEN 0.0 ELSE tn / (tn + fp) END AS r0,
+             CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS p1,
+             CASE WHEN fn + tp = 0 THEN 0.0 ELSE tp / (fn + tp) END AS r1 FROM c),
+f AS (SELECT *, CASE WHEN p0 + r0 = 0 THEN 0.0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+                CASE WHEN p1 + r1 = 0 THEN 0.0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1,
+                CASE WHEN n = 0 THEN 0.0 ELSE (tn + tp) / n END AS acc,
+                CASE WHEN n = 0 THEN 0.0 ELSE s0 / n END AS w0,
+                CASE WHEN n = 0 THEN 0.0 ELSE s1 / n END AS w1 FROM k)
+SELECT '0' AS entry, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', acc, acc, acc, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f0 * w0 + f1 * w1, CAST(n AS BIGINT) FROM f
+"""
+
+AUC_DEGRADATION_SQL = f"""
+WITH rows AS (
+  SELECT ll.* FROM ({LABELLED_LOG_SQL}) ll, (SELECT max(ts) AS as_of FROM prediction_log) a
+  WHERE ll.model_version IS NOT NULL AND ll.ts >= a.as_of - INTERVAL 30 DAY AND ll.ts <= a.as_of),
+auc AS ({_auc_sql('SELECT * FROM rows', 'model_version')})
+SELECT model_version, positives + negatives AS rows, positives, auc,
+       (0.95 - auc) / 0.95 * 100.0 AS degradation_pct, coalesce((0.95 - auc) / 0.95 * 100.0 > 5, false) AS retrain
+FROM auc
+"""
+
+MODEL_COMPARISON_SQL = f"""
+WITH rows AS (
+  SELECT ll.* FROM ({LABELLED_LOG_SQL}) ll,
+       (SELECT min(ts) AS start FROM prediction_log WHERE model_version = 'v2') s
+  WHERE ll.model_version IN ('v1', 'v2') AND ll.ts >= s.start),
+auc AS ({_auc_sql('SELECT * FROM rows', 'model_version')}),
+roles(model_version, role) AS (VALUES ('v1', 'champion'), ('v2', 'challenger')),
+j AS (SELECT roles.model_version, roles.role, auc.auc, auc.positives, auc.negatives
+      FROM roles LEFT JOIN auc ON roles.model_version = auc.model_version)
+SELECT model_version, role, CAST(coalesce(positives + negatives, 0) AS BIGINT) AS rows,
+       CAST(coalesce(positives, 0) AS BIGINT) AS positives, auc,
+       coalesce(role = 'challenger' AND auc IS NOT NULL
+                AND (SELECT auc FROM j WHERE role = 'champion') IS NOT NULL
+                AND auc > (SELECT auc FROM j WHERE role = 'champion'), false) AS promote
+FROM j
+"""
