@@ -118,3 +118,96 @@ def features_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = write_table(feats, artifact_path(spark, data_dir, "features_from_messages"))
     threshold = labels.exact_threshold(feats)
     return labels.percentile_labels(feats, threshold).select(*LABEL_COLUMNS)
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+
+FEATURE_STORE_DEDUP_SQL = "SELECT DISTINCT * FROM txn_features"
+
+LOOKBACK_SQL = """
+SELECT * FROM txn_features
+WHERE window_start >= TIMESTAMPTZ '2024-02-03 00:00:00+00' AND window_start < TIMESTAMPTZ '2024-03-04 00:00:00+00'
+"""
+
+_USABLE_MAX = "max_amount_1m IS NOT NULL AND NOT isnan(max_amount_1m)"
+
+PERCENTILE_LABELS_SQL = f"""
+WITH t AS (SELECT quantile_cont(max_amount_1m, 0.95) AS threshold FROM txn_features WHERE {_USABLE_MAX})
+SELECT customer_id, window_start, transaction_count_1m, avg_amount_1m, max_amount_1m, fraud_count_1m,
+       t.threshold, CASE WHEN {_USABLE_MAX} AND max_amount_1m >= t.threshold THEN 1 ELSE 0 END AS label
+FROM txn_features, t
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH lab AS ({PERCENTILE_LABELS_SQL}),
+c AS (SELECT label, count(*) AS nc FROM lab GROUP BY label),
+t AS (SELECT sum(nc) AS n FROM c),
+q AS (SELECT label, nc, n, n - ceil(0.2 * n) AS m FROM c, t),
+f AS (SELECT *, floor(m * nc / n) AS fl, m * nc / n - floor(m * nc / n) AS rem FROM q),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS rk, m - sum(fl) OVER () AS leftover FROM f),
+k AS (SELECT label, m, fl + CASE WHEN rk <= leftover THEN 1 ELSE 0 END AS train_rows FROM r)
+SELECT CAST(label AS INTEGER) AS label, CAST(train_rows AS BIGINT) AS train_rows,
+       m / (2.0 * train_rows) AS weight
+FROM k
+"""
+
+
+def _usable(c: str) -> str:
+    return f"{c} IS NOT NULL AND NOT isnan({c})"
+
+
+IMPUTE_FEATURES_SQL = """
+WITH m AS (SELECT avg(avg_amount_1m) FILTER (WHERE avg_amount_1m IS NOT NULL AND NOT isnan(avg_amount_1m)) AS ma,
+                  avg(max_amount_1m) FILTER (WHERE max_amount_1m IS NOT NULL AND NOT isnan(max_amount_1m)) AS mm
+           FROM txn_features)
+SELECT customer_id, window_start, transaction_count_1m,
+       CASE WHEN avg_amount_1m IS NOT NULL AND NOT isnan(avg_amount_1m) THEN avg_amount_1m ELSE m.ma END AS avg_amount_1m,
+       CASE WHEN max_amount_1m IS NOT NULL AND NOT isnan(max_amount_1m) THEN max_amount_1m ELSE m.mm END AS max_amount_1m,
+       fraud_count_1m
+FROM txn_features, m
+"""
+
+
+def _standardize_sql(rows: str) -> str:
+    stats = ", ".join(f"avg(CAST({c} AS DOUBLE)) AS m_{c}, stddev_samp(CAST({c} AS DOUBLE)) AS s_{c}"
+                      for c in FEATURE_COLUMNS)
+    cols = ", ".join(f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN 0.0 ELSE (CAST({c} AS DOUBLE) - m_{c}) / s_{c} END AS {c}"
+                     for c in FEATURE_COLUMNS)
+    return f"""
+WITH r AS ({rows}), s AS (SELECT {stats} FROM r)
+SELECT customer_id, window_start, {cols} FROM r, s
+"""
+
+
+SCALE_FEATURES_SQL = _standardize_sql(
+    "SELECT * FROM txn_features WHERE " + " AND ".join(_usable(c) for c in FEATURE_COLUMNS))
+
+PREPROCESS_SQL = _standardize_sql(IMPUTE_FEATURES_SQL)
+
+_DECIDED_REPORTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM fraud_reports)
+SELECT customer_id, txn_ts, is_fraud FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, transaction_id ORDER BY reported_ts DESC, report_id DESC) AS rn
+  FROM r WHERE transaction_id IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT customer_id, txn_ts, is_fraud FROM r WHERE transaction_id IS NULL
+"""
+
+
+def _window_labels_sql(features: str) -> str:
+    return f"""
+WITH dk AS ({_DECIDED_REPORTS_SQL}),
+f AS (SELECT *, row_number() OVER () AS rid FROM ({features}) x),
+m AS (SELECT f.rid, count(*) AS reports, max(CASE WHEN dk.is_fraud = 1 THEN 1 ELSE 0 END) AS label
+      FROM f JOIN dk ON f.customer_id = dk.customer_id AND f.window_start <= dk.txn_ts AND dk.txn_ts < f.window_end
+      GROUP BY f.rid)
+SELECT f.customer_id, f.transaction_count_1m, f.avg_amount_1m, f.max_amount_1m, f.fraud_count_1m,
+       f.window_start, f.window_end, CAST(coalesce(m.reports, 0) AS BIGINT) AS reports,
+       CAST(coalesce(m.label, 0) AS INTEGER) AS label
+FROM f LEFT JOIN m ON f.rid = m.rid
+"""
+
+
+TRAINING_JOIN_SQL = _window_labels_sql("SELECT * FROM txn_features")
+TRAINING_FEATURES_SQL = _window_labels_sql(LOOKBACK_SQL)
+

@@ -28,6 +28,8 @@ from ..sources.sinks import read_batches
 from ..streaming import log as log_jobs
 from ..streaming import requests as request_jobs
 from ..streaming import sources, topic
+from . import ingest as ingest_plan
+from . import monitoring as monitoring_plan
 from .training import boosted_artifacts
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -174,3 +176,52 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return gauge.orderBy(F.col("batch_id").desc()).limit(1).select(
         "baseline_mean", "recent_mean", "data_drift_score")
 
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests.
+
+_LATE_FLAGS_SQL = f"""
+WITH p AS ({ingest_plan.PARSED_MESSAGES_SQL}),
+bm AS (SELECT date_trunc('minute', broker_ts) AS batch_minute, count(*) AS input_rows, max(event_time) AS mx
+       FROM p GROUP BY 1),
+wm AS (SELECT batch_minute, input_rows,
+              max(mx) OVER (ORDER BY batch_minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                - INTERVAL 2 MINUTE AS watermark FROM bm),
+f AS (SELECT p.*, wm.batch_minute, wm.watermark, wm.input_rows,
+             to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start,
+             coalesce(event_time IS NOT NULL AND wm.watermark IS NOT NULL
+                      AND to_timestamp((epoch_us(event_time) // 60000000) * 60 + 60) <= wm.watermark, false) AS late
+      FROM p JOIN wm ON date_trunc('minute', p.broker_ts) = wm.batch_minute)
+"""
+
+LATE_ROWS_SQL = _LATE_FLAGS_SQL + """
+SELECT msg_partition, msg_offset, customer_id, event_time, window_start, batch_minute, watermark
+FROM f WHERE late
+"""
+
+LATE_DROPS_SQL = _LATE_FLAGS_SQL + """
+SELECT batch_minute, CAST(input_rows AS BIGINT) AS input_rows,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS dropped_rows, watermark
+FROM f GROUP BY batch_minute, input_rows, watermark
+"""
+
+STREAM_FEATURES_SQL = _LATE_FLAGS_SQL + """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS transaction_count_1m, avg(amount) AS avg_amount_1m,
+       max(amount) AS max_amount_1m, CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count_1m,
+       window_start, window_start + INTERVAL 60 SECOND AS window_end
+FROM f
+WHERE NOT late AND event_time IS NOT NULL
+GROUP BY customer_id, window_start
+HAVING window_start + INTERVAL 60 SECOND <= (SELECT max(event_time) FROM p) - INTERVAL 2 MINUTE
+"""
+
+STREAM_REQUEST_RATES_SQL = f"""
+SELECT * FROM ({monitoring_plan.REQUEST_RATES_SQL}) r
+WHERE r.window_start + INTERVAL 60 SECOND <= (SELECT max(received_ts) FROM score_requests) - INTERVAL 2 MINUTE
+"""
+
+STREAM_DRIFT_SQL = monitoring_plan.DRIFT_SCORE_SQL
+
+DRIFT_MONITOR_SQL = f"""
+SELECT baseline_mean, recent_mean, drift_score AS data_drift_score FROM ({monitoring_plan.DRIFT_SCORE_SQL}) d
+"""

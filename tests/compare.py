@@ -38,7 +38,7 @@ def cell(v, places: int = 6):
             return "nan"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        return f"{round(v, places):.{places}f}"
+        return f"{round(v, places) + 0.0:.{places}f}"
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
