@@ -19,8 +19,9 @@ from .parsing import CORRUPT_FIELD
 COUNT_FIELDS = ("transaction_count_1m", "fraud_count_1m")
 
 # A decimal number, optionally signed, with optional fraction and exponent;
-# the non-finite tokens are let through here and judged by the range checks.
-NUMBER_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^[+-]?(NaN|Infinity)$"
+# the non-finite tokens (which the JSON reader renders in quotes) are let
+# through here and judged by the range checks.
+NUMBER_TEXT = r'^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^"?[+-]?(NaN|Infinity)"?$'
 
 _BODY_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEATURE_COLUMNS]
                             + [T.StructField(CORRUPT_FIELD, T.StringType())])
@@ -38,7 +39,7 @@ def is_json_object(body: Column, parsed: Column) -> Column:
 
 def as_number(text: Column) -> Column:
     """The field's value as a double, or null when it is not a number."""
-    return F.when(text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double"))
+    return F.when(text.rlike(NUMBER_TEXT), F.trim(F.regexp_replace(text, '"', "")).try_cast("double"))
 
 
 def field_ok(name: str, value: Column) -> Column:

@@ -6,6 +6,13 @@ watermark, so dedup state is evicted with the window and a row is dropped as
 late exactly when its window has closed (window end at or before the
 watermark), while a row behind the watermark whose window is still open counts.
 Windows are appended once, when the watermark passes their end.
+
+Since Spark 3.4 a query with more than one stateful operator filters late rows
+against the previous batch's watermark.  The feature job drops rows against the
+watermark of the batch they arrive in (the latest event time of all earlier
+batches minus the delay), so it is started with
+``spark.sql.streaming.statefulOperator.allowMultiple`` off; its deduplication
+emits rows in the batch they arrive, so no row is held back between operators.
 """
 
 from __future__ import annotations
@@ -41,15 +48,31 @@ def feature_stream(messages: DataFrame, delay: str = WATERMARK_DELAY, duration:
                       F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"))
 
 
+CURRENT_BATCH_LATE_FILTER = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+
 def start_feature_job(messages: DataFrame, store_path: str, checkpoint: str,
                       trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Append each micro-batch of final windows to the feature store, replay-safely."""
+    spark = messages.sparkSession
     writer = (feature_stream(messages).writeStream.outputMode("append")
               .foreachBatch(batch_writer(store_path))
               .option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+    writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
+    # The query keeps a copy of the session settings taken at start.
+    previous = {k: spark.conf.get(k, None) for k in CURRENT_BATCH_LATE_FILTER}
+    for k, v in CURRENT_BATCH_LATE_FILTER.items():
+        spark.conf.set(k, v)
+    try:
+        return writer.start()
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def distinct_message_stream(messages: DataFrame, delay: str = COPY_DELAY) -> DataFrame:

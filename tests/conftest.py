@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 import time
 
 import pytest
 
+from riskloom.session import build_session
+
 # Python-side timestamps are rendered in UTC, like the session.
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from riskloom.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
