@@ -54,12 +54,14 @@ def score_and_log(spark: SparkSession, requests: DataFrame, model: PipelineModel
 
     Returns the written scored rows.  Used for whole tables and for micro-batches.
     """
-    validated = validation.validate_requests(requests)
+    # Checked once, used by both the reject and the scored output.
+    validated = validation.validate_requests(requests).persist()
     write_batch(validation.rejected_rows(validated), f"{out_root}/rejects", batch_id)
     scored = score_valid(model, version, validation.valid_rows(validated))
     started = time.perf_counter()
     write_batch(scored, f"{out_root}/scored", batch_id)
     latency_ms = (time.perf_counter() - started) * 1000.0
+    validated.unpersist()
     written = read_batches(spark, f"{out_root}/scored", keep_batch_id=True)
     this_batch = written.where(written["batch_id"] == batch_id).drop("batch_id")
     write_batch(log_rows(this_batch, latency_ms), log_path, batch_id)

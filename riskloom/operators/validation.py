@@ -21,11 +21,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     staged = requests.select("request_id", "received_ts",
                              rq.is_json_object(body, parsed).alias("_obj"),
                              *[rq.as_number(parsed[f]).alias(f"_v_{f}") for f in FEATURE_COLUMNS])
-    field_errors = F.array_compact(F.array(*[
-        F.when(~F.coalesce(rq.field_ok(f, F.col(f"_v_{f}")), F.lit(False)), F.lit(f))
-        for f in FEATURE_COLUMNS]))
-    errors = F.when(F.col("_obj"), field_errors).otherwise(F.array(F.lit("body")))
-    staged = staged.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
+    ok = {f: F.coalesce(rq.field_ok(f, F.col(f"_v_{f}")), F.lit(False)) for f in FEATURE_COLUMNS}
+    # Plain conditional arrays (no lambda), so the whole check stays in generated code.
+    none = F.array().cast("array<string>")
+    field_errors = F.concat(*[F.when(ok[f], none).otherwise(F.array(F.lit(f))) for f in FEATURE_COLUMNS])
+    all_ok = F.lit(True)
+    for f in FEATURE_COLUMNS:
+        all_ok = all_ok & ok[f]
+    staged = staged.select(
+        "request_id", "received_ts", *[f"_v_{f}" for f in FEATURE_COLUMNS],
+        (F.col("_obj") & all_ok).alias("valid"),
+        F.when(F.col("_obj"), field_errors).otherwise(F.array(F.lit("body"))).alias("errors"))
     casts = {"transaction_count_1m": "bigint", "fraud_count_1m": "bigint",
              "avg_amount_1m": "double", "max_amount_1m": "double"}
     return staged.select(
