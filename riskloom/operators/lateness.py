@@ -6,7 +6,9 @@ batches minus the delay (none in the first batch), and a row whose window ends
 at or before its batch's watermark is dropped.  Because the watermark only
 depends on per-minute maxima, the whole audit is one aggregate to a per-minute
 table (its size is bounded by the time span, not by the data volume), a
-running max over it, and a join back.
+running max over it, and a join back.  It is one query plan: the deduplicated
+topic is shuffled once and reused by both sides, and adaptive execution
+broadcasts the per-minute table once its measured size is known to be small.
 
 This gives the late-row metric, the list of dropped messages, and the exact
 feature-store content the stream appends, for backfills and for checking a
@@ -22,9 +24,6 @@ from .features import features_1m
 
 DELAY_SECONDS = 120
 WINDOW_SECONDS = 60
-# Largest per-minute table shipped whole to every task (a year of minutes is ~525k rows).
-MAX_BROADCAST_MINUTES = 2_000_000
-
 
 def batch_watermarks(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """One row per broker minute with messages: input rows and the batch's watermark."""
@@ -34,16 +33,13 @@ def batch_watermarks(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> Dat
     w = Window.orderBy("batch_minute").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.max("_max_et").over(w)
     return per_minute.select(
-        "batch_minute", "input_rows",
+        "batch_minute", "input_rows", "_max_et",
         (earlier - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"))
 
 
 def _attach(txns: DataFrame, marks: DataFrame) -> DataFrame:
     keyed = txns.withColumn("batch_minute", F.date_trunc("minute", "broker_ts"))
-    minutes = marks.select("batch_minute", "watermark")
-    if marks.count() <= MAX_BROADCAST_MINUTES:
-        minutes = F.broadcast(minutes)
-    return keyed.join(minutes, on="batch_minute", how="left")
+    return keyed.join(marks.select("batch_minute", "watermark"), on="batch_minute", how="left")
 
 
 def window_start_of(ts_col: str, window_seconds: int = WINDOW_SECONDS):
@@ -51,9 +47,10 @@ def window_start_of(ts_col: str, window_seconds: int = WINDOW_SECONDS):
 
 
 def late_flagged(txns: DataFrame, delay_seconds: int = DELAY_SECONDS,
-                 window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+                 window_seconds: int = WINDOW_SECONDS, marks: DataFrame | None = None) -> DataFrame:
     """Distinct transactions with their batch minute, watermark, window and a ``late`` flag."""
-    marks = batch_watermarks(txns, delay_seconds)
+    if marks is None:
+        marks = batch_watermarks(txns, delay_seconds)
     rows = _attach(txns, marks)
     wstart = F.window("event_time", f"{window_seconds} seconds").start
     wend = wstart + F.make_interval(secs=F.lit(window_seconds))
@@ -70,9 +67,9 @@ def late_rows(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
 
 def late_drops(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Per micro-batch (broker minute): input rows, rows dropped as late, and the watermark."""
-    flagged = late_flagged(txns, delay_seconds)
-    dropped = flagged.groupBy("batch_minute").agg(F.count_if("late").alias("dropped_rows"))
     marks = batch_watermarks(txns, delay_seconds)
+    flagged = late_flagged(txns, delay_seconds, marks=marks)
+    dropped = flagged.groupBy("batch_minute").agg(F.count_if("late").alias("dropped_rows"))
     return marks.join(dropped, on="batch_minute", how="left").select(
         "batch_minute", "input_rows",
         F.coalesce(F.col("dropped_rows"), F.lit(0)).cast("long").alias("dropped_rows"), "watermark")
@@ -84,9 +81,11 @@ def streamed_features(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> Da
     Late rows are left out, and only windows ending at or before the final
     watermark (latest event time minus the delay) have been emitted.
     """
-    kept = late_flagged(txns, delay_seconds).where(~F.col("late"))
-    final_mark = txns.agg((F.max("event_time") - F.make_interval(secs=F.lit(delay_seconds)))
-                          .alias("_final"))
+    marks = batch_watermarks(txns, delay_seconds)
+    kept = late_flagged(txns, delay_seconds, marks=marks).where(~F.col("late"))
+    # One row: the watermark after the last batch.
+    final_mark = marks.agg((F.max("_max_et") - F.make_interval(secs=F.lit(delay_seconds)))
+                           .alias("_final"))
     feats = features_1m(kept.drop("window_start"))
     return (feats.crossJoin(F.broadcast(final_mark))
             .where(F.col("window_end") <= F.col("_final")).drop("_final"))

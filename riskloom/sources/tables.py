@@ -9,9 +9,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``data_dir``.  Column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read table ``name`` from ``data_dir``.  Column pruning and filters reach the scan.
+
+    A Parquet row group is the smallest unit a scan can split, so a small table
+    stored as one row group is read by a single task.  With ``spread``, a scan
+    that yields fewer splits than the cluster has cores is spread round-robin
+    over all cores before the per-row work (JSON parsing) runs; a large table
+    already has enough splits and is left alone.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
