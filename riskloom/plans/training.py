@@ -170,7 +170,7 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5, max_iter:
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=modeling.SEED, parallelism=2)
+                        numFolds=folds, seed=modeling.SEED, parallelism=4)
     fitted = cv.fit(train)
     best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
     rows = [(int(pm[gbt.maxDepth]), float(pm[gbt.stepSize]), max_iter, folds,
