@@ -13,6 +13,8 @@ from ..schemas import FEATURE_COLUMNS, FEATURE_STORE_COLUMNS
 from ..session import source_key, work_path
 from ..sources import tables
 from ..sources.sinks import write_table
+from . import features as features_plan
+from . import ingest as ingest_plan
 
 # Documented training window: the 30 days before this as-of time.
 AS_OF = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
@@ -113,8 +115,7 @@ def training_features(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
 
 def features_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute features from raw messages with the percentile fraud label attached."""
-    from .features import transactions
-    feats = feature_ops.features_1m(transactions(spark, data_dir))
+    feats = feature_ops.features_1m(features_plan.transactions(spark, data_dir))
     feats = write_table(feats, artifact_path(spark, data_dir, "features_from_messages"))
     threshold = labels.exact_threshold(feats)
     return labels.percentile_labels(feats, threshold).select(*LABEL_COLUMNS)
@@ -211,3 +212,25 @@ FROM f LEFT JOIN m ON f.rid = m.rid
 TRAINING_JOIN_SQL = _window_labels_sql("SELECT * FROM txn_features")
 TRAINING_FEATURES_SQL = _window_labels_sql(LOOKBACK_SQL)
 
+
+
+def _category_sql(column: str) -> str:
+    return (f"SELECT '{column}' AS column_name, {column} AS category, CAST(count(*) AS BIGINT) AS rows "
+            f"FROM raw WHERE {column} IS NOT NULL GROUP BY {column}")
+
+
+ENCODE_CATEGORIES_SQL = f"""
+WITH raw AS ({ingest_plan.RAW_TRANSACTIONS_SQL}),
+c AS ({' UNION ALL '.join(_category_sql(c) for c in ('currency', 'country', 'device_type'))})
+SELECT column_name, category, rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, category) - 1 AS INTEGER) AS index
+FROM c
+"""
+
+FEATURES_TO_LABELS_SQL = f"""
+WITH f AS ({features_plan.FEATURES_1M_SQL}),
+t AS (SELECT quantile_cont(max_amount_1m, 0.95) AS threshold FROM f WHERE {_USABLE_MAX})
+SELECT customer_id, window_start, transaction_count_1m, avg_amount_1m, max_amount_1m, fraud_count_1m,
+       t.threshold, CASE WHEN {_USABLE_MAX} AND max_amount_1m >= t.threshold THEN 1 ELSE 0 END AS label
+FROM f, t
+"""

@@ -117,3 +117,46 @@ SELECT CAST(broker_ts AS DATE) AS broker_date,
 FROM ({PARSED_MESSAGES_SQL}) p
 GROUP BY 1
 """
+
+# The wider ten-field schema: text fields keep JSON strings as they are and
+# render any other JSON value as its JSON text; number fields follow the
+# six-field rules.  Only payloads that are JSON objects give a row.
+_WIDE_TEXT = ["transaction_id", "currency", "card_last_4", "country", "device_type", "timestamp"]
+_WIDE_INT = ["customer_id", "merchant_id", "is_fraud"]
+
+
+def _text_field(f: str) -> str:
+    return (f"CASE WHEN json_type(o, '$.{f}') = 'VARCHAR' THEN json_extract_string(o, '$.{f}') "
+            f"WHEN json_type(o, '$.{f}') IS NULL OR json_type(o, '$.{f}') = 'NULL' THEN NULL "
+            f"ELSE CAST(json_extract(o, '$.{f}') AS VARCHAR) END AS \"{f}\"")
+
+
+def _int_field(f: str) -> str:
+    return (f"CASE WHEN json_type(o, '$.{f}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract_string(o, '$.{f}') AS INTEGER) END AS {f}")
+
+
+RAW_TRANSACTIONS_SQL = rf"""
+WITH msg AS (
+  SELECT DISTINCT ON (msg_partition, msg_offset) msg_partition, msg_offset, payload FROM txn_messages
+), obj AS (
+  SELECT msg_partition, msg_offset,
+         CASE WHEN payload IS NULL OR payload = '' THEN NULL
+              WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS o
+  FROM msg
+), vals AS (
+  SELECT msg_partition, msg_offset, {', '.join(_text_field(f) for f in _WIDE_TEXT)},
+         {', '.join(_int_field(f) for f in _WIDE_INT)},
+         CASE WHEN json_type(o, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract_string(o, '$.amount') AS DOUBLE)
+              WHEN json_type(o, '$.amount') = 'VARCHAR' AND json_extract_string(o, '$.amount') IN ('NaN', 'Infinity', '-Infinity')
+                THEN TRY_CAST(json_extract_string(o, '$.amount') AS DOUBLE) END AS amount
+  FROM obj WHERE o IS NOT NULL
+), timed AS (
+  SELECT *, CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?(Z|[+-]\d{{2}}(:?\d{{2}})?)?')
+                 THEN TRY_CAST("timestamp" AS TIMESTAMPTZ) END AS event_time
+  FROM vals
+)
+SELECT msg_partition, msg_offset, transaction_id, customer_id, merchant_id, amount, currency, card_last_4,
+       is_fraud, country, device_type, event_time, CAST(event_time AS DATE) AS event_date
+FROM timed
+"""

@@ -22,6 +22,7 @@ from ..schemas import FEATURE_COLUMNS, FEATURE_STORE_COLUMNS
 from ..sources import models as model_store
 from ..sources import tables
 from ..sources.sinks import write_table
+from . import features as features_plan
 from .dataset import AS_OF, LOOKBACK_DAYS, artifact_path
 
 MODEL_VERSION = "v1"
@@ -194,8 +195,7 @@ def train_on_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw messages: one-minute features, percentile labels, split, boosted model, report."""
-    from .features import transactions
     root = artifact_path(spark, data_dir, "end_to_end")
-    feats = write_table(feature_ops.features_1m(transactions(spark, data_dir)), f"{root}/features")
+    feats = write_table(feature_ops.features_1m(features_plan.transactions(spark, data_dir)), f"{root}/features")
     report, _, _ = train_boosted_on(spark, feats, root)
     return report

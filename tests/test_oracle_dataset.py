@@ -4,6 +4,7 @@ import pytest
 
 from compare import assert_same
 from riskloom.plans import dataset as ds
+from riskloom.plans import ingest, streams
 
 CASES = [
     ("feature_store_dedup", ds.feature_store_dedup, ds.FEATURE_STORE_DEDUP_SQL),
@@ -15,6 +16,10 @@ CASES = [
     ("preprocess", ds.preprocess, ds.PREPROCESS_SQL),
     ("training_join", ds.training_join, ds.TRAINING_JOIN_SQL),
     ("training_features", ds.training_features, ds.TRAINING_FEATURES_SQL),
+    ("raw_transactions", ingest.raw_transactions, ingest.RAW_TRANSACTIONS_SQL),
+    ("stream_raw_transactions", streams.stream_raw_transactions, ingest.RAW_TRANSACTIONS_SQL),
+    ("encode_categories", ds.encode_categories, ds.ENCODE_CATEGORIES_SQL),
+    ("features_to_labels", ds.features_to_labels, ds.FEATURES_TO_LABELS_SQL),
 ]
 
 
