@@ -12,7 +12,7 @@ from ..operators import ingest, labels, outcomes, preprocessing, split
 from ..schemas import FEATURE_COLUMNS, FEATURE_STORE_COLUMNS
 from ..session import source_key, work_path
 from ..sources import tables
-from ..sources.sinks import write_table
+from ..sources.sinks import write_fresh
 from . import features as features_plan
 from . import ingest as ingest_plan
 
@@ -31,8 +31,7 @@ def artifact_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
 def feature_store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the feature store without the rows at-least-once appends wrote twice."""
     deduped = preprocessing.feature_store_dedup(tables.feature_store(spark, data_dir))
-    return write_table(deduped.select(*FEATURE_STORE_COLUMNS),
-                       artifact_path(spark, data_dir, "feature_store_dedup"))
+    return write_fresh(deduped.select(*FEATURE_STORE_COLUMNS), "feature_store_dedup")
 
 
 def lookback(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF,
@@ -59,8 +58,7 @@ def approx_percentile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _persisted_split(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = percentile_labels(spark, data_dir)
     parts = split.stratified_split(labelled)
-    return write_table(parts, artifact_path(spark, data_dir, "percentile_split"),
-                       partition_by=["split"])
+    return write_fresh(parts, "percentile_split", partition_by=["split"])
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +108,13 @@ def training_features(spark: SparkSession, data_dir: str, as_of: dt.datetime = A
     """The documented training table: the lookback period joined with report labels, written."""
     recent = preprocessing.lookback(tables.feature_store(spark, data_dir), as_of, days)
     joined = outcomes.window_labels(recent, tables.fraud_reports(spark, data_dir))
-    return write_table(joined, artifact_path(spark, data_dir, "training_features"))
+    return write_fresh(joined, "training_features")
 
 
 def features_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute features from raw messages with the percentile fraud label attached."""
     feats = feature_ops.features_1m(features_plan.transactions(spark, data_dir))
-    feats = write_table(feats, artifact_path(spark, data_dir, "features_from_messages"))
+    feats = write_fresh(feats, "features_from_messages")
     threshold = labels.exact_threshold(feats)
     return labels.percentile_labels(feats, threshold).select(*LABEL_COLUMNS)
 

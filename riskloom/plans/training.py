@@ -21,29 +21,30 @@ from ..operators.ranking import exact_auc
 from ..schemas import FEATURE_COLUMNS, FEATURE_STORE_COLUMNS
 from ..sources import models as model_store
 from ..sources import tables
-from ..sources.sinks import write_table
+from ..session import fresh_path
+from ..sources.sinks import write_fresh, write_table
 from . import features as features_plan
 from .dataset import AS_OF, LOOKBACK_DAYS, artifact_path
 
 MODEL_VERSION = "v1"
 
 
-def _labelled_complete_split(spark: SparkSession, feats: DataFrame, path: str,
-                             label_col: str = "label") -> DataFrame:
-    """Split complete rows on ``label_col`` and write the split under ``path``."""
+def _labelled_complete_split(feats: DataFrame, label_col: str = "label") -> tuple[DataFrame, str]:
+    """Split complete rows on ``label_col`` and write the split to a folder of its own."""
     complete = labels.complete_rows(feats, FEATURE_COLUMNS)
     parts = split_ops.stratified_split(complete, label_col=label_col)
-    return write_table(parts, path, partition_by=["split"])
+    path = fresh_path(feats.sparkSession, "training_split")
+    return write_table(parts, path, partition_by=["split"]), path
 
 
-def percentile_training_split(spark: SparkSession, feats: DataFrame, path: str) -> tuple[float, DataFrame]:
-    """Threshold, label and split stored windows; returns (threshold, written split)."""
+def percentile_training_split(feats: DataFrame) -> tuple[float, DataFrame, str]:
+    """Threshold, label and split stored windows; returns (threshold, written split, its path)."""
     if feats.isEmpty():
         raise labels.EmptyTrainingSetError("the feature table is empty")
     threshold = labels.exact_threshold(feats)
     labelled = labels.percentile_labels(feats.select(*FEATURE_STORE_COLUMNS), threshold)
-    parts = _labelled_complete_split(spark, labelled.drop("threshold"), path)
-    return threshold, parts
+    parts, path = _labelled_complete_split(labelled.drop("threshold"))
+    return threshold, parts, path
 
 
 def _quality(spark: SparkSession, parts: DataFrame, model: PipelineModel, threshold: float | None,
@@ -70,10 +71,10 @@ def train_boosted_on(spark: SparkSession, feats: DataFrame, root: str,
 
     Returns (one-row report, model, written split).
     """
-    threshold, parts = percentile_training_split(spark, feats, f"{root}/split")
+    threshold, parts, split_path = percentile_training_split(feats)
     overrides = {"maxIter": max_iter} if max_iter else {}
     model = modeling.boosted_pipeline(**overrides).fit(parts.where(F.col("split") == "train"))
-    model_store.save_model(spark, model, f"{root}/model", MODEL_VERSION)
+    model_store.save_model(spark, model, f"{root}/model", MODEL_VERSION, split_path=split_path)
     report = _quality(spark, parts, model, threshold).select(
         "train_rows", "test_rows", "test_positives", "threshold", "auc", "accuracy")
     return report, model, parts
@@ -83,28 +84,30 @@ def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the served boosted model on percentile labels, report held-out quality, save it."""
     report, _, _ = train_boosted_on(spark, tables.feature_store(spark, data_dir),
                                     artifact_path(spark, data_dir, "boosted"))
-    return write_table(report, artifact_path(spark, data_dir, "boosted", "report"))
+    return write_fresh(report, "boosted_report")
 
 
 def boosted_artifacts(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str, DataFrame]:
     """The saved boosted model, its version and its split; trains them when absent."""
     root = artifact_path(spark, data_dir, "boosted")
-    if not model_store.model_exists(spark, f"{root}/model"):
+    if (not model_store.model_exists(spark, f"{root}/model")
+            or not model_store.model_metadata(spark, f"{root}/model").get("split_path")):
         train_boosted(spark, data_dir)
     model, version = model_store.load_model(spark, f"{root}/model")
-    return model, version, spark.read.parquet(f"{root}/split")
+    split_path = model_store.model_metadata(spark, f"{root}/model")["split_path"]
+    return model, version, spark.read.parquet(split_path)
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted forest and report per-class precision, recall and F1 on test rows."""
     root = artifact_path(spark, data_dir, "forest")
-    _, parts = percentile_training_split(spark, tables.feature_store(spark, data_dir), f"{root}/split")
+    _, parts, split_path = percentile_training_split(tables.feature_store(spark, data_dir))
     train = parts.where(F.col("split") == "train")
     weights = split_ops.class_weights(train).select("label", "weight")
     # At most two rows: one weight per class.
     weighted = train.join(F.broadcast(weights), on="label")
     model = modeling.forest_pipeline().fit(weighted)
-    model_store.save_model(spark, model, f"{root}/model", MODEL_VERSION)
+    model_store.save_model(spark, model, f"{root}/model", MODEL_VERSION, split_path=split_path)
     test = parts.where(F.col("split") == "test")
     scored = model.transform(test).select("label", F.col("prediction").cast("int").alias("prediction"))
     return evaluation.classification_report(scored, include_accuracy=False)
@@ -185,10 +188,9 @@ def train_on_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = artifact_path(spark, data_dir, "reports_model")
     recent = preprocessing.lookback(tables.feature_store(spark, data_dir), AS_OF, LOOKBACK_DAYS)
     joined = outcomes.window_labels(recent, tables.fraud_reports(spark, data_dir))
-    parts = _labelled_complete_split(spark, joined.select(*FEATURE_STORE_COLUMNS, "label"),
-                                     f"{root}/split")
+    parts, split_path = _labelled_complete_split(joined.select(*FEATURE_STORE_COLUMNS, "label"))
     model = modeling.boosted_pipeline().fit(parts.where(F.col("split") == "train"))
-    model_store.save_model(spark, model, f"{root}/model", MODEL_VERSION)
+    model_store.save_model(spark, model, f"{root}/model", MODEL_VERSION, split_path=split_path)
     return _quality(spark, parts, model, None, with_accuracy=False).select(
         "train_rows", "test_rows", "test_positives", "auc")
 
@@ -196,6 +198,7 @@ def train_on_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw messages: one-minute features, percentile labels, split, boosted model, report."""
     root = artifact_path(spark, data_dir, "end_to_end")
-    feats = write_table(feature_ops.features_1m(features_plan.transactions(spark, data_dir)), f"{root}/features")
+    feats = write_fresh(feature_ops.features_1m(features_plan.transactions(spark, data_dir)),
+                        "end_to_end_features")
     report, _, _ = train_boosted_on(spark, feats, root)
     return report

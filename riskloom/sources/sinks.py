@@ -31,6 +31,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return out.select(*df.columns)
 
 
+def write_fresh(df: DataFrame, kind: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a new folder of its own under the shared folder and return it.
+
+    Each run gets its own folder, so a later run never overwrites files that a
+    DataFrame returned by an earlier run still reads.
+    """
+    from ..session import fresh_path
+    return write_table(df, fresh_path(df.sparkSession, kind), partition_by=partition_by)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
     """Write one micro-batch, replacing any earlier write of the same batch id."""
