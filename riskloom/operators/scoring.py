@@ -19,7 +19,9 @@ SCORED_COLUMNS = ["request_id", "received_ts", *FEATURE_COLUMNS,
 LOG_COLUMNS = ["id", "ts", *FEATURE_COLUMNS, "is_fraud", "fraud_probability", "model_version",
                "latency_ms"]
 
-_POSITIVE_LONG = 0x7FFFFFFFFFFFFFFF
+# Log ids: 23 bits of batch id above 40 bits of row position.
+ROW_BITS = 40
+BATCH_ID_MASK = (1 << 23) - 1
 
 
 def score_valid(model: PipelineModel, version: str, valid: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -31,18 +33,26 @@ def score_valid(model: PipelineModel, version: str, valid: DataFrame, threshold:
                          F.lit(version).alias("model_version"))
 
 
-def log_rows(scored: DataFrame, latency_ms: float) -> DataFrame:
-    """Prediction-log rows for scored requests.
+def log_rows(scored: DataFrame, latency_ms: float, batch_id: int) -> DataFrame:
+    """Prediction-log rows for one batch of scored requests.
 
-    ``id`` is a 63-bit hash of the request id, arrival time and the row's
-    occurrence among identical rows, so it is the same when a batch is replayed
-    and differs between repeated requests.  ``ts`` is the arrival time.
+    ``id`` is ``batch_id`` in the high bits and the row's position in the batch
+    below them: partitions are counted, their offsets summed in partition order
+    (one row per partition), and each row adds its index within its partition.
+    Ids are therefore unique across batches and, because ``scored`` is read back
+    from the batch's written files, the same when the batch is replayed.
+    ``ts`` is the arrival time.
     """
-    w = Window.partitionBy("request_id", "received_ts", *FEATURE_COLUMNS).orderBy("fraud_probability")
-    occurrence = F.row_number().over(w)
-    ident = F.xxhash64(F.col("request_id"), F.col("received_ts"), occurrence).bitwiseAND(
-        F.lit(_POSITIVE_LONG))
-    return scored.select(
+    positioned = scored.select("*", F.spark_partition_id().alias("_pid"),
+                               F.monotonically_increasing_id().alias("_mono"))
+    per_part = positioned.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
+    base = (batch_id & BATCH_ID_MASK) << ROW_BITS
+    within = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    ident = F.lit(base) + F.col("_off") + within
+    # One row per input partition.
+    return positioned.join(F.broadcast(offsets), on="_pid").select(
         ident.alias("id"), F.col("received_ts").alias("ts"), *FEATURE_COLUMNS,
         "is_fraud", "fraud_probability", "model_version",
         F.lit(float(max(latency_ms, 0.0))).alias("latency_ms"))
@@ -64,5 +74,5 @@ def score_and_log(spark: SparkSession, requests: DataFrame, model: PipelineModel
     validated.unpersist()
     written = read_batches(spark, f"{out_root}/scored", keep_batch_id=True)
     this_batch = written.where(written["batch_id"] == batch_id).drop("batch_id")
-    write_batch(log_rows(this_batch, latency_ms), log_path, batch_id)
+    write_batch(log_rows(this_batch, latency_ms, batch_id), log_path, batch_id)
     return this_batch.select(*SCORED_COLUMNS)
