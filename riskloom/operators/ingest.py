@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import parsing
 from ..schemas import MESSAGE_KEY, TRANSACTION_SCHEMA, WIDE_TRANSACTION_SCHEMA
@@ -23,8 +24,16 @@ PARSED_COLUMNS = ["msg_partition", "msg_offset", "broker_ts",
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message key.  Copies are identical, so any survivor will do."""
-    return df.dropDuplicates(MESSAGE_KEY)
+    """One row per message key.  Copies are identical, so any survivor will do.
+
+    With only fixed-width columns beside the key, rows are grouped by the key
+    alone; with text columns, grouping by the whole row gives the same result
+    (copies are identical) as a hash aggregate instead of a sort of every row.
+    """
+    fixed = (T.BooleanType, T.IntegerType, T.LongType, T.DoubleType, T.TimestampType, T.DateType)
+    if all(isinstance(f.dataType, fixed) for f in df.schema.fields):
+        return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
 
 
 def parse_transactions(messages: DataFrame, track_malformed: bool = True,
