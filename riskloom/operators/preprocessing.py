@@ -73,3 +73,24 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Binary collation compares UTF-8 bytes, which orders like code points.
     w = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("category").asc())
     return counts.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
+
+
+def apply_category_index(df: DataFrame, index: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_index`` for each column from a :func:`category_index` table.
+
+    Null values, and values the index has not seen, get a null index.  The
+    index columns feed MLlib's ``OneHotEncoder`` (``dropLast=False``), whose
+    vectors have one slot per category of the column.
+    """
+    out = df
+    for c in columns:
+        mapping = index.where(F.col("column_name") == c).select(
+            F.col("category").alias(f"_cat_{c}"), F.col("index").alias(f"{c}_index"))
+        out = (out.join(mapping, out[c].cast("string") == mapping[f"_cat_{c}"], "left")
+               .drop(f"_cat_{c}"))
+    return out
+
+
+def category_sizes(index: DataFrame) -> DataFrame:
+    """Number of categories per column: the one-hot width of each column."""
+    return index.groupBy("column_name").agg(F.count(F.lit(1)).alias("categories"))

@@ -329,3 +329,16 @@ def test_category_index_order(spark):
     df = spark.createDataFrame([("EUR",), ("usd",), ("EUR",), ("USD",), (None,), ("usd",)], "currency string")
     rows = {r["category"]: r["index"] for r in preprocessing.category_index(df, ["currency"]).collect()}
     assert rows == {"EUR": 0, "usd": 1, "USD": 2}
+
+
+def test_category_index_applied_to_rows(spark):
+    from pyspark.ml.feature import OneHotEncoder
+    df = spark.createDataFrame([("EUR",), ("usd",), ("EUR",), (None,)], "currency string")
+    index = preprocessing.category_index(df, ["currency"])
+    out = preprocessing.apply_category_index(df, index, ["currency"])
+    got = sorted((r["currency"] or "", r["currency_index"] if r["currency_index"] is not None else -1)
+                 for r in out.collect())
+    assert got == [("", -1), ("EUR", 0), ("EUR", 0), ("usd", 1)]
+    enc = OneHotEncoder(inputCols=["currency_index"], outputCols=["currency_vec"], dropLast=False)
+    vecs = enc.fit(out.where("currency_index IS NOT NULL")).transform(out.where("currency_index IS NOT NULL"))
+    assert {len(r["currency_vec"]) for r in vecs.collect()} == {2}
