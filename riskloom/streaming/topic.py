@@ -49,11 +49,20 @@ def feature_stream(messages: DataFrame, delay: str = WATERMARK_DELAY, duration:
 
 
 CURRENT_BATCH_LATE_FILTER = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+# Window and dedup state lives in RocksDB, off the JVM heap; the dedup keys of all
+# open windows (watermark delay plus one window of traffic) can be large.
+ROCKSDB_STATE = {"spark.sql.streaming.stateStore.providerClass":
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 def start_feature_job(messages: DataFrame, store_path: str, checkpoint: str,
-                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Append each micro-batch of final windows to the feature store, replay-safely."""
+                      trigger: dict | None = None, name: str | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
+    """Append each micro-batch of final windows to the feature store, replay-safely.
+
+    ``state_partitions`` (default: the session's shuffle partitions) and the
+    state store are fixed by the first run of a checkpoint.
+    """
     spark = messages.sparkSession
     writer = (feature_stream(messages).writeStream.outputMode("append")
               .foreachBatch(batch_writer(store_path))
@@ -62,8 +71,11 @@ def start_feature_job(messages: DataFrame, store_path: str, checkpoint: str,
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
     # The query keeps a copy of the session settings taken at start.
-    previous = {k: spark.conf.get(k, None) for k in CURRENT_BATCH_LATE_FILTER}
-    for k, v in CURRENT_BATCH_LATE_FILTER.items():
+    pinned = {**CURRENT_BATCH_LATE_FILTER, **ROCKSDB_STATE}
+    if state_partitions:
+        pinned["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k, None) for k in pinned}
+    for k, v in pinned.items():
         spark.conf.set(k, v)
     try:
         return writer.start()
