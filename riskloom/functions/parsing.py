@@ -48,8 +48,3 @@ def is_malformed(text: Column, parsed: Column) -> Column:
 def event_time(text: Column) -> Column:
     """Event time from ISO-8601 text; an offset is honoured, none means UTC, other text is null."""
     return F.when(text.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(text))
-
-
-def nan_to_null(c: Column) -> Column:
-    """NaN becomes null, other values stay (pandas-style 'missing')."""
-    return F.when(~F.isnan(c), c)

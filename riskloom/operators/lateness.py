@@ -25,6 +25,7 @@ from .features import features_1m
 DELAY_SECONDS = 120
 WINDOW_SECONDS = 60
 
+
 def batch_watermarks(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """One row per broker minute with messages: input rows and the batch's watermark."""
     per_minute = (txns.groupBy(F.date_trunc("minute", "broker_ts").alias("batch_minute"))
@@ -42,10 +43,6 @@ def _attach(txns: DataFrame, marks: DataFrame) -> DataFrame:
     return keyed.join(marks.select("batch_minute", "watermark"), on="batch_minute", how="left")
 
 
-def window_start_of(ts_col: str, window_seconds: int = WINDOW_SECONDS):
-    return F.window(ts_col, f"{window_seconds} seconds").start
-
-
 def late_flagged(txns: DataFrame, delay_seconds: int = DELAY_SECONDS,
                  window_seconds: int = WINDOW_SECONDS, marks: DataFrame | None = None) -> DataFrame:
     """Distinct transactions with their batch minute, watermark, window and a ``late`` flag."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import ingest
 from ..session import fresh_path
 from ..sources import tables
-from ..sources.sinks import write_table
+from ..sources.sinks import publish_messages, write_table
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,19 @@ def parse_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Re-encode well-formed transactions as JSON topic messages and publish them as text files."""
+    """Re-encode well-formed transactions as JSON topic messages and publish them.
+
+    The keyed messages are written once; the message values are then published
+    from that table as text lines under ``<output>/published`` (pass the result
+    to :func:`riskloom.sources.sinks.publish_messages` with ``fmt="kafka"`` to
+    send them to a topic instead).
+    """
     parsed = ingest.parse_transactions(tables.messages(spark, data_dir))
     encoded = ingest.encode_transactions(ingest.encodable(parsed))
     path = output or fresh_path(spark, "encoded_transactions")
-    return write_table(encoded, path)
+    written = write_table(encoded, f"{path}/messages")
+    publish_messages(written, f"{path}/published")
+    return written
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests.

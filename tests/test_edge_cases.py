@@ -342,3 +342,4 @@ def test_category_index_applied_to_rows(spark):
     enc = OneHotEncoder(inputCols=["currency_index"], outputCols=["currency_vec"], dropLast=False)
     vecs = enc.fit(out.where("currency_index IS NOT NULL")).transform(out.where("currency_index IS NOT NULL"))
     assert {len(r["currency_vec"]) for r in vecs.collect()} == {2}
+    assert preprocessing.category_sizes(index).first()["categories"] == 2
