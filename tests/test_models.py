@@ -95,3 +95,13 @@ def test_split_and_weights_match_quotas(spark, sf0001):
     weights = {r["label"]: r for r in dataset.class_weights(spark, sf0001).collect()}
     train = sum(r["train_rows"] for r in weights.values())
     assert weights[1]["weight"] == pytest.approx(train / (2 * weights[1]["train_rows"]))
+
+
+def test_scored_rows_are_the_valid_requests(spark, sf0001, boosted):
+    from compare import duck, normalise
+    from riskloom.plans import monitoring
+    cols = ["request_id", "received_ts", "transaction_count_1m", "avg_amount_1m", "max_amount_1m",
+            "fraud_count_1m"]
+    _, want = duck(f"SELECT {', '.join(cols)} FROM ({monitoring.VALIDATE_REQUESTS_SQL}) v WHERE valid", sf0001)
+    got = scoring.score_requests_batch(spark, sf0001).select(*cols).collect()
+    assert normalise([tuple(r) for r in got]) == normalise(want)
