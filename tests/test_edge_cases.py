@@ -343,3 +343,19 @@ def test_category_index_applied_to_rows(spark):
     vecs = enc.fit(out.where("currency_index IS NOT NULL")).transform(out.where("currency_index IS NOT NULL"))
     assert {len(r["currency_vec"]) for r in vecs.collect()} == {2}
     assert preprocessing.category_sizes(index).first()["categories"] == 2
+
+
+def test_category_index_matches_brute_force(spark):
+    import random
+    from collections import Counter
+    rnd = random.Random(11)
+    # Made-up category values: short codes, unicode, long texts and shared prefixes.
+    pool = ["EUR", "usd", "USD", " eur", "Ünïcode", "日本", "abc", "abd", "ab", "a", "",
+            "x" * 300, "x" * 299 + "y"] + [f"junk-{i}" for i in range(60)]
+    values = [rnd.choice(pool) for _ in range(2000)]
+    df = spark.createDataFrame([(v,) for v in values], "device_type string")
+    got = {r["category"]: (r["rows"], r["index"]) for r in
+           preprocessing.category_index(df, ["device_type"]).collect()}
+    counts = Counter(values)
+    order = sorted(counts, key=lambda c: (-counts[c], c))
+    assert got == {c: (counts[c], i) for i, c in enumerate(order)}
