@@ -23,7 +23,7 @@ def dead_letters(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     dead = ingest.dead_letters(tables.messages(spark, data_dir))
     path = output or fresh_path(spark, "dead_letters")
-    return write_table(dead, path)
+    return write_table(dead, path, mode="append")
 
 
 def raw_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def encode_transactions(spark: SparkSession, data_dir: str, output: str | None =
     parsed = ingest.parse_transactions(tables.messages(spark, data_dir))
     encoded = ingest.encode_transactions(ingest.encodable(parsed))
     path = output or fresh_path(spark, "encoded_transactions")
-    written = write_table(encoded, f"{path}/messages")
+    written = write_table(encoded, f"{path}/messages", mode="append")
     publish_messages(written, f"{path}/published")
     return written
 

@@ -20,8 +20,12 @@ BATCH_COLUMN = "batch_id"
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the written table."""
+                mode: str = "errorifexists") -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the written table.
+
+    The default refuses to write over an existing folder; pass ``mode="append"``
+    to add to a table.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -83,4 +87,4 @@ def publish_messages(df: DataFrame, target: str, fmt: str = "text",
         (df.selectExpr("CAST(value AS STRING) AS value").write.format("kafka")
            .options(**(kafka_options or {})).option("topic", target).save())
     else:
-        df.select("value").write.mode("overwrite").text(target)
+        df.select("value").write.mode("append").text(target)
