@@ -8,7 +8,8 @@ content, so the split is the same on every run with the same seed.
 Selecting the first ``k`` rows of a class by a window would put each class in
 one task.  Instead rows are counted per (class, hash bucket); whole buckets
 below the cut go to training, whole buckets above it to test, and only the one
-bucket that straddles the cut is ranked row by row.
+bucket that straddles the cut is ranked, by distinct content and then copy by
+copy within each input partition.
 """
 
 from __future__ import annotations
@@ -69,14 +70,52 @@ def stratified_split(df: DataFrame, label_col: str = "label", test_fraction: flo
     straddle = (F.col("_take") > 0) & (F.col("_take") < F.col("_bn"))
     whole = placed.where(~straddle).withColumn(
         split_col, F.when(F.col("_take") == F.col("_bn"), "train").otherwise("test"))
-    # Inside the one straddling bucket per class, rows are ranked by hash then content.
-    wb = Window.partitionBy(label_col, "_b").orderBy("_h", *df.columns)
-    cut = (placed.where(straddle)
-           .withColumn("_r", F.row_number().over(wb))
-           .withColumn(split_col, F.when(F.col("_r") <= F.col("_take"), "train").otherwise("test")))
+    # Inside the one straddling bucket per class, rows take the rest of the quota.
+    cut = _split_straddling(placed.where(straddle), df.columns, label_col, split_col)
     return whole.select(*df.columns, split_col).unionByName(cut.select(*df.columns, split_col))
 
 
+def _null_safe_on(left: str, right: str, keys: list[str]):
+    """Equality of ``keys`` between two aliased frames, with null equal to null."""
+    cond = None
+    for k in keys:
+        c = F.col(f"{left}.`{k}`").eqNullSafe(F.col(f"{right}.`{k}`"))
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def _split_straddling(cut: DataFrame, columns: list[str], label_col: str, split_col: str) -> DataFrame:
+    """Assign train/test inside the buckets that straddle a class quota.
+
+    Distinct row contents are ordered by (hash, content) and take the bucket's
+    remaining quota in that order.  Identical rows are interchangeable, so a
+    content's train share is divided among the input partitions that hold its
+    copies, and copies are ranked only within (content, partition): a content
+    with a huge number of copies is still spread over many tasks, and the
+    result is the same set of rows whatever the partitioning.
+    """
+    keys = [label_col, "_b", "_take", "_h", *[c for c in columns if c != label_col]]
+    local = cut.withColumn("_pid", F.spark_partition_id())
+    contents = local.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    wd = Window.partitionBy(label_col, "_b").orderBy("_h", *[c for c in columns if c != label_col])
+    contents = (contents
+                .withColumn("_cb", F.coalesce(F.sum("_c").over(
+                    wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                .withColumn("_t", F.greatest(F.lit(0), F.least(F.col("_c"), F.col("_take") - F.col("_cb")))))
+    per_pid = local.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_np"))
+    wp = Window.partitionBy(*keys).orderBy("_pid")
+    per_pid = per_pid.withColumn("_pb", F.coalesce(F.sum("_np").over(
+        wp.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    shares = per_pid.alias("p").join(contents.alias("c"), _null_safe_on("p", "c", keys)) \
+        .select(*[F.col(f"p.`{k}`").alias(k) for k in keys], F.col("p._pid").alias("_pid"),
+                F.greatest(F.lit(0), F.least(F.col("p._np"), F.col("c._t") - F.col("p._pb"))).alias("_kp"))
+    joined = local.alias("l").join(shares.alias("s"), _null_safe_on("l", "s", [*keys, "_pid"])) \
+        .select(*[F.col(f"l.`{c}`").alias(c) for c in local.columns], F.col("s._kp").alias("_kp"))
+    wr = Window.partitionBy(*keys, "_pid").orderBy("_h")
+    ranked = joined.withColumn("_r", F.row_number().over(wr))
+    return ranked.withColumn(split_col, F.when(F.col("_r") <= F.col("_kp"), "train").otherwise("test"))
+
+
 def class_weights(train: DataFrame, label_col: str = "label") -> DataFrame:
     """Balanced weights ``n / (2 * n_class)`` over the training rows; both classes required."""
     counts = train.groupBy(label_col).agg(F.count(F.lit(1)).alias("train_rows"))

@@ -359,3 +359,20 @@ def test_category_index_matches_brute_force(spark):
     counts = Counter(values)
     order = sorted(counts, key=lambda c: (-counts[c], c))
     assert got == {c: (counts[c], i) for i, c in enumerate(order)}
+
+
+def test_split_with_a_hot_group_of_copies(spark):
+    # Made-up rows: one row copied 600 times among 1,000 distinct ones, two classes.
+    rows = [(7, 0, 1.5)] * 600 + [(i, i % 5 == 0 and 1 or 0, float(i)) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id int, label int, v double")
+    counts = {}
+    results = []
+    for parts in (3, 11):
+        out = split.stratified_split(df.repartition(parts), seed=42)
+        got = {(r["label"], r["split"]): r["count"] for r in out.groupBy("label", "split").count().collect()}
+        counts[parts] = got
+        results.append(sorted(tuple(r) for r in out.collect()))
+    n0, n1 = 600 + 800, 200
+    q = split.train_quotas({0: n0, 1: n1})
+    assert counts[3] == {(0, "train"): q[0], (0, "test"): n0 - q[0], (1, "train"): q[1], (1, "test"): n1 - q[1]}
+    assert results[0] == results[1]
