@@ -119,7 +119,7 @@ def features_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.percentile_labels(feats, threshold).select(*LABEL_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare with it.
 
 FEATURE_STORE_DEDUP_SQL = "SELECT DISTINCT * FROM txn_features"
 

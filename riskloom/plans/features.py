@@ -33,7 +33,7 @@ def features_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.window_features(transactions(spark, data_dir), with_stddev=True)
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare with it.
 
 def _window_features_sql(seconds: int, suffix: str, with_std: bool = False) -> str:
     std = "stddev_samp(amount) AS amount_std," if with_std else ""

@@ -54,7 +54,7 @@ def encode_transactions(spark: SparkSession, data_dir: str, output: str | None =
     return written
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare with it.
 
 # Distinct messages parsed with the fixed six-field schema: a field of the wrong
 # JSON type is null and marks the row malformed; a payload that is not a JSON

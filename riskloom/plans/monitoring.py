@@ -143,7 +143,7 @@ def model_comparison(spark: SparkSession, data_dir: str, champion: str = "v1",
         "auc", F.coalesce(promote, F.lit(False)).alias("promote"))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare with it.
 
 THRESHOLD_DECISIONS_SQL = """
 SELECT id, fraud_probability, CAST(fraud_probability >= 0.5 AS INTEGER) AS decision,

@@ -178,7 +178,7 @@ def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests.
+# DuckDB SQL over the same tables stating what each query returns; the tests compare with it.
 
 _LATE_FLAGS_SQL = f"""
 WITH p AS ({ingest_plan.PARSED_MESSAGES_SQL}),

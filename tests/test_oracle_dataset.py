@@ -1,4 +1,4 @@
-"""Feature-store and training-set queries against the DuckDB reference SQL."""
+"""Feature-store and training-set queries against DuckDB SQL stating the same results."""
 
 import pytest
 
@@ -25,6 +25,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, request, folder, name, query, sql):
+def test_matches_duckdb(spark, request, folder, name, query, sql):
     d = request.getfixturevalue(folder)
     assert_same(query(spark, d), sql, d)

@@ -1,4 +1,4 @@
-"""Topic parsing and window features against the DuckDB reference SQL."""
+"""Topic parsing and window features against DuckDB SQL stating the same results."""
 
 import pytest
 
