@@ -33,6 +33,11 @@ def features_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.window_features(transactions(spark, data_dir), with_stddev=True)
 
 
+def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, at each active minute: 5-minute and 1-hour rolling counts, mean, max, fraud."""
+    return features.rolling_features(transactions(spark, data_dir))
+
+
 # DuckDB SQL over the same tables stating what each query returns; the tests compare with it.
 
 def _window_features_sql(seconds: int, suffix: str, with_std: bool = False) -> str:
@@ -55,3 +60,24 @@ GROUP BY customer_id, window_start, window_end
 FEATURES_1M_SQL = _window_features_sql(60, "_1m")
 FEATURES_1D_SQL = _window_features_sql(86400, "")
 FEATURES_STDDEV_SQL = _window_features_sql(60, "_1m", with_std=True)
+
+
+def _rolling_sql(spans=(5, 60)) -> str:
+    cols = []
+    for m in spans:
+        frame = f"OVER (PARTITION BY customer_id ORDER BY sec RANGE BETWEEN {(m - 1) * 60} PRECEDING AND CURRENT ROW)"
+        cols += [f"CAST(sum(n) {frame} AS BIGINT) AS transaction_count_{m}m",
+                 f"CASE WHEN sum(na) {frame} > 0 THEN sum(s) {frame} / sum(na) {frame} END AS avg_amount_{m}m",
+                 f"max(mx) {frame} AS max_amount_{m}m",
+                 f"CAST(sum(fr) {frame} AS BIGINT) AS fraud_count_{m}m"]
+    return f"""
+WITH p AS ({ingest.PARSED_MESSAGES_SQL}),
+m AS (SELECT customer_id, date_trunc('minute', event_time) AS minute, count(*) AS n, count(amount) AS na,
+             sum(amount) AS s, max(amount) AS mx, count(*) FILTER (WHERE is_fraud = 1) AS fr,
+             epoch(date_trunc('minute', event_time)) AS sec
+      FROM p WHERE event_time IS NOT NULL GROUP BY 1, 2)
+SELECT customer_id, minute AS window_end_minute, {', '.join(cols)} FROM m
+"""
+
+
+ROLLING_FEATURES_SQL = _rolling_sql()

@@ -32,3 +32,9 @@ def test_dead_letters(spark, sf001):
 
 def test_parse_error_summary(spark, odd):
     assert_same(ingest.parse_error_summary(spark, odd), ingest.PARSE_ERROR_SUMMARY_SQL, odd)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_rolling_features(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    assert_same(features.rolling_features(spark, d), features.ROLLING_FEATURES_SQL, d)
