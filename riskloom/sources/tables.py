@@ -9,13 +9,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read table ``name`` from ``data_dir``.  Column pruning and filters reach the scan.
 
     A Parquet row group is the smallest unit a scan can split, so a small table
-    stored as one row group is read by a single task.  With ``spread``, a scan
-    that yields fewer splits than the cluster has cores is spread round-robin
-    over all cores before the per-row work (JSON parsing) runs; a large table
+    stored as one row group is read by a single task.  With ``spread`` (used for
+    the tables whose rows are parsed from JSON text, where per-row work
+    dominates), a scan that yields fewer splits than the cluster has cores is
+    spread round-robin over all cores before that work runs; a large table
     already has enough splits and is left alone.
     """
     df = spark.read.parquet(table_path(data_dir, name))
@@ -26,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "txn_messages")
+    return read_table(spark, data_dir, "txn_messages", spread=True)
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "score_requests")
+    return read_table(spark, data_dir, "score_requests", spread=True)
 
 
 def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
