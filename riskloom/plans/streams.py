@@ -55,12 +55,14 @@ def run_feature_stream(spark: SparkSession, landed_path: str, store_path: str, c
         _finish(topic.start_feature_job(msgs, store_path, checkpoint, AVAILABLE_NOW))
     else:
         q = topic.start_feature_job(msgs, store_path, checkpoint, {"processingTime": "0 seconds"})
-        while True:
+        while q.isActive:
             q.awaitTermination(0.2)
             progress = q.lastProgress
             if progress is not None and progress["batchId"] + 1 >= stop_after_batches:
                 break
         q.stop()
+        if q.exception() is not None:
+            raise q.exception()
     return read_batches(spark, store_path, schema=FEATURE_STORE_SCHEMA)
 
 
