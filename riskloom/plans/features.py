@@ -15,6 +15,7 @@ from . import ingest
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct topic messages parsed to customer, amount, flag and event time."""
     return ingest_ops.transactions_for_features(tables.messages(spark, data_dir))
 
 
