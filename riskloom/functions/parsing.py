@@ -45,6 +45,24 @@ def is_malformed(text: Column, parsed: Column) -> Column:
     return (~is_empty_payload(text)) & (parsed.isNull() | parsed[CORRUPT_FIELD].isNotNull())
 
 
+_HAS_OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+
+
 def event_time(text: Column) -> Column:
-    """Event time from ISO-8601 text; an offset is honoured, none means UTC, other text is null."""
-    return F.when(text.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(text))
+    """Event time from ISO-8601 text; an offset is honoured, none means UTC, other text is null.
+
+    Text without an offset gets ``Z`` appended, so the result does not depend
+    on the session time zone.
+    """
+    explicit = F.when(text.rlike(_HAS_OFFSET), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(explicit))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_text(ts: Column, fmt: str) -> Column:
+    """A timestamp rendered as UTC wall-clock text with ``fmt``, whatever the session time zone."""
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz")), fmt)

@@ -131,7 +131,7 @@ def raw_transactions(messages: DataFrame, dedupe: bool = True) -> DataFrame:
                    parsing.event_time(pj["timestamp"]).alias("event_time"))
            .where("_is_object")
            .drop("_is_object")
-           .withColumn("event_date", F.to_date("event_time")))
+           .withColumn("event_date", parsing.utc_date(F.col("event_time"))))
     out = out.select("msg_partition", "msg_offset", "transaction_id", "customer_id", "merchant_id",
                      "amount", "currency", "card_last_4", "is_fraud", "country", "device_type",
                      "event_time", "event_date")
@@ -145,7 +145,7 @@ def parse_error_summary(parsed: DataFrame) -> DataFrame:
     flag (see :func:`parse_with_empty_flag`).
     """
     return (parsed
-            .groupBy(F.to_date("broker_ts").alias("broker_date"))
+            .groupBy(parsing.utc_date(F.col("broker_ts")).alias("broker_date"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("empty")).alias("empty"),
                  F.count_if(F.col("malformed")).alias("malformed"),
@@ -183,7 +183,7 @@ def encode_transactions(parsed: DataFrame) -> DataFrame:
     """
     body = F.struct(
         F.col("transaction_id"), F.col("customer_id"), F.col("merchant_id"), F.col("amount"),
-        F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
+        parsing.utc_text(F.col("event_time"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'").alias("timestamp"),
         F.col("is_fraud"),
     )
     value = F.regexp_replace(F.to_json(body), _QUOTED_NON_FINITE, r'"amount":$1')

@@ -376,3 +376,31 @@ def test_split_with_a_hot_group_of_copies(spark):
     q = split.train_quotas({0: n0, 1: n1})
     assert counts[3] == {(0, "train"): q[0], (0, "test"): n0 - q[0], (1, "train"): q[1], (1, "test"): n1 - q[1]}
     assert results[0] == results[1]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    payloads = [_txn(1, "2024-01-01 23:30:00", 1.0, 0), _txn(2, "2024-01-01T23:30:00+02:00", 2.0, 1)]
+    msgs = _messages(spark, payloads)
+
+    def run():
+        parsed = ingest.parse_transactions(msgs)
+        raw = ingest.raw_transactions(msgs)
+        enc = ingest.encode_transactions(ingest.encodable(parsed))
+        summary = ingest.parse_error_summary(ingest.parse_with_empty_flag(msgs))
+        return (sorted(str(r["event_date"]) for r in raw.collect()),
+                sorted(r["value"] for r in enc.collect()),
+                sorted(str(r["broker_date"]) for r in summary.collect()))
+
+    def micros():
+        return sorted(r[0] for r in ingest.parse_transactions(msgs).select(F.unix_micros("event_time")).collect())
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        base_micros, base = micros(), run()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert micros() == base_micros
+        assert run() == base
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert base[0] == ["2024-01-01", "2024-01-01"]
+    assert any('"timestamp":"2024-01-01T23:30:00.000000Z"' in v for v in base[1])
