@@ -28,6 +28,7 @@ def _txn(cust, ts, amount, flag, tid=1):
 # --- parsing ---------------------------------------------------------------------
 
 def test_parse_marks_wrong_types_and_keeps_other_fields(spark):
+    # Payloads made up for the test, several deliberately broken.
     payloads = [
         _txn(1, "2024-01-01T00:00:10Z", 10.0, 0),
         '{"transaction_id": 1, "customer_id": "7", "amount": 5.5, "timestamp": "2024-01-01T00:00:10Z"}',
@@ -74,6 +75,7 @@ def test_event_time_rules(spark, text, expected):
 
 
 def test_dead_letters_reasons_and_dedupe(spark):
+    # Made-up payloads; the last two are deliberately corrupted.
     payloads = [_txn(1, "2024-01-01T00:00:10Z", 1.0, 0), "", None, "{broken", '{"customer_id": "x"}']
     msgs = _messages(spark, payloads)
     doubled = msgs.unionByName(msgs)  # landed files overlap: every message twice
@@ -103,6 +105,7 @@ def test_encode_round_trip(spark):
 
 
 def test_raw_transactions_keeps_text_and_objects_only(spark):
+    # Made-up payloads, including a wrongly typed field and a non-object.
     payloads = [
         json.dumps({"transaction_id": "a1b2", "customer_id": 4, "amount": 3.0, "currency": "EUR",
                     "timestamp": "2024-01-02T00:00:00Z", "card_last_4": 1234, "country": " de ",
@@ -121,6 +124,7 @@ def test_raw_transactions_keeps_text_and_objects_only(spark):
 # --- window features -------------------------------------------------------------------
 
 def test_window_features_rules(spark):
+    # Made-up transactions, one with junk time text.
     payloads = [
         _txn(1, "2024-01-01T00:00:10Z", 10.0, 0),
         _txn(1, "2024-01-01T00:00:59.999999Z", 30.0, 1),
@@ -235,6 +239,7 @@ def test_classification_report_example(spark):
 
 # --- requests ---------------------------------------------------------------------------------
 
+# Request bodies made up for the test.
 @pytest.mark.parametrize("body,errors", [
     ({"transaction_count_1m": 0, "avg_amount_1m": 0, "max_amount_1m": 0.01, "fraud_count_1m": 0}, []),
     ({"transaction_count_1m": 1, "avg_amount_1m": 5, "max_amount_1m": 0, "fraud_count_1m": 0}, ["max_amount_1m"]),
@@ -255,6 +260,7 @@ def test_validation_rules(spark, body, errors):
         assert row["transaction_count_1m"] is not None
 
 
+# Deliberately broken request bodies, made up for the test.
 @pytest.mark.parametrize("raw,errors", [
     ('{"transaction_count_1m": 1, "avg_amount_1m": 1, "max_amount_1m": NaN, "fraud_count_1m": 0}', ["max_amount_1m"]),
     ('{"transaction_count_1m": 1, "avg_amount_1m": 1, "max_amount_1m": Infinity, "fraud_count_1m": 0}', []),
@@ -305,6 +311,7 @@ def test_latency_histogram_and_quantiles(spark):
 # --- reports -------------------------------------------------------------------------------------
 
 def test_latest_report_decides_and_windows_match(spark):
+    # Made-up fraud reports: a reversal, an exact copy and one without transaction id.
     reports = spark.createDataFrame([
         (1, 500, 9, T0 + dt.timedelta(seconds=30), T0 + dt.timedelta(days=2), 1, "chargeback"),
         (2, 500, 9, T0 + dt.timedelta(seconds=30), T0 + dt.timedelta(days=3), 0, " Manual_Review"),
@@ -379,6 +386,7 @@ def test_split_with_a_hot_group_of_copies(spark):
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):
+    # Made-up transactions, one without and one with a UTC offset.
     payloads = [_txn(1, "2024-01-01 23:30:00", 1.0, 0), _txn(2, "2024-01-01T23:30:00+02:00", 2.0, 1)]
     msgs = _messages(spark, payloads)
 
