@@ -22,8 +22,10 @@ def decided_reports(reports: DataFrame) -> DataFrame:
              .groupBy("customer_id", "transaction_id")
              .agg(F.max_by(F.struct("txn_ts", "is_fraud"), latest).alias("_d"))
              .select("customer_id", "transaction_id", "_d.txn_ts", "_d.is_fraud"))
+    # Reports sharing a report_id are exact copies, so whole-row distinct keeps one
+    # of each (a hash aggregate, where keeping the first row per id would sort).
     loose = (reports.where(F.col("transaction_id").isNull())
-             .dropDuplicates(["report_id"])
+             .distinct()
              .select("customer_id", "transaction_id", "txn_ts", "is_fraud"))
     return keyed.unionByName(loose)
 
