@@ -103,3 +103,38 @@ def test_audit_drops_are_consistent(spark, landed):
     assert late.count() == sum(r["dropped_rows"] for r in drops.collect())
     first = drops.orderBy("batch_minute").first()
     assert first["watermark"] is None and first["dropped_rows"] == 0
+
+
+def test_late_data_scenario(spark):
+    """Made-up micro-batches: a late row in a closed window is dropped, one behind the
+    watermark in an open window is kept, and the last window is never emitted."""
+    import tempfile
+    day = "2024-01-01T"
+    batches = [
+        [(1, "00:00:10", 10, 0), (1, "00:00:59.999999", 30, 1), (1, "00:01:00", 50, 0), (2, "00:00:30", 5, 0)],
+        [(2, "00:03:30", 7, 0)],
+        [(2, "00:03:30", 9, 1)],
+        [(1, "00:00:20", 999, 1), (1, "00:01:10", 70, 1)],
+        [(3, "00:10:00", 1, 0)],
+    ]
+    rows, offset = [], 0
+    for i, batch in enumerate(batches):
+        for cust, ts, amount, flag in batch:
+            payload = json.dumps({"transaction_id": offset, "customer_id": cust, "merchant_id": 1,
+                                  "amount": amount, "timestamp": f"{day}{ts}Z", "is_fraud": flag})
+            rows.append((offset, 0, dt.datetime(2024, 1, 1, 0, i, 30, tzinfo=dt.timezone.utc), payload))
+            offset += 1
+    root = tempfile.mkdtemp(prefix="riskloom-late-")
+    _land(spark, rows, os.path.join(root, "topic"))
+    got = streams.run_feature_stream(spark, os.path.join(root, "topic"), f"{root}/store", f"{root}/ck")
+    expected = [
+        (1, dt.datetime(2024, 1, 1, 0, 0), 2, 20.0, 30.0, 1, dt.datetime(2024, 1, 1, 0, 1)),
+        (1, dt.datetime(2024, 1, 1, 0, 1), 2, 60.0, 70.0, 1, dt.datetime(2024, 1, 1, 0, 2)),
+        (2, dt.datetime(2024, 1, 1, 0, 0), 1, 5.0, 5.0, 0, dt.datetime(2024, 1, 1, 0, 1)),
+        (2, dt.datetime(2024, 1, 1, 0, 3), 2, 8.0, 9.0, 1, dt.datetime(2024, 1, 1, 0, 4)),
+    ]
+    assert _sorted(got) == sorted(expected, key=str)
+    txns = ingest.transactions_for_features(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    assert _sorted(lateness.streamed_features(txns)) == sorted(expected, key=str)
+    late = lateness.late_rows(txns).collect()
+    assert [(r["customer_id"], r["event_time"].second) for r in late] == [(1, 20)]
