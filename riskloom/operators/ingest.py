@@ -57,10 +57,16 @@ def parse_transactions(messages: DataFrame, track_malformed: bool = True,
     return distinct_messages(out) if dedupe else out
 
 
+# The fields the feature jobs read.  A wrongly typed field only nulls itself, so
+# parsing just these gives the same values as the full schema, with less work.
+FEATURE_FIELDS = T.StructType([f for f in TRANSACTION_SCHEMA.fields
+                               if f.name in ("customer_id", "amount", "timestamp", "is_fraud")])
+
+
 def transactions_for_features(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """The narrow projection the feature jobs need: key, customer, amount, flag and event time."""
     payload = F.col("payload")
-    parsed = parsing.json_object(payload, TRANSACTION_SCHEMA, track_corrupt=False)
+    parsed = parsing.json_object(payload, FEATURE_FIELDS, track_corrupt=False)
     out = messages.select(
         "msg_partition", "msg_offset", "broker_ts",
         parsed["customer_id"].alias("customer_id"),
