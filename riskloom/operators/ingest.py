@@ -87,21 +87,29 @@ def _routing(messages: DataFrame) -> DataFrame:
     )
 
 
+def route_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Each distinct message with its dead-letter ``reason`` (null for a good message)."""
+    routed = _routing(messages)
+    return distinct_messages(routed) if dedupe else routed
+
+
+def split_routed(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(good parsed transactions, dead letters) from :func:`route_messages` output."""
+    dead = routed.where(F.col("reason").isNotNull())
+    good = parse_transactions(routed.where(F.col("reason").isNull()).drop("reason"), dedupe=False)
+    return good, dead
+
+
 def route_dead_letters(messages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
     """Split messages into (good, dead letters).
 
     A dead letter is a message whose payload is null or empty (reason
     ``empty``) or malformed (reason ``malformed``).  Good rows are the parsed
     transactions, ready for the feature job.  Every message lands in exactly one
-    of the two outputs.  Callers that use both outputs should persist
-    ``messages`` (a micro-batch does this once).
+    of the two outputs.  Callers that use both outputs should persist the
+    routed messages (see :func:`route_messages`; a micro-batch does this once).
     """
-    routed = _routing(messages)
-    if dedupe:
-        routed = distinct_messages(routed)
-    dead = routed.where(F.col("reason").isNotNull())
-    good = parse_transactions(routed.where(F.col("reason").isNull()).drop("reason"), dedupe=False)
-    return good, dead
+    return split_routed(route_messages(messages, dedupe))
 
 
 def dead_letters(messages: DataFrame, dedupe: bool = True) -> DataFrame:

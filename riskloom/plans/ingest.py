@@ -16,14 +16,18 @@ def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write unparseable or empty messages to their own table and return that table.
+    """Route messages: dead letters to ``<output>/dead``, good parsed messages to ``<output>/good``.
 
-    The good messages go on to the feature job through
-    :func:`riskloom.operators.ingest.route_dead_letters`.
+    The good table is the feature job's input; the dead-letter table is returned.
     """
-    dead = ingest.dead_letters(tables.messages(spark, data_dir))
     path = output or fresh_path(spark, "dead_letters")
-    return write_table(dead, path, mode="append")
+    routed = ingest.route_messages(tables.messages(spark, data_dir)).persist()
+    try:
+        good, dead = ingest.split_routed(routed)
+        write_table(good, f"{path}/good", mode="append")
+        return write_table(dead, f"{path}/dead", mode="append")
+    finally:
+        routed.unpersist()
 
 
 def raw_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

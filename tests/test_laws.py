@@ -54,3 +54,14 @@ def test_split_is_complete_and_disjoint(spark, sf001):
     assert labelled.select(*key).exceptAll(parts.select(*key)).count() == 0
     again = dataset.stratified_split(spark, sf001)
     assert parts.exceptAll(again).count() == 0
+
+
+def test_every_message_is_good_or_dead(spark, sf001):
+    from riskloom.sources import tables
+    dead = ingest.dead_letters(spark, sf001)
+    good_path = dead.inputFiles()[0].split("/dead/")[0] + "/good"
+    good = spark.read.parquet(good_path)
+    distinct = tables.messages(spark, sf001).select("msg_partition", "msg_offset").distinct().count()
+    assert dead.count() + good.count() == distinct
+    assert good.join(dead, ["msg_partition", "msg_offset"]).count() == 0
+    assert good.where("malformed").count() == 0
