@@ -82,3 +82,22 @@ def window_labels(features: DataFrame, reports: DataFrame, bucket: str = "1 minu
         F.coalesce(F.col("reports"), F.lit(0)).cast("long").alias("reports"),
         F.coalesce(F.col("label"), F.lit(0)).cast("int").alias("label"),
     )
+
+
+def report_delays(reports: DataFrame, quantiles=(0.5, 0.95)) -> DataFrame:
+    """Per report channel: distinct reports, share confirming fraud, and delay quantiles in days.
+
+    Channel text is compared after trimming and lower-casing; the delay is
+    ``reported_ts - txn_ts``.  Quantiles are exact with linear interpolation
+    (grouped two-level ranking, so a busy channel is not ranked in one task).
+    """
+    from .ranking import exact_quantiles
+    distinct = reports.distinct().select(
+        F.lower(F.trim("channel")).alias("channel"), "is_fraud",
+        ((F.unix_micros("reported_ts") - F.unix_micros("txn_ts")) / F.lit(86_400_000_000.0)).alias("delay_days"))
+    counts = distinct.groupBy("channel").agg(F.count(F.lit(1)).alias("reports"),
+                                             F.avg((F.col("is_fraud") == 1).cast("double")).alias("fraud_share"))
+    q = exact_quantiles(distinct, "delay_days", quantiles, group_cols=["channel"])
+    wide = q.groupBy("channel").agg(*[F.max(F.when(F.col("quantile") == F.lit(x), F.col("value")))
+                                      .alias(f"p{int(round(x * 100))}_delay_days") for x in quantiles])
+    return counts.join(wide, on="channel", how="left")

@@ -119,6 +119,11 @@ def features_to_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.percentile_labels(feats, threshold).select(*LABEL_COLUMNS)
 
 
+def report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report channel: reports, fraud share, median and p95 days from transaction to report."""
+    return outcomes.report_delays(tables.fraud_reports(spark, data_dir))
+
+
 # DuckDB SQL over the same tables stating what each query returns; the tests compare with it.
 
 FEATURE_STORE_DEDUP_SQL = "SELECT DISTINCT * FROM txn_features"
@@ -232,3 +237,13 @@ SELECT customer_id, window_start, transaction_count_1m, avg_amount_1m, max_amoun
        t.threshold, CASE WHEN {_USABLE_MAX} AND max_amount_1m >= t.threshold THEN 1 ELSE 0 END AS label
 FROM f, t
 """
+
+
+REPORT_DELAYS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM fraud_reports),
+d AS (SELECT lower(trim(channel)) AS channel, is_fraud,
+             (epoch_us(reported_ts) - epoch_us(txn_ts)) / 86400000000.0 AS delay_days FROM r)
+SELECT channel, CAST(count(*) AS BIGINT) AS reports, avg(CASE WHEN is_fraud = 1 THEN 1.0 ELSE 0.0 END) AS fraud_share,
+       quantile_cont(delay_days, 0.5) AS p50_delay_days, quantile_cont(delay_days, 0.95) AS p95_delay_days
+FROM d GROUP BY channel
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("stream_raw_transactions", streams.stream_raw_transactions, ingest.RAW_TRANSACTIONS_SQL),
     ("encode_categories", ds.encode_categories, ds.ENCODE_CATEGORIES_SQL),
     ("features_to_labels", ds.features_to_labels, ds.FEATURES_TO_LABELS_SQL),
+    ("report_delays", ds.report_delays, ds.REPORT_DELAYS_SQL),
 ]
 
 
