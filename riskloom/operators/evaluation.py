@@ -91,6 +91,6 @@ def classification_report(scored: DataFrame, label_col: str = "label",
     return stats.select(F.inline(F.array(*rows)))
 
 
-def accuracy(scored: DataFrame, label_col: str = "label", prediction_col: str = "prediction") -> Column:
+def accuracy(label_col: str = "label", prediction_col: str = "prediction") -> Column:
     """Share of rows whose prediction equals the label (as an aggregate expression)."""
     return F.avg((F.col(label_col) == F.col(prediction_col)).cast("double"))

@@ -2,8 +2,10 @@
 
 The training rows are every stored window labelled by the exact global p95 of
 ``max_amount_1m`` (computed before the split), minus rows with a null or NaN
-feature, split 80/20 per class with seed 42.  The split is written once per
-source and reused, which also cuts the lineage before fitting.
+feature, split 80/20 per class with seed 42.  Each split is written to a
+folder of its own and read back before fitting, which cuts the lineage; the
+saved model records where its split lives, so later jobs score the same test
+rows.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ def _quality(spark: SparkSession, parts: DataFrame, model: PipelineModel, thresh
     if threshold is not None:
         out = out.withColumn("threshold", F.lit(float(threshold)))
     if with_accuracy:
-        acc = scored.agg(evaluation.accuracy(scored, label_col, "prediction").alias("accuracy"))
+        acc = scored.agg(evaluation.accuracy(label_col, "prediction").alias("accuracy"))
         out = out.crossJoin(acc)
     return out
 
