@@ -7,12 +7,13 @@ late exactly when its window has closed (window end at or before the
 watermark), while a row behind the watermark whose window is still open counts.
 Windows are appended once, when the watermark passes their end.
 
-Since Spark 3.4 a query with more than one stateful operator filters late rows
+Since Spark 3.4, with ``spark.sql.streaming.statefulOperator.allowMultiple`` on
+(the default, which chained stateful operators need), late rows are filtered
 against the previous batch's watermark.  The feature job drops rows against the
 watermark of the batch they arrive in (the latest event time of all earlier
-batches minus the delay), so it is started with
-``spark.sql.streaming.statefulOperator.allowMultiple`` off; its deduplication
-emits rows in the batch they arrive, so no row is held back between operators.
+batches minus the delay), so it is started with that setting off; its
+deduplication emits rows in the batch they arrive, so no row is held back
+between its two operators.
 """
 
 from __future__ import annotations
