@@ -15,6 +15,7 @@ copy within each input partition.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,15 +28,19 @@ class SplitError(ValueError):
 
 
 def train_quotas(class_counts: dict[int, int], test_fraction: float = 0.2) -> dict[int, int]:
-    """Training rows per class: proportional floors plus largest-remainder leftovers."""
+    """Training rows per class: proportional floors plus largest-remainder leftovers.
+
+    The arithmetic is exact (fractions), so a test size like 0.2 x 35 is 7, not
+    the 8 that rounding ``0.2 * 35 = 7.000000000000001`` up would give.
+    """
     n = sum(class_counts.values())
     if n == 0:
         raise SplitError("cannot split an empty table")
     for label, count in class_counts.items():
         if count < 2:
             raise SplitError(f"class {label} has {count} row(s); at least 2 are needed")
-    m = n - math.ceil(test_fraction * n)
-    exact = {c: m * k / n for c, k in class_counts.items()}
+    m = n - math.ceil(Fraction(str(test_fraction)) * n)
+    exact = {c: Fraction(m * k, n) for c, k in class_counts.items()}
     quotas = {c: math.floor(v) for c, v in exact.items()}
     left = m - sum(quotas.values())
     for c in sorted(exact, key=lambda c: (-(exact[c] - quotas[c]), c))[:left]:

@@ -412,3 +412,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert base[0] == ["2024-01-01", "2024-01-01"]
     assert any('"timestamp":"2024-01-01T23:30:00.000000Z"' in v for v in base[1])
+
+
+@pytest.mark.parametrize("counts,train", [
+    ({0: 18, 1: 3}, {0: 14, 1: 2}),
+    ({0: 30, 1: 5}, {0: 24, 1: 4}),
+    ({0: 50, 1: 50}, {0: 40, 1: 40}),
+])
+def test_train_quotas_exact(counts, train):
+    assert split.train_quotas(counts) == train
