@@ -40,9 +40,10 @@ def _labelled_complete_split(feats: DataFrame, label_col: str = "label") -> tupl
 
 
 def percentile_training_split(feats: DataFrame) -> tuple[float, DataFrame, str]:
-    """Threshold, label and split stored windows; returns (threshold, written split, its path)."""
-    if feats.isEmpty():
-        raise labels.EmptyTrainingSetError("the feature table is empty")
+    """Threshold, label and split stored windows; returns (threshold, written split, its path).
+
+    An empty table, or one without a usable max amount, raises ``EmptyTrainingSetError``.
+    """
     threshold = labels.exact_threshold(feats)
     labelled = labels.percentile_labels(feats.select(*FEATURE_STORE_COLUMNS), threshold)
     parts, path = _labelled_complete_split(labelled.drop("threshold"))

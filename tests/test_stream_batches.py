@@ -109,3 +109,19 @@ def test_replayed_batch_id_replaces_its_rows(spark, root):
     write(spark.createDataFrame([(3, "c")], "k int, v string"), 1)
     write(batch, 0)  # the same batch again after a failure before its commit
     assert _rows(read_batches(spark, f"{root}/sink")) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_scoring_over_many_batches_equals_batch_scoring(spark, sf0001, root):
+    from riskloom.plans import scoring, training
+    model, version, _ = training.boosted_artifacts(spark, sf0001)
+    reqs = spark.read.parquet(f"{sf0001}/score_requests.parquet")
+    _land_in_chunks(reqs, ["received_ts", "request_id"], f"{root}/reqs", 4)
+    q = request_jobs.start_scoring_job(sources.request_stream(spark, f"{root}/reqs", files_per_batch=1),
+                                       model, version, f"{root}/out", f"{root}/log", f"{root}/ck", AVAILABLE_NOW)
+    q.awaitTermination()
+    got = read_batches(spark, f"{root}/out/scored")
+    want = scoring.score_requests_batch(spark, sf0001)
+    assert _rows(got, want.columns) == _rows(want)
+    log = read_batches(spark, f"{root}/log", keep_batch_id=True)
+    assert log.select("batch_id").distinct().count() == 4
+    assert log.select("id").distinct().count() == log.count() == got.count()
