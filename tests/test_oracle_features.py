@@ -12,12 +12,16 @@ def test_features_1m(spark, folder, request):
     assert_same(features.features_1m(spark, d), features.FEATURES_1M_SQL, d)
 
 
-def test_features_1d(spark, sf001):
-    assert_same(features.features_1d(spark, sf001), features.FEATURES_1D_SQL, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_features_1d(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    assert_same(features.features_1d(spark, d), features.FEATURES_1D_SQL, d)
 
 
-def test_features_stddev(spark, sf001):
-    assert_same(features.features_stddev(spark, sf001), features.FEATURES_STDDEV_SQL, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_features_stddev(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    assert_same(features.features_stddev(spark, d), features.FEATURES_STDDEV_SQL, d)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -26,12 +30,16 @@ def test_parse_transactions(spark, folder, request):
     assert_same(ingest.parse_transactions(spark, d), ingest.PARSE_TRANSACTIONS_SQL, d)
 
 
-def test_dead_letters(spark, sf001):
-    assert_same(ingest.dead_letters(spark, sf001), ingest.DEAD_LETTERS_SQL, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_dead_letters(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    assert_same(ingest.dead_letters(spark, d), ingest.DEAD_LETTERS_SQL, d)
 
 
-def test_parse_error_summary(spark, odd):
-    assert_same(ingest.parse_error_summary(spark, odd), ingest.PARSE_ERROR_SUMMARY_SQL, odd)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_parse_error_summary(spark, folder, request):
+    d = request.getfixturevalue(folder)
+    assert_same(ingest.parse_error_summary(spark, d), ingest.PARSE_ERROR_SUMMARY_SQL, d)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
