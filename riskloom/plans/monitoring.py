@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import evaluation, monitoring, outcomes, validation
-from ..operators.ranking import approx_auc, exact_auc
+from ..operators.ranking import approx_auc, exact_auc, exact_quantiles
 from ..schemas import FEATURE_COLUMNS
 from ..sources import tables
 
@@ -102,6 +102,27 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_report(labelled_log(spark, data_dir))
 
 
+def label_maturity_auc(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
+    """Served-model AUC on all labelled rows and on rows whose labels have had time to arrive.
+
+    A prediction counts as matured when its ``ts`` lies at least the ``q``
+    quantile of report delays (days from transaction to report, exact) before
+    the latest report time; newer rows may still get a report.
+    """
+    reports = tables.fraud_reports(spark, data_dir)
+    delays = reports.distinct().select(
+        ((F.unix_micros("reported_ts") - F.unix_micros("txn_ts")) / F.lit(1_000_000.0)).alias("delay_s"))
+    cutoff = (exact_quantiles(delays, "delay_s", [q]).select(F.col("value").alias("_delay"))
+              .crossJoin(reports.agg(F.max("reported_ts").alias("_last")))
+              .select((F.col("_last") - F.make_interval(secs=F.col("_delay"))).alias("_cutoff")))
+    rows = labelled_log(spark, data_dir).crossJoin(F.broadcast(cutoff))
+    both = (rows.select("label", "fraud_probability", F.lit("all").alias("subset"))
+            .unionByName(rows.where(F.col("ts") <= F.col("_cutoff"))
+                         .select("label", "fraud_probability", F.lit("matured").alias("subset"))))
+    auc = exact_auc(both, "label", "fraud_probability", group_cols=["subset"])
+    return auc.select("subset", (F.col("positives") + F.col("negatives")).alias("rows"), "positives", "auc")
+
+
 def auc_degradation(spark: SparkSession, data_dir: str, baseline_auc: float = 0.95,
                     days: int = 30, max_drop_pct: float = 5.0) -> DataFrame:
     """AUC per model version over the last ``days`` of the log, and the retraining flag."""
@@ -375,3 +396,14 @@ SELECT model_version, role, CAST(coalesce(positives + negatives, 0) AS BIGINT) A
                 AND auc > (SELECT auc FROM j WHERE role = 'champion'), false) AS promote
 FROM j
 """
+
+LABEL_MATURITY_AUC_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM fraud_reports),
+c AS (SELECT max(reported_ts) - to_seconds(quantile_cont((epoch_us(reported_ts) - epoch_us(txn_ts)) / 1000000.0, 0.95))
+             AS cutoff FROM r),
+ll AS ({LABELLED_LOG_SQL}),
+subsets AS (SELECT 'all' AS subset, label, fraud_probability FROM ll
+            UNION ALL SELECT 'matured', label, fraud_probability FROM ll, c WHERE ll.ts <= c.cutoff),
+auc AS ({_auc_sql('SELECT * FROM subsets', 'subset')})
+SELECT subset, positives + negatives AS rows, positives, auc FROM auc
+"""

@@ -24,6 +24,7 @@ CASES = [
     ("classification_report", m.classification_report, m.CLASSIFICATION_REPORT_SQL),
     ("auc_degradation", m.auc_degradation, m.AUC_DEGRADATION_SQL),
     ("model_comparison", m.model_comparison, m.MODEL_COMPARISON_SQL),
+    ("label_maturity_auc", m.label_maturity_auc, m.LABEL_MATURITY_AUC_SQL),
 ]
 
 
