@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators import monitoring
 from ..sources.sinks import BATCH_COLUMN, read_batches, write_batch
 
-DEDUP_DELAY = "1 hour"
 _SAMPLES_SCHEMA = T.StructType([T.StructField("sample", T.StringType()), T.StructField("id", T.LongType()),
                                T.StructField("ts", T.TimestampType()),
                                T.StructField("avg_amount_1m", T.DoubleType()),
@@ -27,14 +26,16 @@ REFRESH = "60 seconds"
 
 
 def start_prediction_counter(log: DataFrame, out_path: str, checkpoint: str,
-                             trigger: dict | None = None, dedup_delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Running prediction counts by model version and result; each id counts once.
-
-    The totals live in the query's state, so they survive restarts from the
-    checkpoint; every micro-batch writes the updated totals.
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Running prediction counts by model version and result; each logged row counts once.
+
+    Log ids are unique and the source reads each file once per checkpoint, so
+    no row needs deduplicating, and no watermark can drop a row that arrives
+    out of order.  The totals (one per version and result) live in the
+    query's state, so they survive restarts from the checkpoint; every
+    micro-batch writes the updated totals.
     """
-    once = log.withWatermark("ts", dedup_delay).dropDuplicatesWithinWatermark(["id"])
-    counts = monitoring.prediction_counts(once)
+    counts = monitoring.prediction_counts(log)
     return (counts.writeStream.outputMode("update")
             .foreachBatch(lambda df, bid: write_batch(df, out_path, bid))
             .option("checkpointLocation", checkpoint)
