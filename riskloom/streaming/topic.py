@@ -89,7 +89,13 @@ def start_feature_job(messages: DataFrame, store_path: str, checkpoint: str,
 
 
 def distinct_message_stream(messages: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Each message key once; copies arriving within ``delay`` of broker time are dropped."""
+    """Each message key once; copies arriving within ``delay`` of broker time are dropped.
+
+    The key state is kept for ``delay`` behind the latest broker time seen.  A
+    topic read in broker order drops nothing else; landed files that can arrive
+    further out of broker order need a larger ``delay``, since rows older than
+    the watermark are discarded by the deduplication.
+    """
     return messages.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
 
 
