@@ -20,10 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     already has enough splits and is left alone.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over all cores when it has fewer partitions than cores.
+
+    A large input already has enough partitions and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
