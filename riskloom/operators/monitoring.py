@@ -171,3 +171,53 @@ def error_rates(validated: DataFrame, duration: str = "5 minutes") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("valid")).alias("errors"))
             .select(F.col("_w.start").alias("window_start"), "requests", "errors",
                     (F.col("errors") / F.col("requests")).alias("error_rate")))
+
+
+def population_stability(expected: DataFrame, actual: DataFrame,
+                         features: Sequence[str] = FEATURE_COLUMNS, bins: int = 10,
+                         floor: float = 1e-4) -> DataFrame:
+    """Population-stability index of each feature between two tables.
+
+    Bin edges are the exact ``1/bins .. (bins-1)/bins`` quantiles of the
+    feature in ``expected`` (a handful of numbers per feature, the only values
+    that reach the driver); both tables are binned with them (a value equal to
+    an edge goes to the upper bin) and counted in one aggregate each.  With
+    bin shares ``e`` and ``a`` (each at least ``floor``),
+    ``psi = sum((a - e) * ln(a / e))``.  Null and NaN values are left out.
+    """
+    qs = [i / bins for i in range(1, bins)]
+    edges = {}
+    for f in features:
+        rows = exact_quantiles(expected, f, qs).orderBy("quantile").collect()
+        edges[f] = [float(r["value"]) for r in rows]
+
+    def binned(df: DataFrame, side: str) -> DataFrame:
+        parts = []
+        for f in features:
+            v = F.col(f).cast("double")
+            b = F.lit(0)
+            for e in edges[f]:
+                b = b + (v >= F.lit(e)).cast("int")
+            parts.append(df.where(v.isNotNull() & ~F.isnan(v))
+                         .select(F.lit(f).alias("feature"), b.alias("bin")))
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p)
+        counts = stacked.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(f"_{side}"))
+        totals = counts.groupBy("feature").agg(F.sum(f"_{side}").alias(f"_{side}_n"))
+        return counts.join(totals, "feature")
+
+    grid = expected.sparkSession.createDataFrame(
+        [(f, b) for f in features for b in range(bins)], "feature string, bin int")
+    e = binned(expected, "e")
+    a = binned(actual, "a")
+    both = (grid.join(e.select("feature", "bin", "_e"), ["feature", "bin"], "left")
+                .join(a.select("feature", "bin", "_a"), ["feature", "bin"], "left")
+                .join(e.select("feature", "_e_n").distinct(), "feature", "left")
+                .join(a.select("feature", "_a_n").distinct(), "feature", "left"))
+    es = F.greatest(F.coalesce(F.col("_e"), F.lit(0)) / F.col("_e_n"), F.lit(floor))
+    as_ = F.greatest(F.coalesce(F.col("_a"), F.lit(0)) / F.col("_a_n"), F.lit(floor))
+    return (both.groupBy("feature")
+            .agg(F.sum((as_ - es) * F.log(as_ / es)).alias("psi"),
+                 F.max("_e_n").cast("long").alias("expected_rows"),
+                 F.max("_a_n").cast("long").alias("actual_rows")))

@@ -52,6 +52,13 @@ def drift_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.drift_by_feature(samples)
 
 
+def feature_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population-stability index of each model input: stored training windows against the log."""
+    from ..operators.labels import complete_rows
+    store = complete_rows(tables.feature_store(spark, data_dir), FEATURE_COLUMNS)
+    return monitoring.population_stability(store, tables.prediction_log(spark, data_dir))
+
+
 def monitoring_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving version, last latency, drift score and total requests from the log."""
     log = tables.prediction_log(spark, data_dir)

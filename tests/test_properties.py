@@ -64,3 +64,19 @@ def test_histogram_counts_never_decrease(spark, sf001):
     log = spark.read.parquet(f"{sf001}/prediction_log.parquet")
     counts = [r["bucket_count"] for r in monitoring.latency_histogram(log).orderBy("le").collect()]
     assert counts == sorted(counts)
+
+
+def test_population_stability_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    expected = rng.normal(10, 3, 3000).round(2)
+    actual = np.concatenate([rng.normal(11, 3, 1500).round(2), [np.nan] * 5])
+    e_df = spark.createDataFrame([(float(v),) for v in expected], "x double")
+    a_df = spark.createDataFrame([(float(v),) for v in actual], "x double")
+    got = monitoring.population_stability(e_df, a_df, features=["x"]).first()
+    edges = np.quantile(expected, [i / 10 for i in range(1, 10)])
+    a_clean = actual[~np.isnan(actual)]
+    e_bins = np.bincount(np.searchsorted(edges, expected, side="right"), minlength=10) / len(expected)
+    a_bins = np.bincount(np.searchsorted(edges, a_clean, side="right"), minlength=10) / len(a_clean)
+    e_bins, a_bins = np.maximum(e_bins, 1e-4), np.maximum(a_bins, 1e-4)
+    assert got["psi"] == pytest.approx(float(np.sum((a_bins - e_bins) * np.log(a_bins / e_bins))), rel=1e-9)
+    assert (got["expected_rows"], got["actual_rows"]) == (3000, 1500)
