@@ -186,10 +186,13 @@ def population_stability(expected: DataFrame, actual: DataFrame,
     ``psi = sum((a - e) * ln(a / e))``.  Null and NaN values are left out.
     """
     qs = [i / bins for i in range(1, bins)]
-    edges = {}
-    for f in features:
-        rows = exact_quantiles(expected, f, qs).orderBy("quantile").collect()
-        edges[f] = [float(r["value"]) for r in rows]
+    stacked = expected.select(F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features]))
+        .alias("_p")).select("_p.*")
+    edges = {f: [] for f in features}
+    # One grouped quantile job for all features; (bins - 1) numbers per feature come back.
+    for r in exact_quantiles(stacked, "value", qs, group_cols=["feature"]).orderBy("feature", "quantile").collect():
+        edges[r["feature"]].append(float(r["value"]))
 
     def binned(df: DataFrame, side: str) -> DataFrame:
         parts = []
