@@ -414,3 +414,27 @@ subsets AS (SELECT 'all' AS subset, label, fraud_probability FROM ll
 auc AS ({_auc_sql('SELECT * FROM subsets', 'subset')})
 SELECT subset, positives + negatives AS rows, positives, auc FROM auc
 """
+
+
+def _psi_sql(feature: str) -> str:
+    edges = ", ".join(f"quantile_cont(v, {i / 10})" for i in range(1, 10))
+    return f"""
+SELECT '{feature}' AS feature, psi, expected_rows, actual_rows FROM (
+  WITH e AS (SELECT CAST({feature} AS DOUBLE) AS v FROM txn_features
+             WHERE transaction_count_1m IS NOT NULL AND avg_amount_1m IS NOT NULL AND NOT isnan(avg_amount_1m)
+               AND max_amount_1m IS NOT NULL AND NOT isnan(max_amount_1m) AND fraud_count_1m IS NOT NULL),
+  a AS (SELECT CAST({feature} AS DOUBLE) AS v FROM prediction_log WHERE {feature} IS NOT NULL AND NOT isnan({feature})),
+  q AS (SELECT [{edges}] AS edges FROM e),
+  eb AS (SELECT len(list_filter(q.edges, lambda x: x <= e.v)) AS bin FROM e, q),
+  ab AS (SELECT len(list_filter(q.edges, lambda x: x <= a.v)) AS bin FROM a, q),
+  bins AS (SELECT range AS bin FROM range(10)),
+  shares AS (
+    SELECT greatest(coalesce((SELECT count(*) FROM eb WHERE eb.bin = bins.bin), 0) / (SELECT count(*) FROM eb), 1e-4) AS es,
+           greatest(coalesce((SELECT count(*) FROM ab WHERE ab.bin = bins.bin), 0) / (SELECT count(*) FROM ab), 1e-4) AS as_
+    FROM bins)
+  SELECT sum((as_ - es) * ln(as_ / es)) AS psi, (SELECT CAST(count(*) AS BIGINT) FROM e) AS expected_rows,
+         (SELECT CAST(count(*) AS BIGINT) FROM a) AS actual_rows FROM shares)
+"""
+
+
+FEATURE_DRIFT_PSI_SQL = "\nUNION ALL\n".join(_psi_sql(f) for f in FEATURE_COLUMNS)
