@@ -91,6 +91,10 @@ class IdEncoder:
             return self._merge(piece)
         return b"".join([self._merge(word) for word in SPLIT.findall(piece)])
 
+    def encode_alone(self, piece: str) -> bytes:
+        """Ids of one piece or special string, without keeping them."""
+        return self.special.get(piece) or self.encode_piece(piece)
+
     def _encode_plain(self, text: str) -> bytes:
         first, *rest = spaced_pieces(text)
         return self.encode_piece(first) + b"".join(map(self.pieces.__getitem__, rest))
