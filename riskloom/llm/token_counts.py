@@ -63,6 +63,17 @@ def pre_token_totals(docs: DataFrame, text_col: str, path: str) -> DataFrame:
     return docs.select(text_col).mapInArrow(count, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
 
 
+def _least_common(counts: DataFrame, common: int) -> int:
+    """The occurrences from which on there are at most ``common`` pre-tokens, to a power of 1.1."""
+    step = F.ceil(F.log(1.1, "n"))
+    sizes = {r["step"]: r["count"] for r in counts.groupBy(step.alias("step")).count().collect()}
+    total, least = 0, max(sizes, default=0) + 1
+    while sizes and least > min(sizes) and total + sizes.get(least - 1, 0) <= common:
+        least -= 1
+        total += sizes.get(least, 0)
+    return int(1.1 ** (least - 1)) + 1 if least > 0 else 0
+
+
 def count_tokens(docs: DataFrame, text_col: str = "text", vocabulary: str | None = None,
                  keep: list[str] | None = None, common: int = COMMON) -> DataFrame:
     """``docs`` (or its columns ``keep``) with ``n_bytes`` (UTF-8) and ``n_tokens`` of every whole text.
@@ -76,7 +87,7 @@ def count_tokens(docs: DataFrame, text_col: str = "text", vocabulary: str | None
         (len(encoder(path).encode_alone(piece)) // 4,) for piece in pieces])
     counts.write.parquet(counts_path := fresh_path(spark, "piece-counts"))
     counts = spark.read.schema(counts.schema).parquet(counts_path)
-    top = counts.orderBy(F.desc("n"), "piece").limit(common).select("piece", "tokens")
+    top = counts.where(F.col("n") >= _least_common(counts, common)).select("piece", "tokens")
     known = spark.sparkContext.broadcast(dict(top.toPandas().itertuples(index=False, name=None)))
 
     def make():
