@@ -157,7 +157,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
 
 def is_contaminated(share: float = HIT_SHARE) -> F.Column:
     """Whether enough words of a document that ``find_contamination`` returns are hit."""
-    return (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * share)
+    return (F.col("n_hit") > 0) & (F.col("n_hit") / F.col("n_words") >= share)
 
 
 def without_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
