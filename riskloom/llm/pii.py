@@ -42,7 +42,7 @@ CANDIDATES = {
     "phone": r"(?<![0-9])\(?[0-9]{2,4}\)?[ .-]?[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
 }
 #: What a text must hold before a pattern is tried.
-HINTS = {"email": "@|[(\\[]at[)\\]]", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{4}|(?:[0-9][ -]?){14}", "phone": "[0-9]{3}"}
+HINTS = {"email": "@|[(\\[]at[)\\]]", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{4}|(?:[0-9][ -]?){14}", "phone": r"\+[0-9]|[0-9]{3}"}
 CONTEXT = r"(?i)\b(?:tel|phone|call|mail|contact|card|visa|pay|fax|mobile)"
 
 
@@ -124,7 +124,7 @@ def candidate_spans(text: Column) -> Column:
         count = lambda pattern: F.regexp_count(body, F.lit(pattern)).cast("double")
         features = F.array(F.lit(float(n)), F.length(body).cast("double"), count("[0-9]"), count("[0-9]+"),
                            count("[A-Za-z]+"), count("[()]"), count(" "), count("[.-]"),
-                           before.rlike(CONTEXT).cast("double"), before.rlike("[0-9]").cast("double"))
+                           before.rlike(CONTEXT).cast("double"))
         return _span(m["start"], F.lit(n), m["end"], features=features)
 
     return F.concat(*[of(kind, pattern) for kind, pattern in CANDIDATES.items()])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrow import add_columns
 from riskloom.llm.words import plain_words
+from riskloom.session import fresh_path
 
 #: Labelled documents of each class that the fit uses at most, taken by hash of their id.
 ROWS_PER_CLASS = 20_000
@@ -56,26 +57,22 @@ def _pair_sums(vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, n: in
     return np.stack([np.bincount(rows, taken[:, f], n) for f in range(vectors.shape[1])], 1), taken
 
 
-def _select_terms(terms: np.ndarray, toxic: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
-    """The terms whose document shares in the two classes differ most for their size."""
-    known, where = np.unique(terms, return_inverse=True)
-    seen, bad = np.bincount(where), np.bincount(where, toxic)
-    p, q = (bad + 0.5) / (n_toxic + 1), (seen - bad + 0.5) / (n_clean + 1)
-    apart = np.abs(p - q) / np.sqrt(p / (n_toxic + 1) + q / (n_clean + 1))
-    apart[seen < LEAST_ROWS] = -1
-    best = np.argsort(-apart, kind="stable")[:TERMS]
-    return np.sort(known[best[apart[best] >= 0]])
+def telling_terms(found: DataFrame, n_toxic: int, n_clean: int, terms: int = TERMS) -> list[int]:
+    """The terms whose document shares in the two classes differ most for their size, ascending."""
+    counts = (found.select("_toxic", F.explode("terms").alias("term")).groupBy("term")
+              .agg(F.count("*").alias("seen"), F.sum("_toxic").alias("bad")).where(F.col("seen") >= LEAST_ROWS))
+    p, q = (F.col("bad") + 0.5) / (n_toxic + 1), (F.col("seen") - F.col("bad") + 0.5) / (n_clean + 1)
+    apart = F.abs(p - q) / F.sqrt(p / (n_toxic + 1) + q / (n_clean + 1))
+    return sorted(r["term"] for r in counts.orderBy(F.desc(apart), "term").limit(terms).select("term").collect())
 
 
-def fit_machine(texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, steps: int = 120) -> ToxicityModel:
-    """Fit on the distinct terms of each text by full-batch Adam on the weighted log loss."""
-    n = len(texts)
+def fit_machine(terms: list[int], texts: list[list[int]], toxic: np.ndarray, weight: np.ndarray,
+                steps: int = 120) -> ToxicityModel:
+    """Fit on which of ``terms`` (ascending) each text holds, by full-batch Adam on the weighted log loss."""
+    terms, n = np.array(terms, "int64"), len(texts)
     rows = np.repeat(np.arange(n), [len(t) for t in texts])
-    flat = np.concatenate([*texts, np.zeros(0, "uint32")]).astype("uint32")
+    columns = np.searchsorted(terms, np.array([t for text in texts for t in text], "int64"))
     n_toxic = int(toxic.sum())
-    terms = _select_terms(flat, toxic[rows], n_toxic, n - n_toxic)
-    inside = np.isin(flat, terms)
-    rows, columns = rows[inside], np.searchsorted(terms, flat[inside])
     share = float(np.clip((weight * toxic).sum() / max(weight.sum(), 1e-9), 1e-3, 1 - 1e-3))
     rng = np.random.default_rng(42)
     model = ToxicityModel(terms, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)),
@@ -124,16 +121,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         some = labels.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_class)
         chosen = some if chosen is None else chosen.unionByName(some)
     if chosen is None:
-        return fit_machine([], np.zeros(0), np.zeros(0))
+        return fit_machine([], [], np.zeros(0), np.zeros(0))
     # The chosen labels are at most two times rows_per_class small rows.
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
-    found = add_columns(rows, "_text", "terms binary", lambda: lambda texts: [
-        (np.fromiter(_terms(t), "uint32").tobytes(),) for t in texts], ["_id", "_toxic"], as_bytes=True)
-    found = sorted(found.collect(), key=lambda r: (r["_id"], bytes(r["terms"])))
-    toxic = np.array([r["_toxic"] for r in found], "float64")
-    share = {kind: totals[kind] / max(1, int((toxic == kind).sum())) for kind in totals}
-    return fit_machine([np.sort(np.frombuffer(r["terms"], "uint32")) for r in found], toxic,
-                       np.array([share[int(t)] for t in toxic]))
+    found = add_columns(rows, "_text", "terms array<bigint>", lambda: lambda texts: [
+        (sorted(_terms(t)),) for t in texts], ["_id", "_toxic"], as_bytes=True)
+    found.write.parquet(path := fresh_path(docs.sparkSession, "labelled-terms"))
+    found = docs.sparkSession.read.schema(found.schema).parquet(path)
+    used = {r["_toxic"]: r["count"] for r in found.groupBy("_toxic").count().collect()}
+    terms = telling_terms(found, used.get(1, 0), used.get(0, 0))
+    known = F.array(*map(F.lit, terms)).cast("array<bigint>")
+    texts = sorted((r["_id"], r["_toxic"], r["held"]) for r in found.select(
+        "_id", "_toxic", F.array_intersect("terms", known).alias("held")).collect())
+    return fit_machine(terms, [held for _, _, held in texts], np.array([t for _, t, _ in texts], "float64"),
+                       np.array([totals[t] / used[t] for _, t, _ in texts]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
