@@ -25,13 +25,19 @@ UTC_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "riskloom",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time and adaptive execution on."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "riskloom",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with UTC time and adaptive execution on.
+
+    Master and shuffle partitions are the submitting command's unless given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in UTC_SETTINGS.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -74,4 +80,5 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
 
 def source_key(data_dir: str) -> str:
     """A short stable key for a source folder, used to keep per-source artefacts apart."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(place.encode()).hexdigest()[:12]

@@ -18,9 +18,9 @@ between its two operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..operators import ingest
 from ..schemas import FEATURE_STORE_COLUMNS, MESSAGE_KEY
@@ -28,9 +28,6 @@ from ..sources.sinks import batch_writer
 
 WATERMARK_DELAY = "2 minutes"
 WINDOW = "60 seconds"
-# Copies of a landed message carry the same broker time; this bounds how far
-# apart two copies may arrive and still be recognised.
-COPY_DELAY = "10 minutes"
 
 
 def feature_stream(messages: DataFrame, delay: str = WATERMARK_DELAY, duration: str = WINDOW) -> DataFrame:
@@ -71,10 +68,14 @@ def start_feature_job(messages: DataFrame, store_path: str, checkpoint: str,
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"processingTime": "0 seconds"}))
-    # The query keeps a copy of the session settings taken at start.
     pinned = {**CURRENT_BATCH_LATE_FILTER, **ROCKSDB_STATE}
     if state_partitions:
         pinned["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return _start_with(writer, spark, pinned)
+
+
+def _start_with(writer: DataStreamWriter, spark: SparkSession, pinned: dict[str, str]) -> StreamingQuery:
+    """Start a query under ``pinned`` settings; it keeps a copy of the session's settings at start."""
     previous = {k: spark.conf.get(k, None) for k in pinned}
     for k, v in pinned.items():
         spark.conf.set(k, v)
@@ -88,32 +89,32 @@ def start_feature_job(messages: DataFrame, store_path: str, checkpoint: str,
                 spark.conf.set(k, v)
 
 
-def distinct_message_stream(messages: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Each message key once; copies arriving within ``delay`` of broker time are dropped.
+def distinct_message_stream(messages: DataFrame) -> DataFrame:
+    """Each message key once, however late or out of order it or its copies arrive.
 
-    The key state is kept for ``delay`` behind the latest broker time seen.  A
-    topic read in broker order drops nothing else; landed files that can arrive
-    further out of broker order need a larger ``delay``, since rows older than
-    the watermark are discarded by the deduplication.
+    The keys seen stay in the state store (RocksDB, a few bytes each), since a topic
+    partition that was held up can deliver messages of any age.
     """
-    return messages.withWatermark("broker_ts", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return messages.dropDuplicates(MESSAGE_KEY)
 
 
 def start_dead_letter_job(messages: DataFrame, dead_path: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Route dead letters of each micro-batch to their own table."""
     dead = ingest.dead_letters(distinct_message_stream(messages), dedupe=False)
-    return (dead.writeStream.outputMode("append")
+    writer = (dead.writeStream.outputMode("append")
             .foreachBatch(batch_writer(dead_path))
             .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
+            .trigger(**(trigger or {"processingTime": "0 seconds"})))
+    return _start_with(writer, messages.sparkSession, ROCKSDB_STATE)
 
 
 def start_raw_transaction_job(messages: DataFrame, raw_path: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Append every JSON-object message with the ten-field schema, partitioned by event date."""
     raw = ingest.raw_transactions(distinct_message_stream(messages), dedupe=False)
-    return (raw.writeStream.outputMode("append")
+    writer = (raw.writeStream.outputMode("append")
             .foreachBatch(batch_writer(raw_path, partition_by=["event_date"]))
             .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "0 seconds"})).start())
+            .trigger(**(trigger or {"processingTime": "0 seconds"})))
+    return _start_with(writer, messages.sparkSession, ROCKSDB_STATE)
