@@ -26,6 +26,8 @@ ROWS_PER_CLASS = 20_000
 TERMS = 512
 #: Labelled documents a term must occur in.
 LEAST_ROWS = 3
+#: Standard errors by which a term's shares must differ.
+LEAST_APART = 2.5
 FACTORS = 8
 #: Bytes of the word beginnings that are terms too.
 STEMS = (5, 6, 7)
@@ -63,6 +65,7 @@ def telling_terms(found: DataFrame, n_toxic: int, n_clean: int, terms: int = TER
               .agg(F.count("*").alias("seen"), F.sum("_toxic").alias("bad")).where(F.col("seen") >= LEAST_ROWS))
     p, q = (F.col("bad") + 0.5) / (n_toxic + 1), (F.col("seen") - F.col("bad") + 0.5) / (n_clean + 1)
     apart = F.abs(p - q) / F.sqrt(p / (n_toxic + 1) + q / (n_clean + 1))
+    counts = counts.where(apart >= LEAST_APART)
     return sorted(r["term"] for r in counts.orderBy(F.desc(apart), "term").limit(terms).select("term").collect())
 
 
