@@ -26,22 +26,24 @@ _SCALE = 4096
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
-    """Counts scaled to whole numbers of at least 1 that sum to 4096 in each row."""
-    shares = 1 + counts * (_SCALE - counts.shape[1]) // counts.sum(1, keepdims=True)
-    shares[:, -1] += _SCALE - shares.sum(1)
+    """Counts scaled to whole numbers of at least 1 that sum to 4096 along the last axis."""
+    shares = 1 + counts * (_SCALE - counts.shape[-1]) // counts.sum(-1, keepdims=True)
+    shares[..., -1] += _SCALE - shares.sum(-1)
     return shares
 
 
 def _before(shares: np.ndarray) -> np.ndarray:
-    return np.cumsum(shares, 1) - shares
+    return np.cumsum(shares, -1) - shares
 
 
 class _Model:
+    """State of all lanes in flat arrays; shares follow the counts every few steps."""
+
     def __init__(self, lanes: int):
         self.lane = np.arange(lanes)
-        self.pairs, self.singles = np.zeros((lanes, _PAIRS), "int64"), np.zeros((lanes, _SINGLES), "int64")
+        self.pairs, self.singles = np.zeros(lanes * _PAIRS, "int32"), np.zeros(lanes * _SINGLES, "int32")
         self.common, self.votes = np.zeros(lanes, "int64"), np.zeros(lanes, "int64")
-        self.last, self.pair_slot = np.zeros(lanes, "int64"), np.zeros(lanes, "int64")
+        self.last, self.pair_slot = np.zeros(lanes, "int64"), self.lane * _PAIRS
         self.alike, self.overall = np.ones((lanes, 4, 4), "int64"), np.ones((lanes, 4), "int64")
         self.sizes = np.ones((lanes, 20), "int64")
         self.step = 0
@@ -50,46 +52,51 @@ class _Model:
         if self.step % 32 == 0:
             self.size_shares = _shares(self.sizes)
             self.size_before = _before(self.size_shares)
+        if self.step % 16 == 0:
+            mixed = _shares(4 * self.alike + self.overall[:, None])
+            self.mixed, self.mixed_before = mixed.reshape(-1, 4), _before(mixed).reshape(-1, 4)
         self.step += 1
-        self.slot = self.last % _SINGLES
-        self.guesses = (self.pairs[self.lane, self.pair_slot], self.singles[self.lane, self.slot], self.common)
-        a, b, c = self.guesses
-        self.context = 2 * (a == b) + (b == c)
-        self.shares = _shares(4 * self.alike[self.lane, self.context] + self.overall)
-        self.before = _before(self.shares)
+        self.slot = self.lane * _SINGLES + (self.last & (_SINGLES - 1))
+        self.guesses = a, b, c = self.pairs.take(self.pair_slot), self.singles.take(self.slot), self.common
+        self.context = 4 * self.lane + 2 * (a == b) + (b == c)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each lane's id in [0, 2**43)."""
         a, b, c = self.guesses
         self.kind = np.where(ids == a, 0, np.where(ids == b, 1, np.where(ids == c, 2, 3)))
-        share, start = self.shares[self.lane, self.kind], self.before[self.lane, self.kind] << 31
-        self.size = np.frexp((ids + 1).astype("float64"))[1] - 1
-        width = self.size_shares[self.lane, self.size] << (19 - self.size)
-        inside = (self.size_before[self.lane, self.size] << 19) + (ids + 1 - (1 << self.size)) * width
+        at = 4 * self.context + self.kind
+        share, start = self.mixed.take(at), self.mixed_before.take(at) << 31
+        self.size = 20 * self.lane + np.frexp((ids + 1).astype("float64"))[1] - 1
+        size = self.size - 20 * self.lane
+        width = self.size_shares.take(self.size) << (19 - size)
+        inside = (self.size_before.take(self.size) << 19) + (ids + 1 - (1 << size)) * width
         missed = self.kind == 3
         return start + np.where(missed, share * inside, 0), share * np.where(missed, width, 1 << 31)
 
     def find(self, point: np.ndarray) -> np.ndarray:
         """The id of each lane whose interval holds ``point``."""
-        kind = (self.before <= (point >> 31)[:, None]).sum(1) - 1
+        before = self.mixed_before.take(self.context, 0)
+        kind = (before <= (point >> 31)[:, None]).sum(1) - 1
         a, b, c = self.guesses
-        rest = (point - (self.before[:, 3] << 31)).clip(0) // self.shares[:, 3]
-        size = ((self.size_before <= (rest >> 19)[:, None]).sum(1) - 1).clip(0)
-        width = self.size_shares[self.lane, size] << (19 - size)
-        other = (1 << size) - 1 + (rest - (self.size_before[self.lane, size] << 19)) // width
-        return np.where(kind == 0, a, np.where(kind == 1, b, np.where(kind == 2, c, other)))
+        ids = np.where(kind == 0, a, np.where(kind == 1, b, c))
+        lane = np.flatnonzero(kind == 3)
+        rest = (point[lane] - (before[lane, 3] << 31)) // self.mixed.take(4 * self.context[lane] + 3)
+        size = (self.size_before[lane] <= (rest >> 19)[:, None]).sum(1) - 1
+        width = self.size_shares[lane, size] << (19 - size)
+        ids[lane] = (1 << size) - 1 + (rest - (self.size_before[lane, size] << 19)) // width
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        self.alike[self.lane, self.context, self.kind] += 1
-        self.overall[self.lane, self.kind] += 1
-        self.sizes[self.lane, self.size] += 2 * (self.kind == 3)
-        self.pairs[self.lane, self.pair_slot] = ids
-        self.singles[self.lane, self.slot] = ids
+        self.alike.reshape(-1)[4 * self.context + self.kind] += 1
+        self.overall.reshape(-1)[4 * self.lane + self.kind] += 1
+        self.sizes.reshape(-1)[self.size] += 2 * (self.kind == 3)
+        self.pairs[self.pair_slot] = ids
+        self.singles[self.slot] = ids
         self.votes += np.where(ids == self.common, 1, -1)
         changed = self.votes < 0
         self.common = np.where(changed, ids, self.common)
         self.votes[changed] = 0
-        self.pair_slot = (self.last * 40503 + ids * 2654435761) % 4294967291 % _PAIRS
+        self.pair_slot = self.lane * _PAIRS + ((self.last * 40503 + ids * 2654435761 >> 16) & (_PAIRS - 1))
         self.last = ids
 
 
@@ -101,12 +108,12 @@ def encode_ids(ids: np.ndarray) -> bytes:
     lanes = -(-len(ids) // BLOCK_IDS)
     table = np.zeros(lanes * steps, "int64")
     table[:len(ids)] = ids
-    table = table.reshape(lanes, steps)
-    model, out, size = _Model(lanes), np.zeros((lanes, 7 * steps + 16), "uint8"), np.zeros(lanes, "int64")
+    table = np.ascontiguousarray(table.reshape(lanes, steps).T)
+    model, out, size = _Model(lanes), np.zeros((7 * steps + 16, lanes), "uint8"), np.zeros(lanes, "int64")
     low, width = np.zeros(lanes, "uint64"), np.full(lanes, ~_U(0))
     for step in range(steps):
         model.predict()
-        start, share = model.interval(table[:, step])
+        start, share = model.interval(table[step])
         unit = width >> _U(43)
         low = low + start.astype("uint64") * unit
         width = share.astype("uint64") * unit
@@ -117,14 +124,15 @@ def encode_ids(ids: np.ndarray) -> bytes:
                 break
             at = np.flatnonzero(ready)
             width = np.where(ready & ~settled, (~low + _U(1)) & (_BOTTOM - _U(1)), width)
-            out[at, size[at]] = low[at] >> _U(56)
+            out[size[at], at] = low[at] >> _U(56)
             size[at] += 1
             low[at] <<= _U(8)
             width[at] <<= _U(8)
-        model.learn(table[:, step])
+        model.learn(table[step])
     for shift in range(56, -1, -8):
-        out[np.arange(lanes), size] = (low >> _U(shift)) & _U(255)
+        out[size, np.arange(lanes)] = (low >> _U(shift)) & _U(255)
         size += 1
+    out = np.ascontiguousarray(out[:size.max(initial=0)].T)
     blocks = [out[i, :n].tobytes() for i, n in enumerate(size.tolist())]
     sums = np.array([crc32(b) for b in blocks], "<u4")
     return b"".join([np.array([len(ids), lanes], "<u4").tobytes(), size.astype("<u4").tobytes(), sums.tobytes(), *blocks])
@@ -138,8 +146,8 @@ def decode_ids(data: bytes) -> np.ndarray:
     for i in range(lanes):
         if crc32(data[start[i]:start[i] + size[i]]) != sums[i]:
             raise ValueError(f"block {i} is damaged")
-    flat = np.concatenate([np.frombuffer(data, "uint8"), np.zeros(16, "uint8")]).astype("uint64")
-    model, table = _Model(lanes), np.zeros((lanes, steps), "int64")
+    flat = np.concatenate([np.frombuffer(data, "uint8"), np.zeros(16, "uint8")])
+    model, table = _Model(lanes), np.zeros((steps, lanes), "int64")
     low, width, code, at = np.zeros(lanes, "uint64"), np.full(lanes, ~_U(0)), np.zeros(lanes, "uint64"), start.copy()
     for _ in range(8 * (lanes > 0)):
         code = (code << _U(8)) | flat[at]
@@ -163,5 +171,5 @@ def decode_ids(data: bytes) -> np.ndarray:
             low[lane] <<= _U(8)
             width[lane] <<= _U(8)
         model.learn(ids)
-        table[:, step] = ids
-    return table.reshape(-1)[:total].astype("<u4")
+        table[step] = ids
+    return table.T.reshape(-1)[:total].astype("<u4")
