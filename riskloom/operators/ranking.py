@@ -34,6 +34,17 @@ def order_key(v: Column, bits: int = 12) -> Column:
              .cast("long"))
 
 
+def score_key(v: Column, bits: int = 12) -> Column:
+    """Like :func:`order_key`, but as fine just below 1 as just above 0.
+
+    Scores of a confident model crowd at both ends; ``1 - v`` is exact from a half on.
+    """
+    scale = float(1 << bits)
+    return (F.when((v > 0.5) & (v < 1), F.lit(2_000_000_000) - F.floor(F.log2(1 - v) * scale))
+             .when(v >= 1, order_key(v, bits) + 1_000_000)
+             .otherwise(order_key(v, bits)).cast("long"))
+
+
 def _join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Inner equi-join on ``keys``; without keys every left row meets every right row."""
     return left.join(right, on=keys, how="inner") if keys else left.crossJoin(right)
@@ -110,7 +121,7 @@ def exact_auc(df: DataFrame, label_col: str, score_col: str,
                  .groupBy(*g, "_s")
                  .agg(F.count_if(F.col("_y") == 1).alias("_p"),
                       F.count_if(F.col("_y") == 0).alias("_m"))
-                 .withColumn("_k", order_key(F.col("_s"), bits)))
+                 .withColumn("_k", score_key(F.col("_s"), bits)))
     buckets = per_score.groupBy(*g, "_k").agg(F.sum("_m").alias("_bm"))
     wg = Window.partitionBy(*g) if g else Window.partitionBy()
     buckets = buckets.withColumn("_mbefore", F.coalesce(
@@ -132,17 +143,26 @@ def exact_auc(df: DataFrame, label_col: str, score_col: str,
 
 
 def approx_auc(df: DataFrame, label_col: str, score_col: str,
-               group_cols: Sequence[str] = (), bins: int = 100_000) -> DataFrame:
-    """ROC AUC over scores in [0, 1] rounded down to a grid of ``bins`` cells.
+               group_cols: Sequence[str] = ()) -> DataFrame:
+    """ROC AUC over cells that each hold about a thousandth of the negative rows, per group.
 
-    One map-side aggregate to at most ``bins + 1`` cells per group and one small
-    window; scores in the same cell count as ties, which moves the result by at
-    most half the share of positive-negative pairs sharing a cell.  Class counts
-    are exact.
+    Cell edges are approximate quantiles of the negatives' scores, and a score equal to
+    an edge has a cell of its own.  Scores in the same cell count as ties, which moves the
+    result by at most half the largest share of negatives inside a cell: below 0.001 for
+    any spread of scores.  Class counts are exact.
     """
     g = list(group_cols)
-    cell = F.floor(F.col(score_col).cast("double") * bins)
-    per_cell = (df.select(*g, F.col(label_col).alias("_y"), cell.alias("_cell"))
+    rows = df.select(*g, F.col(label_col).alias("_y"), F.col(score_col).cast("double").alias("_s"))
+    edges = rows.groupBy(*g).agg(F.percentile_approx(
+        F.when(F.col("_y") == 0, F.col("_s")), [i / 1024 for i in range(1, 1024)], 10_000).alias("_edges"))
+    # Binary search for the number of edges below the score.
+    below = F.aggregate(F.array(*[F.lit(1 << i) for i in range(9, -1, -1)]), F.lit(0), lambda at, step: at + F.when(
+        F.get(F.col("_edges"), at + step - 1) < F.col("_s"), step).otherwise(0))
+    on_edge = F.coalesce(F.get(F.col("_edges"), F.col("_below")) == F.col("_s"), F.lit(False)).cast("int")
+    # One row per group.
+    joined = rows.join(F.broadcast(edges), on=g) if g else rows.crossJoin(F.broadcast(edges))
+    per_cell = (joined.withColumn("_below", below)
+                .select(*g, "_y", F.when(F.col("_s").isNotNull(), 2 * F.col("_below") + on_edge).alias("_cell"))
                 .groupBy(*g, "_cell")
                 .agg(F.count_if(F.col("_y") == 1).alias("_p"),
                      F.count_if(F.col("_y") == 0).alias("_m")))

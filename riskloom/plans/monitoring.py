@@ -9,6 +9,7 @@ from ..operators import evaluation, monitoring, outcomes, validation
 from ..operators.ranking import approx_auc, exact_auc, exact_quantiles
 from ..schemas import FEATURE_COLUMNS
 from ..sources import tables
+from ..sources.sinks import write_fresh
 
 
 def threshold_decisions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -77,8 +78,20 @@ def error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request checked for presence, type and range of the four features."""
-    return validation.validate_requests(tables.score_requests(spark, data_dir))
+    """Every request checked for presence, type and range of the four features.
+
+    Rejected requests are written with their errors, and valid ones for scoring, to
+    folders of their own beside the checked rows.
+    """
+    checked, _, _ = write_validated(tables.score_requests(spark, data_dir))
+    return checked
+
+
+def write_validated(requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The written checked rows, rejects and valid requests; bodies are parsed once."""
+    checked = write_fresh(validation.validate_requests(requests), "validated_requests")
+    return (checked, write_fresh(validation.rejected_rows(checked), "rejected_requests"),
+            write_fresh(validation.valid_rows(checked), "valid_requests"))
 
 
 # --- served-model quality against confirmed outcomes ---------------------------
@@ -109,6 +122,15 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.classification_report(labelled_log(spark, data_dir))
 
 
+def label_cutoff(reports: DataFrame, q: float = 0.95) -> DataFrame:
+    """One row ``_cutoff``: the ``q`` quantile of report delays before the latest report; null without reports."""
+    delays = reports.distinct().select(
+        ((F.unix_micros("reported_ts") - F.unix_micros("txn_ts")) / F.lit(1_000_000.0)).alias("delay_s"))
+    return (exact_quantiles(delays, "delay_s", [q]).select(F.col("value").alias("_delay"))
+            .crossJoin(reports.agg(F.max("reported_ts").alias("_last")))
+            .agg(F.max(F.col("_last") - F.make_interval(secs=F.col("_delay"))).alias("_cutoff")))
+
+
 def label_maturity_auc(spark: SparkSession, data_dir: str, q: float = 0.95) -> DataFrame:
     """Served-model AUC on all labelled rows and on rows whose labels have had time to arrive.
 
@@ -116,12 +138,7 @@ def label_maturity_auc(spark: SparkSession, data_dir: str, q: float = 0.95) -> D
     quantile of report delays (days from transaction to report, exact) before
     the latest report time; newer rows may still get a report.
     """
-    reports = tables.fraud_reports(spark, data_dir)
-    delays = reports.distinct().select(
-        ((F.unix_micros("reported_ts") - F.unix_micros("txn_ts")) / F.lit(1_000_000.0)).alias("delay_s"))
-    cutoff = (exact_quantiles(delays, "delay_s", [q]).select(F.col("value").alias("_delay"))
-              .crossJoin(reports.agg(F.max("reported_ts").alias("_last")))
-              .select((F.col("_last") - F.make_interval(secs=F.col("_delay"))).alias("_cutoff")))
+    cutoff = label_cutoff(tables.fraud_reports(spark, data_dir), q)
     rows = labelled_log(spark, data_dir).crossJoin(F.broadcast(cutoff))
     both = (rows.select("label", "fraud_probability", F.lit("all").alias("subset"))
             .unionByName(rows.where(F.col("ts") <= F.col("_cutoff"))
@@ -147,6 +164,34 @@ def auc_degradation(spark: SparkSession, data_dir: str, baseline_auc: float = 0.
         F.coalesce(drop > F.lit(max_drop_pct), F.lit(False)).alias("retrain"))
 
 
+def decide_retraining(log: DataFrame, reports: DataFrame, served: str = "v1", baseline_auc: float = 0.95,
+                      days: int = 30, max_drop_pct: float = 5.0) -> DataFrame:
+    """One row: the served model's AUC on matured labels of the last ``days``, and whether to retrain.
+
+    Rows newer than the label cutoff may still get a report and are left out.  Retraining
+    is due when the AUC has dropped by more than ``max_drop_pct`` percent of the baseline;
+    without both classes it is not.  The drift score is there to read and decides nothing.
+    """
+    # Two one-row tables.
+    bounds = log.agg(F.max("ts").alias("as_of")).crossJoin(
+        label_cutoff(reports).select(F.date_trunc("second", "_cutoff").alias("label_cutoff")))
+    rows = (outcomes.labelled_log(log, reports).where(F.col("model_version") == served)
+            .crossJoin(F.broadcast(bounds))
+            .where((F.col("ts") >= F.col("as_of") - F.expr(f"INTERVAL {days} DAYS"))
+                   & (F.col("ts") <= F.col("as_of")) & (F.col("ts") <= F.col("label_cutoff"))))
+    drop = (F.lit(baseline_auc) - F.col("auc")) / F.lit(baseline_auc) * 100.0
+    drift = monitoring.drift_score(monitoring.drift_samples(log)).select("drift_score")
+    return bounds.crossJoin(exact_auc(rows, "label", "fraud_probability")).crossJoin(drift).select(
+        "as_of", "label_cutoff", (F.col("positives") + F.col("negatives")).alias("rows"), "positives", "auc",
+        drop.alias("degradation_pct"), "drift_score",
+        F.coalesce(drop > F.lit(max_drop_pct), F.lit(False)).alias("retrain"))
+
+
+def retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily retraining decision for the served model, from the log and the fraud reports."""
+    return decide_retraining(tables.prediction_log(spark, data_dir), tables.fraud_reports(spark, data_dir))
+
+
 def model_comparison(spark: SparkSession, data_dir: str, champion: str = "v1",
                      challenger: str = "v2") -> DataFrame:
     """Champion against challenger on the period both served; promote only on a higher AUC."""
@@ -387,6 +432,22 @@ SELECT model_version, positives + negatives AS rows, positives, auc,
 FROM auc
 """
 
+RETRAIN_DECISION_SQL = f"""
+WITH a AS (SELECT max(ts) AS as_of FROM prediction_log),
+c AS (SELECT date_trunc('second', max(reported_ts) - to_seconds(quantile_cont(
+               (epoch_us(reported_ts) - epoch_us(txn_ts)) / 1000000.0, 0.95))) AS label_cutoff
+      FROM (SELECT DISTINCT * FROM fraud_reports)),
+matured AS (SELECT ll.* FROM ({LABELLED_LOG_SQL}) ll, a, c
+            WHERE ll.model_version = 'v1' AND ll.ts >= a.as_of - INTERVAL 30 DAY AND ll.ts <= a.as_of
+              AND ll.ts <= c.label_cutoff),
+auc AS ({_auc_sql('SELECT * FROM matured')}),
+d AS ({DRIFT_SCORE_SQL})
+SELECT a.as_of, c.label_cutoff, auc.positives + auc.negatives AS rows, auc.positives, auc.auc,
+       (0.95 - auc.auc) / 0.95 * 100.0 AS degradation_pct, d.drift_score,
+       coalesce((0.95 - auc.auc) / 0.95 * 100.0 > 5, false) AS retrain
+FROM a, c, auc, d
+"""
+
 MODEL_COMPARISON_SQL = f"""
 WITH rows AS (
   SELECT ll.* FROM ({LABELLED_LOG_SQL}) ll,

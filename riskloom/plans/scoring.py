@@ -8,8 +8,6 @@ job does not log a request twice.
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import scoring
@@ -19,16 +17,12 @@ from .dataset import artifact_path
 from .training import boosted_artifacts
 
 
-def _batch_id(data_dir: str) -> int:
-    return zlib.crc32(data_dir.encode())
-
-
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and score the request table, write rejects, append scored rows to the log."""
     model, version, _ = boosted_artifacts(spark, data_dir)
     root = artifact_path(spark, data_dir, "scoring")
     return scoring.score_and_log(spark, tables.score_requests(spark, data_dir), model, version,
-                                 root, _batch_id(data_dir), f"{root}/prediction_log")
+                                 root, 0, f"{root}/prediction_log")
 
 
 def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,11 +129,10 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the boosted model, load it back with its tag and compare scores on the test rows."""
-    model, _, parts = boosted_artifacts(spark, data_dir)
-    path = artifact_path(spark, data_dir, "roundtrip", "model")
-    model_store.save_model(spark, model, path, MODEL_VERSION)
-    loaded, version = model_store.load_model(spark, path)
+    """Fit and save the boosted model, load it back with its tag and compare both on the test rows."""
+    root = artifact_path(spark, data_dir, "roundtrip")
+    _, model, parts = train_boosted_on(spark, tables.feature_store(spark, data_dir), root)
+    loaded, version = model_store.load_model(spark, f"{root}/model")
     test = parts.where(F.col("split") == "test")
     assembled = model.stages[0].transform(test)
     a = model.stages[-1].copy().setProbabilityCol("_pa").setRawPredictionCol("_ra").setPredictionCol("_qa")
@@ -162,14 +161,15 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.fraud_probability(model, rows, keep=["customer_id", "window_start", "max_amount_1m"])
 
 
-def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5, max_iter: int = 30) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5,
+                   max_iter: int = modeling.BOOSTED_PARAMS["maxIter"]) -> DataFrame:
     """Five-fold cross-validation of the boosted model over depth and learning rate.
 
-    Returns one row per setting with its mean fold AUC and whether it won.
-    The grid uses ``max_iter`` rounds per fit to bound the cost of the
-    ``folds x settings`` fits.
+    Returns one row per setting with its mean fold AUC and whether it won; the best
+    model, fitted again on all training rows, is saved.  Test rows take no part.
     """
     _, _, parts = boosted_artifacts(spark, data_dir)
+    root = artifact_path(spark, data_dir, "cross_validated")
     train = parts.where(F.col("split") == "train")
     pipe = modeling.boosted_pipeline(maxIter=max_iter)
     gbt = pipe.getStages()[-1]
@@ -179,6 +179,7 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5, max_iter:
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator,
                         numFolds=folds, seed=modeling.SEED, parallelism=4)
     fitted = cv.fit(train)
+    model_store.save_model(spark, fitted.bestModel, f"{root}/model", MODEL_VERSION)
     best = max(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
     rows = [(int(pm[gbt.maxDepth]), float(pm[gbt.stepSize]), max_iter, folds,
              float(fitted.avgMetrics[i]), i == best) for i, pm in enumerate(grid)]

@@ -80,6 +80,16 @@ def read_batches(spark, path: str, schema=None, keep_batch_id: bool = False) ->
     return out
 
 
+def read_batch(spark, path: str, batch_id: int, schema) -> DataFrame:
+    """One batch written by :func:`write_batch`, without listing the others; empty if it holds no rows."""
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def publish_messages(df: DataFrame, target: str, fmt: str = "text",
                      kafka_options: dict | None = None) -> None:
     """Publish a ``value`` column: as text lines at ``target``, or to Kafka topic ``target``."""

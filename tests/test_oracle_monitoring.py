@@ -25,6 +25,7 @@ CASES = [
     ("auc_degradation", m.auc_degradation, m.AUC_DEGRADATION_SQL),
     ("model_comparison", m.model_comparison, m.MODEL_COMPARISON_SQL),
     ("label_maturity_auc", m.label_maturity_auc, m.LABEL_MATURITY_AUC_SQL),
+    ("retrain_decision", m.retrain_decision, m.RETRAIN_DECISION_SQL),
     ("feature_drift_psi", m.feature_drift_psi, m.FEATURE_DRIFT_PSI_SQL),
 ]
 
