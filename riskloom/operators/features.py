@@ -9,7 +9,9 @@ partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import FEATURE_STORE_COLUMNS
@@ -17,14 +19,15 @@ from ..schemas import FEATURE_STORE_COLUMNS
 
 def window_features(txns: DataFrame, duration: str = "60 seconds", suffix: str = "_1m",
                     with_stddev: bool = False, key: str = "customer_id",
-                    time_col: str = "event_time") -> DataFrame:
+                    time_col: str = "event_time", extra: Sequence[Column] = ()) -> DataFrame:
     """Count, mean, max and flagged-fraud count of ``amount`` per key and window.
 
     * count counts rows, null amounts included;
     * mean and max skip null amounts (null when none; NaN when any is NaN);
     * the fraud count counts rows whose flag is exactly 1;
     * with ``with_stddev``, ``amount_std`` is the sample deviation (null below
-      two amounts).
+      two amounts);
+    * ``extra`` named aggregates follow.
     """
     aggs = [
         F.count(F.lit(1)).alias(f"transaction_count{suffix}"),
@@ -36,7 +39,7 @@ def window_features(txns: DataFrame, duration: str = "60 seconds", suffix: str =
     aggs.append(F.count_if(F.col("is_fraud") == 1).alias(f"fraud_count{suffix}"))
     grouped = (txns
                .groupBy(F.window(time_col, duration).alias("_w"), F.col(key))
-               .agg(*aggs))
+               .agg(*aggs, *extra))
     names = [a for a in grouped.columns if a not in ("_w", key)]
     return grouped.select(
         F.col(key), *names,

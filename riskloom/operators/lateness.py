@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .features import features_1m
+from ..schemas import FEATURE_STORE_COLUMNS
+from .features import features_1m, window_features
 
 DELAY_SECONDS = 120
 WINDOW_SECONDS = 60
@@ -86,3 +87,24 @@ def streamed_features(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> Da
     feats = features_1m(kept.drop("window_start"))
     return (feats.crossJoin(F.broadcast(final_mark))
             .where(F.col("window_end") <= F.col("_final")).drop("_final"))
+
+
+def repaired_features(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """Every customer window that lost late messages, computed again from all of its messages.
+
+    Beside the features: ``late_messages``, and ``was_stored``, which is false when the
+    stream never stored the window because all its messages came late.
+    """
+    late = F.col("late")
+    flagged = late_flagged(txns, delay_seconds).drop("window_start")
+    return window_features(flagged, extra=[
+        F.count_if(late).alias("late_messages"), (F.count_if(~late) > 0).alias("was_stored")]
+    ).where(F.col("late_messages") > 0).select(*FEATURE_STORE_COLUMNS, "late_messages", "was_stored")
+
+
+def replace_windows(store: DataFrame, repaired: DataFrame) -> DataFrame:
+    """``store`` with the windows of ``repaired`` replaced or added: one row per customer and window."""
+    keys = repaired.select(F.col("customer_id").alias("_customer"), F.col("window_start").alias("_start"))
+    untouched = store.join(keys, F.col("customer_id").eqNullSafe(F.col("_customer"))
+                           & (F.col("window_start") == F.col("_start")), "left_anti")
+    return untouched.unionByName(repaired.select(*store.columns))

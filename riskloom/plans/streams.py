@@ -24,7 +24,7 @@ from ..operators.ingest import transactions_for_features
 from ..schemas import FEATURE_STORE_SCHEMA
 from ..session import fresh_path
 from ..sources import tables
-from ..sources.sinks import read_batches
+from ..sources.sinks import read_batches, write_fresh
 from ..streaming import log as log_jobs
 from ..streaming import requests as request_jobs
 from ..streaming import sources, topic
@@ -95,6 +95,14 @@ def late_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.late_drops(_distinct_txns(spark, data_dir))
 
 
+def repair_late_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows that lost late messages, recomputed; the repaired feature store is written too."""
+    txns = _distinct_txns(spark, data_dir)
+    repaired = write_fresh(lateness.repaired_features(txns), "repaired_windows")
+    write_fresh(lateness.replace_windows(lateness.streamed_features(txns), repaired), "repaired_feature_store")
+    return repaired
+
+
 # --- topic side sinks -----------------------------------------------------------
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +225,17 @@ GROUP BY customer_id, window_start
 HAVING window_start + INTERVAL 60 SECOND <= (SELECT max(event_time) FROM p) - INTERVAL 2 MINUTE
 """
 
+REPAIR_LATE_FEATURES_SQL = _LATE_FLAGS_SQL + """
+SELECT customer_id, CAST(count(*) AS BIGINT) AS transaction_count_1m, avg(amount) AS avg_amount_1m,
+       max(amount) AS max_amount_1m, CAST(count(*) FILTER (WHERE is_fraud = 1) AS BIGINT) AS fraud_count_1m,
+       window_start, window_start + INTERVAL 60 SECOND AS window_end,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_messages,
+       count(*) FILTER (WHERE NOT late) > 0 AS was_stored
+FROM f WHERE event_time IS NOT NULL
+GROUP BY customer_id, window_start
+HAVING count(*) FILTER (WHERE late) > 0
+"""
+
 STREAM_REQUEST_RATES_SQL = f"""
 SELECT * FROM ({monitoring_plan.REQUEST_RATES_SQL}) r
 WHERE r.window_start + INTERVAL 60 SECOND <= (SELECT max(received_ts) FROM score_requests) - INTERVAL 2 MINUTE

@@ -82,6 +82,13 @@ def test_log_is_replay_safe(spark, sf0001, boosted):
     assert again.where(F.col("latency_ms") < 0).count() == 0
 
 
+def test_cross_validation_picks_the_best_setting(spark, sf0001, boosted):
+    rows = training.cross_validate(spark, sf0001, folds=2, max_iter=2).collect()
+    assert {(r["max_depth"], r["step_size"]) for r in rows} == {(3, 0.1), (3, 0.3), (6, 0.1), (6, 0.3)}
+    assert [r["mean_auc"] for r in rows if r["best"]] == [max(r["mean_auc"] for r in rows)]
+    assert all(0.9 <= r["mean_auc"] <= 1 for r in rows)
+
+
 def test_empty_feature_table_fails(spark, sf0001, scratch):
     empty = spark.read.parquet(f"{sf0001}/txn_features.parquet").limit(0)
     with pytest.raises(labels.EmptyTrainingSetError):
