@@ -48,6 +48,10 @@ def _step(tag: str, names: dict[str, str]) -> str:
     return ".".join([tag, *sorted(re.sub(r"\d+", "#", names.get("class", "")).lower().split())])
 
 
+#: Groups that the pages of each host are dealt to when they are extracted.
+HOST_PARTS = 32
+
+
 def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
     """``(path of containers, innermost block tag, text)`` of every readable block, in page order."""
     blocks, words, kind = [], [], "p"
@@ -153,7 +157,11 @@ def extract_pages(pages: DataFrame, url_col: str = "url", html_col: str = "html"
     winners = (votes.where("_path <> ''").groupBy("_host", "_path").count()
                .groupBy("_host").agg(F.max(F.struct("count", "_path"))["_path"].alias("_path")))
     page = F.struct(F.col(html_col).alias("html"), F.col("_path").alias("path"))
-    return add_columns(hosted.join(winners, "_host", "left").withColumn("_page", page), "_page", "text string",
+    # A host can hold a large share of all pages, so its pages meet its path in many groups.
+    part = F.pmod(F.xxhash64(url_col, html_col), F.lit(HOST_PARTS)).cast("int")
+    winners = winners.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    hosted = hosted.withColumn("_part", part)
+    return add_columns(hosted.join(winners, ["_host", "_part"], "left").withColumn("_page", page), "_page", "text string",
                        lambda: lambda rows: [(main_text(r["html"], r["path"]),) for r in rows], kept)
 
 
