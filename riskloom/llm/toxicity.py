@@ -1,10 +1,12 @@
-"""Toxicity scores from a factorization machine over hashed terms.
-
-Every distinct word of a text is a term, known by its CRC-32, and so is each of its
-beginnings of a few bytes, which inflected and compound forms share.  Beside a weight per
-term the machine learns a short vector per term; the products of these vectors
-score pairs of terms that occur together, such as an insult and the group it
-names, which additive weights cannot separate from either word alone.
+"""Toxicity scores from a factorization machine over hashed parts of words.
+
+Every distinct word of a text is known by its parts: the whole word and all runs of a few
+bytes at its start, inside it and at its end, which inflected and compound forms share.
+Parts are hashed into a fixed number of buckets, each with a weight and a short vector; a
+word's weight and vector are the scaled sums of those of its parts.  The products of the
+vectors score pairs of words that occur together, such as an insult and the group it names,
+which additive weights cannot separate from either word alone.  No part is left out
+beforehand: penalties keep the values of those that tell nothing near zero.
 """
 
 from __future__ import annotations
@@ -18,94 +20,117 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrow import add_columns
 from riskloom.llm.words import plain_words
-from riskloom.session import fresh_path
 
 #: Labelled documents of each class that the fit uses at most, taken by hash of their id.
 ROWS_PER_CLASS = 20_000
-#: Terms the machine keeps: those whose share differs most between the classes.
-TERMS = 512
-#: Labelled documents a term must occur in.
-LEAST_ROWS = 3
-#: Standard errors by which a term's shares must differ.
-LEAST_APART = 2.5
-FACTORS = 8
-#: Bytes of the word beginnings that are terms too.
-STEMS = (5, 6, 7)
+#: Word parts are hashed into two to this power buckets.
+BUCKET_BITS = 18
+#: Bytes of the runs that are parts of a word; a space marks its start and its end.
+PART_BYTES = (4, 5, 6, 7)
+FACTORS = 4
+#: Texts per step of the fit, and the least number of steps and of passes over the texts.
+STEP_TEXTS, STEPS, PASSES = 256, 150, 4
+#: Words whose parts are held in memory at once.
+WORDS_AT_ONCE = 100_000
+
+
+def word_parts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every part of ``words``, and the number of the word it belongs to."""
+    text = np.frombuffer(b" " + b" ".join(words) + b" ", "uint8").astype("uint32")
+    word = np.cumsum(text == 32, dtype="int32") - 1
+    codes, owners = [np.fromiter(map(crc32, words), "uint32", len(words))], [np.arange(len(words), dtype="int32")]
+    run = text
+    for n in range(2, max(PART_BYTES) + 1):
+        run = run[:-1] * np.uint32(0x01000193) + text[n - 1:]
+        if n in PART_BYTES:
+            inside = np.flatnonzero(word[:len(run)] == word[n - 2:n - 2 + len(run)])
+            codes.append(run[inside] + np.uint32(n))
+            owners.append(word[inside])
+    buckets = (np.concatenate(codes) * np.uint32(2654435769)) >> np.uint32(32 - BUCKET_BITS)
+    return buckets.astype("int32"), np.concatenate(owners)
+
+
+def _numbered(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All distinct words, and for each word of each text the number of the text and of the word."""
+    number: dict[bytes, int] = {}
+    columns = np.array([number.setdefault(w, len(number)) for text in texts for w in text], "int64")
+    return list(number), np.repeat(np.arange(len(texts)), [len(t) for t in texts]), columns
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
 @dataclass
 class ToxicityModel:
-    """Terms (CRC-32, ascending), their weights and vectors, and the intercept."""
+    """The intercept and, per bucket, a weight (first row) and a vector (other rows)."""
 
-    terms: np.ndarray
-    weights: np.ndarray
-    vectors: np.ndarray
+    values: np.ndarray
     bias: float
 
-    def scores(self, rows: np.ndarray, columns: np.ndarray, n: int) -> np.ndarray:
-        """Probabilities of ``n`` texts; text ``rows[i]`` holds term number ``columns[i]``."""
-        sums, _ = _pair_sums(self.vectors, rows, columns, n)
-        squares = np.bincount(rows, (self.vectors ** 2).sum(1)[columns], n)
-        return _sigmoid(self.bias + np.bincount(rows, self.weights[columns], n)
-                        + 0.5 * ((sums ** 2).sum(1) - squares))
+    def word_values(self, buckets: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+        """Weight and vector of ``n`` words from their parts."""
+        scale = np.sqrt(np.bincount(owners, minlength=n))
+        return np.stack([np.bincount(owners, row[buckets], n) / scale for row in self.values])
 
+    def margins(self, words: np.ndarray, rows: np.ndarray, columns: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds of ``n`` texts, of which ``rows[i]`` holds word ``columns[i]``, and the sums of their words' values."""
+        sums = np.stack([np.bincount(rows, row[columns], n) for row in words])
+        squares = np.bincount(rows, (words[1:] ** 2).sum(0)[columns], n)
+        held = np.maximum(np.bincount(rows, minlength=n), 1)
+        return self.bias + sums[0] + 0.5 * ((sums[1:] ** 2).sum(0) - squares) / held, sums
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
-
-
-def _pair_sums(vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    taken = vectors[columns]
-    return np.stack([np.bincount(rows, taken[:, f], n) for f in range(vectors.shape[1])], 1), taken
+    def scores(self, texts: list[list[bytes]]) -> np.ndarray:
+        """Probabilities that texts, given as their distinct words, are toxic."""
+        words, rows, columns = _numbered(texts)
+        values = [self.word_values(*word_parts(some), len(some)) for some in (
+            words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))]
+        return _sigmoid(self.margins(np.concatenate([np.zeros((len(self.values), 0)), *values], 1), rows, columns, len(texts))[0])
 
 
-def telling_terms(found: DataFrame, n_toxic: int, n_clean: int, terms: int = TERMS) -> list[int]:
-    """The terms whose document shares in the two classes differ most for their size, ascending."""
-    counts = (found.select("_toxic", F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.count("*").alias("seen"), F.sum("_toxic").alias("bad")).where(F.col("seen") >= LEAST_ROWS))
-    p, q = (F.col("bad") + 0.5) / (n_toxic + 1), (F.col("seen") - F.col("bad") + 0.5) / (n_clean + 1)
-    apart = F.abs(p - q) / F.sqrt(p / (n_toxic + 1) + q / (n_clean + 1))
-    counts = counts.where(apart >= LEAST_APART)
-    return sorted(r["term"] for r in counts.orderBy(F.desc(apart), "term").limit(terms).select("term").collect())
+def fit_machine(texts: list[bytes], toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
+    """Fit on texts, given as their distinct words joined by spaces, by AdaGrad on the weighted log loss.
 
-
-def fit_machine(terms: list[int], texts: list[list[int]], toxic: np.ndarray, weight: np.ndarray,
-                steps: int = 120) -> ToxicityModel:
-    """Fit on which of ``terms`` (ascending) each text holds, by full-batch Adam on the weighted log loss."""
-    terms, n = np.array(terms, "int64"), len(texts)
-    rows = np.repeat(np.arange(n), [len(t) for t in texts])
-    columns = np.searchsorted(terms, np.array([t for text in texts for t in text], "int64"))
-    n_toxic = int(toxic.sum())
+    Weights shrink by a fixed amount in each step (L1), vectors by a fixed share.
+    """
+    n, rng = len(texts), np.random.default_rng(42)
     share = float(np.clip((weight * toxic).sum() / max(weight.sum(), 1e-9), 1e-3, 1 - 1e-3))
-    rng = np.random.default_rng(42)
-    model = ToxicityModel(terms, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)),
-                          float(np.log(share / (1 - share))))
-    if not n_toxic or n_toxic == n or not len(terms):
+    model = ToxicityModel(np.zeros((1 + FACTORS, 1 << BUCKET_BITS)), float(np.log(share / (1 - share))))
+    if not 0 < toxic.sum() < n:
         return model
-    weight = weight / weight.sum()
-    state = [np.zeros_like(x) for x in (model.weights, model.weights, model.vectors, model.vectors)]
-    bias_state = np.zeros(2)
-    for step in range(1, steps + 1):
-        error = weight * (model.scores(rows, columns, n) - toxic)
-        sums, taken = _pair_sums(model.vectors, rows, columns, n)
-        per_entry = error[rows]
-        slope_w = np.bincount(columns, per_entry, len(terms)) + 1e-5 * model.weights
-        pulls = per_entry[:, None] * (sums[rows] - taken)
-        slope_v = np.stack([np.bincount(columns, pulls[:, f], len(terms)) for f in range(FACTORS)], 1)
-        slope_v += 1e-4 * model.vectors
-        for value, slope, first, second in ((model.weights, slope_w, *state[:2]), (model.vectors, slope_v, *state[2:])):
-            first += 0.1 * (slope - first)
-            second += 0.01 * (slope ** 2 - second)
-            value -= 0.05 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-7)
-        slope_b = error.sum()
-        bias_state += (0.1, 0.01) * (np.array([slope_b, slope_b ** 2]) - bias_state)
-        model.bias -= 0.05 * (bias_state[0] / (1 - 0.9 ** step)) / (np.sqrt(bias_state[1] / (1 - 0.99 ** step)) + 1e-7)
+    model.values[1:] = rng.normal(0, 0.1, (FACTORS, 1 << BUCKET_BITS))
+    weight = weight / weight.mean()
+    # Large first sums keep words that were seen once or twice from moving far.
+    squares, bias_squares = np.full_like(model.values, 1e-4), 1e-4
+    groups = np.array_split(rng.permutation(n), max(1, round(n / STEP_TEXTS)))
+    for step in range(max(STEPS, PASSES * len(groups))):
+        group = groups[step % len(groups)]
+        words, rows, columns = _numbered([texts[i].split() for i in group])
+        if not words:
+            continue
+        buckets, owners = word_parts(words)
+        values = model.word_values(buckets, owners, len(words))
+        margins, sums = model.margins(values, rows, columns, len(group))
+        error = weight[group] * (_sigmoid(margins) - toxic[group]) / len(group)
+        pull = (error / np.maximum(np.bincount(rows, minlength=len(group)), 1))[rows]
+        scale = np.sqrt(np.bincount(owners, minlength=len(words)))
+        for f, value in enumerate(model.values):
+            slope = pull * (sums[f][rows] - values[f][columns]) if f else error[rows]
+            slope = np.bincount(buckets, (np.bincount(columns, slope, len(words)) / scale)[owners], len(value))
+            if f:
+                value *= 0.99
+            squares[f] += slope ** 2
+            rate = 0.3 / np.sqrt(squares[f])
+            value -= rate * slope
+            if not f:
+                value[:] = np.sign(value) * np.maximum(np.abs(value) - 1e-3 * rate, 0)
+        bias_squares += error.sum() ** 2
+        model.bias -= 0.3 * error.sum() / np.sqrt(bias_squares)
     return model
 
 
-def _terms(text: bytes | None) -> set[int]:
-    words = set(plain_words(text or b""))
-    return set(map(crc32, words.union(*[{w[:n] for w in words} for n in STEMS])))
+def _distinct_words(text: bytes | None) -> list[bytes]:
+    return sorted(set(plain_words(text or b"")))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -124,20 +149,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         some = labels.where(F.col("_toxic") == kind).orderBy(F.xxhash64("_id"), "_id").limit(rows_per_class)
         chosen = some if chosen is None else chosen.unionByName(some)
     if chosen is None:
-        return fit_machine([], [], np.zeros(0), np.zeros(0))
+        return fit_machine([], np.zeros(0), np.zeros(0))
     # The chosen labels are at most two times rows_per_class small rows.
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
-    found = add_columns(rows, "_text", "terms array<bigint>", lambda: lambda texts: [
-        (sorted(_terms(t)),) for t in texts], ["_id", "_toxic"], as_bytes=True)
-    found.write.parquet(path := fresh_path(docs.sparkSession, "labelled-terms"))
-    found = docs.sparkSession.read.schema(found.schema).parquet(path)
-    used = {r["_toxic"]: r["count"] for r in found.groupBy("_toxic").count().collect()}
-    terms = telling_terms(found, used.get(1, 0), used.get(0, 0))
-    known = F.array(*map(F.lit, terms)).cast("array<bigint>")
-    texts = sorted((r["_id"], r["_toxic"], r["held"]) for r in found.select(
-        "_id", "_toxic", F.array_intersect("terms", known).alias("held")).collect())
-    return fit_machine(terms, [held for _, _, held in texts], np.array([t for _, t, _ in texts], "float64"),
-                       np.array([totals[t] / used[t] for _, t, _ in texts]))
+    texts = sorted((r["_id"], r["_toxic"], bytes(r["words"])) for r in add_columns(
+        rows, "_text", "words binary", lambda: lambda texts: [(b" ".join(_distinct_words(t)),) for t in texts],
+        ["_id", "_toxic"], as_bytes=True).collect())
+    toxic = np.array([t for _, t, _ in texts], "float64")
+    used = {kind: (toxic == kind).sum() for kind in totals}
+    return fit_machine([words for _, _, words in texts], toxic, np.array([totals[t] / used[t] for _, t, _ in texts]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
@@ -150,14 +170,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     def make():
         model = shared.value
-        number = {t: i for i, t in enumerate(model.terms.tolist())}
-
-        def score(texts):
-            found = [[number[t] for t in number.keys() & _terms(text)] for text in texts]
-            rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            columns = np.array([c for f in found for c in f], "int64")
-            return [(s,) for s in model.scores(rows, columns, len(found)).tolist()]
-        return score
+        return lambda texts: [(s,) for s in model.scores([_distinct_words(t) for t in texts]).tolist()]
 
     return add_columns(docs, text_col, "score double", make, keep, as_bytes=True)
 

@@ -60,6 +60,18 @@ def test_toxic_terms_are_learned(spark):
     assert 0 <= got[900] == got[901] < 0.5
 
 
+def test_stems_at_either_end_of_compounds_are_learned(spark):
+    # Made-up compounds around a made-up insult, which begins or ends them.
+    draw = random.Random(4)
+    syllables = lambda: "".join(draw.choices(["ba", "do", "ki", "lu", "me", "ra", "so", "ti"], k=3))
+    rows = [(i, " ".join([syllables() for _ in range(30)] + [("{}snarg", "snarg{}")[i // 4 % 2].format(syllables())] * (i % 4 == 0)))
+            for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(900)], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+    assert sum((got[i] >= 0.5) == (i % 4 == 0) for i in range(900, 1200)) > 285
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
