@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from riskloom.llm.decontamination import find_contamination, without_spans
-from riskloom.llm.toxicity import fit_toxicity, score_toxicity
+from riskloom.llm.toxicity import fit_machine, fit_toxicity, score_toxicity
 
 
 def words(text):
@@ -60,6 +61,17 @@ def test_toxic_terms_are_learned(spark):
     assert 0 <= got[900] == got[901] < 0.5
 
 
+def test_word_pairs_are_learned():
+    # Made-up texts: each of the four words is as common in toxic as in clean texts, only their pairs tell.
+    draw, texts, toxic = random.Random(3), [], []
+    for _ in range(1200):
+        first, second = draw.choice([b"vermin", b"lovely"]), draw.choice([b"northerners", b"kittens"])
+        texts.append(sorted({*(b"word%d" % draw.randrange(300) for _ in range(30)), first, second}))
+        toxic.append(float((first == b"vermin") == (second == b"northerners")))
+    model = fit_machine([b" ".join(t) for t in texts[:900]], np.array(toxic[:900]), np.ones(900))
+    assert ((model.scores(texts[900:]) >= 0.5) == np.array(toxic[900:])).mean() > 0.85
+
+
 def test_stems_at_either_end_of_compounds_are_learned(spark):
     # Made-up compounds around a made-up insult, which begins or ends them.
     draw = random.Random(4)
