@@ -53,15 +53,25 @@ HOST_PARTS = 32
 
 
 def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
-    """``(path of containers, innermost block tag, text)`` of every readable block, in page order."""
-    blocks, words, kind = [], [], "p"
-    stack: list[tuple[str, str]] = []  # containers and dropped elements: tag, step ("" if dropped)
+    """``(path of containers, innermost block tag, text)`` of every readable block, in page order.
+
+    Elements named like what surrounds an article are left out, unless they wrap the article.
+    """
+    blocks, words, kind, n_named = [], [], "p", 0
+    # Containers, dropped and suspiciously named elements: tag, step ("" if none), whether dropped, number if named so.
+    stack: list[tuple[str, str, bool, int]] = []
     dropped, at, page = 0, 0, page or ""
 
     def flush() -> None:
         text = " ".join("".join(words).split())
         if text:
-            blocks.append((tuple(step for _, step in stack), kind, text))
+            path, named = [], []
+            for _, step, _, number in stack:
+                if number:
+                    named.append((number, len(path)))
+                if step:
+                    path.append(step)
+            blocks.append((tuple(path), kind, text, named))
         words.clear()
 
     while at < len(page):
@@ -81,10 +91,12 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
             flush()
             kind = "p" if closing else tag
         if closing:
-            if any(open_tag == tag for open_tag, _ in stack):
+            if any(entry[0] == tag for entry in stack):
+                if not dropped and tag not in BREAKS:
+                    flush()
                 while True:
-                    open_tag, step = stack.pop()
-                    dropped -= not step
+                    open_tag, _, was_dropped, _ = stack.pop()
+                    dropped -= was_dropped
                     if open_tag == tag:
                         break
             continue
@@ -97,18 +109,45 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
         if tag == "body":  # whatever was left open before it has ended
             stack, dropped = [s for s in stack if s[0] == "html"], 0
         names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(rest)} if "=" in rest else {}
-        noisy = tag in DROPPED or tag not in ("html", "body") and (
-            names and not NOISE.isdisjoint(re.split(r"[^a-z]+", " ".join(names.values()).lower())) or _HIDDEN.search(rest))
-        if noisy:
+        outer = tag in ("html", "body")
+        if tag in DROPPED or not outer and _HIDDEN.search(rest):
             if not dropped:
                 flush()
-            stack.append((tag, ""))
+            stack.append((tag, "", True, 0))
             dropped += 1
-        elif tag in CONTAINERS:
-            stack.append((tag, _step(tag, names)))
+            continue
+        named = not outer and names and not NOISE.isdisjoint(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
+        if named and not dropped:
+            flush()
+        if named or tag in CONTAINERS:
+            n_named += bool(named)
+            stack.append((tag, _step(tag, names) if tag in CONTAINERS else "", False, n_named if named else 0))
     if not dropped:
         flush()
-    return blocks
+    return _without_surroundings(blocks)
+
+
+def _holds_article(steps: tuple[str, ...]) -> bool:
+    return any(step.split(".")[0] in ("article", "main") for step in steps)
+
+
+def _without_surroundings(blocks: list[tuple]) -> list[tuple[tuple[str, ...], str, str]]:
+    """The blocks outside suspiciously named elements, and those in such elements that wrap the article.
+
+    An element wraps it if it holds an article or main, or most of the text, and no
+    article or main stands outside all such elements.
+    """
+    wrappers = set()
+    if any(named for *_, named in blocks) and not any(_holds_article(path) for path, _, _, named in blocks if not named):
+        held: dict[int, int] = defaultdict(int)
+        for path, _, text, named in blocks:
+            for number, depth in named:
+                held[number] += len(text)
+                if _holds_article(path[depth:]):
+                    wrappers.add(number)
+        least = MOST_TEXT * sum(len(text) for _, _, text, _ in blocks)
+        wrappers.update(number for number, size in held.items() if size >= least)
+    return [(path, kind, text) for path, kind, text, named in blocks if all(number in wrappers for number, _ in named)]
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, str]]) -> tuple[str, ...]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+import pytest
+
 from riskloom.llm.chat import chat_digests, chat_examples, full_examples
 from riskloom.llm.html_text import extract_pages, main_text
 
@@ -55,3 +57,12 @@ def test_pages_follow_their_host(spark):
 def test_article_wins_and_broken_markup_is_dropped():
     page = "<body><article><h1>A</h1><section><p>b</p></section><p>c &am<script>x</script></article><p>rest</p><foo"
     assert main_text(page, None) == "A\n\nb\n\nc &am"
+
+
+@pytest.mark.parametrize("wrapper", ['class="content has-sidebar"', 'class="no-comments"', 'id="page-header-fixed"'])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_named_like_surroundings_are_kept(wrapper, inner):
+    # Made-up page: the wrapper's name holds a word that usually marks what surrounds an article.
+    page = (f"<body><div {wrapper}><{inner}><h1>Title</h1><p>{'long ' * 40}</p><div class='share'>post it</div></{inner}></div>"
+            "<div class='comments'><p>a reader</p></div></body>")
+    assert main_text(page, None) == "Title\n\n" + " ".join(["long"] * 40)
