@@ -27,13 +27,19 @@ DELAY_SECONDS = 120
 WINDOW_SECONDS = 60
 
 
-def batch_watermarks(txns: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
-    """One row per broker minute with messages: input rows and the batch's watermark."""
+def batch_watermarks(txns: DataFrame, delay_seconds: int = DELAY_SECONDS,
+                     latest_us: int | None = None) -> DataFrame:
+    """One row per broker minute with messages: input rows and the batch's watermark.
+
+    ``latest_us`` is the latest event time of messages before ``txns``, in microseconds.
+    """
     per_minute = (txns.groupBy(F.date_trunc("minute", "broker_ts").alias("batch_minute"))
                   .agg(F.count(F.lit(1)).alias("input_rows"), F.max("event_time").alias("_max_et")))
     # A single ordered window over the per-minute table, one row per minute.
     w = Window.orderBy("batch_minute").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.max("_max_et").over(w)
+    if latest_us is not None:
+        earlier = F.greatest(earlier, F.timestamp_micros(F.lit(latest_us)))
     return per_minute.select(
         "batch_minute", "input_rows", "_max_et",
         (earlier - F.make_interval(secs=F.lit(delay_seconds))).alias("watermark"))

@@ -5,12 +5,11 @@ started with an ``availableNow`` trigger so it reads everything present and
 stops, and its sink table is returned.  The sinks are replay-safe, so a run
 restarted from its checkpoint writes no row twice.
 
-The feature stream cuts one micro-batch per broker minute, which over a week of
-topic is thousands of batches; its final content, its dropped rows and its
-per-batch drop counts are therefore also computed in one batch pass by
-:mod:`riskloom.operators.lateness`, which follows the same watermark rule.
-:func:`run_feature_stream` runs the streaming job itself over any landed
-files.
+The feature stream first lands the stored topic as files in broker order and
+then reads them in large micro-batches (:mod:`riskloom.streaming.windows`).
+What it drops as late is also stated by one batch pass over the topic
+(:mod:`riskloom.operators.lateness`).  :func:`run_feature_stream` runs the live
+job, which cuts one micro-batch per broker minute, over any landed files.
 """
 
 from __future__ import annotations
@@ -23,11 +22,11 @@ from ..operators import lateness
 from ..operators.ingest import transactions_for_features
 from ..schemas import FEATURE_STORE_SCHEMA
 from ..session import fresh_path
-from ..sources import tables
+from ..sources import landing, tables
 from ..sources.sinks import read_batches, write_fresh
 from ..streaming import log as log_jobs
 from ..streaming import requests as request_jobs
-from ..streaming import sources, topic
+from ..streaming import sources, topic, windows
 from . import ingest as ingest_plan
 from . import monitoring as monitoring_plan
 from .training import boosted_artifacts
@@ -70,19 +69,33 @@ def _distinct_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions_for_features(tables.messages(spark, data_dir))
 
 
-def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature store the stream appends over the whole topic (one batch per broker minute)."""
-    return lateness.streamed_features(_distinct_txns(spark, data_dir))
+def _run_windows(spark: SparkSession, run: str) -> DataFrame:
+    """Read what has landed under ``run`` since the last run and return the feature store."""
+    msgs = sources.landed_messages(spark, f"{run}/topic", files_per_batch=1)
+    _finish(windows.start_window_job(msgs, run, f"{run}/checkpoint", AVAILABLE_NOW))
+    return read_batches(spark, f"{run}/features", schema=FEATURE_STORE_SCHEMA)
 
 
-def stream_features_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature store after a stop at a batch boundary and a restart from the checkpoint.
+def stream_features(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """The feature store that the stream appends while it reads the whole topic."""
+    msgs, run = tables.messages(spark, data_dir), fresh_path(spark, "stream_features")
+    landing.land(msgs, f"{run}/topic", landing.broker_spans(msgs, files))
+    return _run_windows(spark, run)
 
-    Offsets and window state resume from the checkpoint and the sink replaces a
-    replayed batch, so the store equals one uninterrupted run; this returns that
-    content.  The stop-and-resume run itself is :func:`run_feature_stream`.
+
+def stream_features_restart(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """The feature store after the stream stopped half way and was restarted from its checkpoint.
+
+    Windows open at the stop are completed by the second run; the store equals that of
+    one uninterrupted run.
     """
-    return lateness.streamed_features(_distinct_txns(spark, data_dir))
+    msgs, run = tables.messages(spark, data_dir), fresh_path(spark, "stream_features_restart")
+    spans = landing.broker_spans(msgs, files)
+    half = (len(spans) + 1) // 2
+    landing.land(msgs, f"{run}/topic", spans[:half])
+    _run_windows(spark, run)
+    landing.land(msgs, f"{run}/topic", spans[half:])
+    return _run_windows(spark, run)
 
 
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
