@@ -4,7 +4,8 @@ Each field is read as its raw JSON text, so a number and a string holding a
 number are treated alike, and anything else (a boolean, an object, ``''`` or
 ``'two'``) fails.  Counts must be whole and at least 0; the mean amount must
 be at least 0 and the max amount above 0.  NaN fails everywhere; infinity
-passes for the amounts.  There is no cross-field check.
+passes for the amounts.  There is no cross-field check.  Whole numbers keep all their
+digits, also beyond what a double can hold.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import FEATURE_COLUMNS
-from .parsing import CORRUPT_FIELD
 
 COUNT_FIELDS = ("transaction_count_1m", "fraud_count_1m")
 
@@ -23,18 +23,8 @@ COUNT_FIELDS = ("transaction_count_1m", "fraud_count_1m")
 # through here and judged by the range checks.
 NUMBER_TEXT = r'^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^"?[+-]?(NaN|Infinity)"?$'
 
-_BODY_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEATURE_COLUMNS]
-                            + [T.StructField(CORRUPT_FIELD, T.StringType())])
-
-
-def parse_body(body: Column) -> Column:
-    """The four fields as raw text, plus the corrupt-record marker."""
-    return F.from_json(body, _BODY_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
-
-
-def is_json_object(body: Column, parsed: Column) -> Column:
-    return body.isNotNull() & (F.length(body) > 0) & parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
+# The four fields as raw text.
+BODY_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in FEATURE_COLUMNS])
 
 
 def as_number(text: Column) -> Column:
@@ -42,6 +32,11 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), F.trim(F.regexp_replace(text, '"', "")).try_cast("double"))
 
 
+def as_count(text: Column) -> Column:
+    """A valid count as a 64-bit integer."""
+    return F.coalesce(F.trim(F.regexp_replace(text, r"\.0*\s*$", "")).try_cast("bigint"), as_number(text).try_cast("bigint"))
+
+
 def field_ok(name: str, value: Column) -> Column:
     """Whether a converted field value passes its type and range rule."""
     finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))

@@ -36,24 +36,23 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def parse_transactions(messages: DataFrame, track_malformed: bool = True,
-                       dedupe: bool = True) -> DataFrame:
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Messages with their payload, its six fields, ``event_time``, and whether it is empty or malformed."""
+    read = parsing.read_objects(messages, "payload", TRANSACTION_SCHEMA)
+    empty = parsing.is_empty_payload(F.col("payload"))
+    return read.select("msg_partition", "msg_offset", "broker_ts", "json.*",
+                       parsing.event_time(F.col("json.timestamp")).alias("event_time"),
+                       (~empty & ~F.col("json_is_typed")).alias("malformed"), empty.alias("empty"), "payload")
+
+
+def parse_transactions(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Parse each message with the fixed six-field schema and derive ``event_time``.
 
-    ``malformed`` is true for a non-empty payload that is not a JSON object or
+    ``malformed`` is true for a non-empty payload that is not one JSON object or
     that holds a wrongly typed field; null and empty payloads give null fields
-    and ``malformed = false``.  With ``track_malformed=False`` the flag is left
-    out, which lets Catalyst prune the JSON parse to the fields actually used.
+    and ``malformed = false``.
     """
-    payload = F.col("payload")
-    parsed = parsing.json_object(payload, TRANSACTION_SCHEMA, track_corrupt=track_malformed)
-    cols = [F.col("msg_partition"), F.col("msg_offset"), F.col("broker_ts")]
-    cols += [parsed[f.name].alias(f.name) for f in TRANSACTION_SCHEMA.fields]
-    out = messages.select(*cols, *([parsing.is_malformed(payload, parsed).alias("malformed")]
-                                   if track_malformed else []))
-    out = out.withColumn("event_time", parsing.event_time(F.col("timestamp")))
-    ordered = [c for c in PARSED_COLUMNS if c in out.columns]
-    out = out.select(*ordered)
+    out = _parsed(messages).select(*PARSED_COLUMNS)
     return distinct_messages(out) if dedupe else out
 
 
@@ -65,39 +64,28 @@ FEATURE_FIELDS = T.StructType([f for f in TRANSACTION_SCHEMA.fields
 
 def transactions_for_features(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """The narrow projection the feature jobs need: key, customer, amount, flag and event time."""
-    payload = F.col("payload")
-    parsed = parsing.json_object(payload, FEATURE_FIELDS, track_corrupt=False)
-    out = messages.select(
-        "msg_partition", "msg_offset", "broker_ts",
-        parsed["customer_id"].alias("customer_id"),
-        parsed["amount"].alias("amount"),
-        parsed["is_fraud"].alias("is_fraud"),
-        parsing.event_time(parsed["timestamp"]).alias("event_time"),
-    )
+    out = parsing.read_objects(messages, "payload", FEATURE_FIELDS).select(
+        "msg_partition", "msg_offset", "broker_ts", "json.customer_id", "json.amount", "json.is_fraud",
+        parsing.event_time(F.col("json.timestamp")).alias("event_time"))
     return distinct_messages(out) if dedupe else out
 
 
-def _routing(messages: DataFrame) -> DataFrame:
-    payload = F.col("payload")
-    pj = parsing.json_object(payload, TRANSACTION_SCHEMA, track_corrupt=True)
-    return messages.select(
-        "msg_partition", "msg_offset", "broker_ts", "payload",
-        F.when(parsing.is_empty_payload(payload), F.lit("empty"))
-         .when(parsing.is_malformed(payload, pj), F.lit("malformed")).alias("reason"),
-    )
-
-
 def route_messages(messages: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Each distinct message with its dead-letter ``reason`` (null for a good message)."""
-    routed = _routing(messages)
+    """Each distinct message parsed, with its dead-letter ``reason`` (null for a good message).
+
+    Only dead letters keep their ``payload``.
+    """
+    reason = F.when(F.col("empty"), F.lit("empty")).when(F.col("malformed"), F.lit("malformed"))
+    routed = (_parsed(messages).withColumn("reason", reason)
+              .withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+              .select(*PARSED_COLUMNS, "payload", "reason"))
     return distinct_messages(routed) if dedupe else routed
 
 
 def split_routed(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good parsed transactions, dead letters) from :func:`route_messages` output."""
-    dead = routed.where(F.col("reason").isNotNull())
-    good = parse_transactions(routed.where(F.col("reason").isNull()).drop("reason"), dedupe=False)
-    return good, dead
+    dead = routed.where(F.col("reason").isNotNull()).select("msg_partition", "msg_offset", "broker_ts", "payload", "reason")
+    return routed.where(F.col("reason").isNull()).select(*PARSED_COLUMNS), dead
 
 
 def route_dead_letters(messages: DataFrame, dedupe: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -116,8 +104,8 @@ def dead_letters(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Messages that cannot be parsed or carry no payload, with the raw text and a reason."""
     # The reason is decided before deduplication so the shuffle only carries
     # rows that are dead letters.
-    routed = _routing(messages).where(F.col("reason").isNotNull())
-    return distinct_messages(routed) if dedupe else routed
+    dead = split_routed(route_messages(messages, dedupe=False))[1]
+    return distinct_messages(dead) if dedupe else dead
 
 
 def raw_transactions(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -127,24 +115,10 @@ def raw_transactions(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     its JSON text.  ``event_date`` is the UTC date of ``event_time`` and is the
     partition column of the stored table.
     """
-    payload = F.col("payload")
-    pj = parsing.json_object(payload, WIDE_TRANSACTION_SCHEMA, track_corrupt=True)
-    any_field = F.lit(False)
-    for f in WIDE_TRANSACTION_SCHEMA.fields:
-        any_field = any_field | pj[f.name].isNotNull()
-    # A corrupt parse with no field left is either broken JSON or an object
-    # whose fields were all wrongly typed; only then is the payload re-read to
-    # tell the two apart.
-    is_object = (F.when(parsing.is_empty_payload(payload), F.lit(False))
-                 .when(pj.isNull(), F.lit(False))
-                 .when(pj[parsing.CORRUPT_FIELD].isNull() | any_field, F.lit(True))
-                 .otherwise(F.json_object_keys(payload).isNotNull()))
-    fields = [pj[f.name].alias(f.name) for f in WIDE_TRANSACTION_SCHEMA.fields if f.name != "timestamp"]
-    out = (messages
-           .select("msg_partition", "msg_offset", is_object.alias("_is_object"), *fields,
-                   parsing.event_time(pj["timestamp"]).alias("event_time"))
-           .where("_is_object")
-           .drop("_is_object")
+    out = (parsing.read_objects(messages, "payload", WIDE_TRANSACTION_SCHEMA)
+           .where("json_is_object")
+           .select("msg_partition", "msg_offset", "json.*")
+           .withColumn("event_time", parsing.event_time(F.col("timestamp")))
            .withColumn("event_date", parsing.utc_date(F.col("event_time"))))
     out = out.select("msg_partition", "msg_offset", "transaction_id", "customer_id", "merchant_id",
                      "amount", "currency", "card_last_4", "is_fraud", "country", "device_type",
@@ -170,18 +144,8 @@ def parse_error_summary(parsed: DataFrame) -> DataFrame:
 
 def parse_with_empty_flag(messages: DataFrame) -> DataFrame:
     """Parsed transactions with an ``empty`` flag for null or empty payloads."""
-    flagged = messages.withColumn("_empty", parsing.is_empty_payload(F.col("payload")))
-    payload = F.col("payload")
-    parsed = parsing.json_object(payload, TRANSACTION_SCHEMA, track_corrupt=True)
-    out = flagged.select(
-        "msg_partition", "msg_offset", "broker_ts",
-        F.col("_empty").alias("empty"),
-        parsing.is_malformed(payload, parsed).alias("malformed"),
-        parsed["customer_id"].alias("customer_id"),
-        parsed["amount"].alias("amount"),
-        parsing.event_time(parsed["timestamp"]).alias("event_time"),
-    )
-    return distinct_messages(out)
+    return distinct_messages(_parsed(messages).select(
+        "msg_partition", "msg_offset", "broker_ts", "empty", "malformed", "customer_id", "amount", "event_time"))
 
 
 # Non-finite doubles Spark's JSON writer quotes; the topic carries them as bare tokens.
