@@ -9,11 +9,17 @@ job does not log a request twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..operators import scoring
+from ..functions.parsing import read_objects
+from ..operators import asof, features, ingest, scoring, validation
+from ..schemas import FEATURE_COLUMNS
 from ..sources import tables
 from ..sources.sinks import read_batches
 from .dataset import artifact_path
+from .features import FEATURES_1M_SQL
+from .monitoring import VALIDATE_REQUESTS_SQL
 from .training import boosted_artifacts
 
 
@@ -37,3 +43,34 @@ def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reject output of the last batch scoring run, with reasons."""
     root = artifact_path(spark, data_dir, "scoring")
     return read_batches(spark, f"{root}/rejects")
+
+
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that clients sent for scoring beside those the topic gives at that time.
+
+    Every valid request meets its customer's latest complete one-minute window, however
+    old.  Requests without a customer, or with one the topic does not know, keep nulls.
+    """
+    customer = T.StructType([T.StructField("customer_id", T.IntegerType())])
+    requests = (read_objects(tables.score_requests(spark, data_dir), "body", customer)
+                .select("request_id", "received_ts", "body", "json.customer_id"))
+    valid = validation.valid_rows(validation.validate_requests(requests, keep=["customer_id"]))
+    windows = features.features_1m(ingest.transactions_for_features(tables.messages(spark, data_dir)))
+    matched = asof.latest_before(valid, windows, "customer_id", "received_ts", "window_end", prefix="topic_")
+    return matched.select("request_id", "received_ts", "customer_id", F.col("topic_window_start").alias("window_start"),
+                          *[F.col(f).alias(f"sent_{f}") for f in FEATURE_COLUMNS], *[f"topic_{f}" for f in FEATURE_COLUMNS])
+
+
+# DuckDB SQL over the same tables stating what the query returns; the tests compare with it.
+_CUSTOMER_SQL = """CASE WHEN json_type(o, '$.customer_id') IN ('BIGINT', 'UBIGINT')
+    THEN TRY_CAST(json_extract_string(o, '$.customer_id') AS INTEGER) END AS customer_id"""
+
+SERVING_SKEW_SQL = f"""
+WITH sent AS ({VALIDATE_REQUESTS_SQL.replace("AS valid, errors,", f"AS valid, errors, {_CUSTOMER_SQL},")}),
+topic AS ({FEATURES_1M_SQL})
+SELECT s.request_id, s.received_ts, s.customer_id, t.window_start,
+       {', '.join(f"s.{f} AS sent_{f}" for f in FEATURE_COLUMNS)},
+       {', '.join(f"t.{f} AS topic_{f}" for f in FEATURE_COLUMNS)}
+FROM (SELECT * FROM sent WHERE valid) s
+ASOF LEFT JOIN topic t ON s.customer_id = t.customer_id AND s.received_ts >= t.window_end
+"""

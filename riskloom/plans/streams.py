@@ -20,13 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import lateness
 from ..operators.ingest import transactions_for_features
-from ..schemas import FEATURE_STORE_SCHEMA
+from ..schemas import FEATURE_COLUMNS, FEATURE_STORE_SCHEMA
 from ..session import fresh_path
 from ..sources import landing, tables
 from ..sources.sinks import read_batches, write_fresh
 from ..streaming import log as log_jobs
 from ..streaming import requests as request_jobs
-from ..streaming import sources, topic, windows
+from ..streaming import detection, sources, topic, windows
 from . import ingest as ingest_plan
 from . import monitoring as monitoring_plan
 from .training import boosted_artifacts
@@ -98,6 +98,20 @@ def stream_features_restart(spark: SparkSession, data_dir: str, files: int | Non
     return _run_windows(spark, run)
 
 
+def detect_fraud_stream(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
+    """Windows of the transaction topic scored with the saved model as the stream closes them.
+
+    Windows that break the rules for scoring requests go to a reject table instead.
+    """
+    model, version, _ = boosted_artifacts(spark, data_dir)
+    msgs, run = tables.messages(spark, data_dir), fresh_path(spark, "detect_fraud_stream")
+    landing.land(msgs, f"{run}/topic", landing.broker_spans(msgs, files))
+    stream = sources.landed_messages(spark, f"{run}/topic", files_per_batch=1)
+    _finish(detection.start_detection_job(stream, model, version, run, f"{run}/checkpoint", AVAILABLE_NOW))
+    return read_batches(spark, f"{run}/decisions").select(
+        "customer_id", "window_start", "window_end", *FEATURE_COLUMNS, "fraud_probability", "is_fraud", "model_version")
+
+
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the feature stream dropped because their window had closed."""
     return lateness.late_rows(_distinct_txns(spark, data_dir))

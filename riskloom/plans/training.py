@@ -187,12 +187,17 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = 5,
                                        "mean_auc double, best boolean")
 
 
+def report_training_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Split the complete rows of the lookback training table, labelled by fraud reports."""
+    recent = preprocessing.lookback(tables.feature_store(spark, data_dir), AS_OF, LOOKBACK_DAYS)
+    joined = outcomes.window_labels(recent, tables.fraud_reports(spark, data_dir))
+    return _labelled_complete_split(joined.select(*FEATURE_STORE_COLUMNS, "label"))
+
+
 def train_on_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the boosted model on report-based labels of the lookback training table."""
     root = artifact_path(spark, data_dir, "reports_model")
-    recent = preprocessing.lookback(tables.feature_store(spark, data_dir), AS_OF, LOOKBACK_DAYS)
-    joined = outcomes.window_labels(recent, tables.fraud_reports(spark, data_dir))
-    parts, split_path = _labelled_complete_split(joined.select(*FEATURE_STORE_COLUMNS, "label"))
+    parts, split_path = report_training_split(spark, data_dir)
     model = modeling.boosted_pipeline().fit(parts.where(F.col("split") == "train"))
     model_store.save_model(spark, model, f"{root}/model", MODEL_VERSION, split_path=split_path)
     return _quality(spark, parts, model, None, with_accuracy=False).select(
