@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from .plans import dataset, features, ingest, monitoring, scoring, streams, training
+from .plans import dataset, features, ingest, monitoring, retraining, scoring, streams, training
 
-MODULES = (ingest, features, dataset, training, scoring, monitoring, streams)
+MODULES = (ingest, features, dataset, training, retraining, scoring, monitoring, streams)
 
 
 def jobs() -> dict:
