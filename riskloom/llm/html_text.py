@@ -27,6 +27,7 @@ CONTAINERS = {"html", "body", "div", "article", "section", "main", "ul", "ol", "
               "td", "th", "blockquote", "figure", "dl", "center", "details", "fieldset"}
 BREAKS = CONTAINERS | DROPPED | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "hr", "dt", "dd", "figcaption",
                                  "caption", "address", "summary", "hgroup"}
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre"}
 VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track", "param"}
 #: Words of class names and ids that mark what surrounds an article.
 NOISE = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo",
@@ -39,8 +40,36 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>
     |<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)
     |<[!?/][^>]*(?:>|\Z)""", re.S | re.X)
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+#: Words that go with those in compound names, such as "sidebar-left" or "related-posts".
+NEUTRAL = {"area", "articles", "bar", "block", "bottom", "box", "container", "group", "inner", "item", "items", "left", "links",
+           "list", "main", "outer", "page", "panel", "posts", "right", "section", "site", "slot", "top", "widget", "wrap", "wrapper"}
+
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
+
+
+def _attributes(rest: str) -> dict[str, str]:
+    """The attributes of a tag, names in lower case."""
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(rest)} if rest else {}
+
+
+def _is_hidden(names: dict[str, str]) -> bool:
+    return ("hidden" in names or names.get("aria-hidden", "").lower() == "true"
+            or _NOT_SHOWN.search(names.get("style", "")) is not None)
+
+
+def _surrounds(tag: str, names: dict[str, str]) -> bool:
+    """Whether an element is named like what surrounds an article.
+
+    A name counts as a whole: "related-work" or "has-sidebar" says something else than its
+    part.  The id of a heading or paragraph is a place to link to and says nothing.
+    """
+    found = [names.get("class", ""), names.get("role", ""), names.get("id", "") if tag in CONTAINERS else ""]
+    for name in " ".join(found).lower().split():
+        parts = set(re.split(r"[^a-z]+", name)) - {""}
+        if parts & NOISE and parts <= NOISE | NEUTRAL:
+            return True
+    return False
 
 
 def _step(tag: str, names: dict[str, str]) -> str:
@@ -108,15 +137,15 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str, str]]:
             continue
         if tag == "body":  # whatever was left open before it has ended
             stack, dropped = [s for s in stack if s[0] == "html"], 0
-        names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(rest)} if "=" in rest else {}
+        names = _attributes(rest)
         outer = tag in ("html", "body")
-        if tag in DROPPED or not outer and _HIDDEN.search(rest):
+        if tag in DROPPED or not outer and _is_hidden(names):
             if not dropped:
                 flush()
             stack.append((tag, "", True, 0))
             dropped += 1
             continue
-        named = not outer and names and not NOISE.isdisjoint(re.split(r"[^a-z]+", " ".join(names.values()).lower()))
+        named = not outer and _surrounds(tag, names)
         if named and not dropped:
             flush()
         if named or tag in CONTAINERS:
@@ -151,7 +180,11 @@ def _without_surroundings(blocks: list[tuple]) -> list[tuple[tuple[str, ...], st
 
 
 def best_container(blocks: list[tuple[tuple[str, ...], str, str]]) -> tuple[str, ...]:
-    """The path of the smallest container with most of the text and the first heading."""
+    """The path of the smallest container with most of the text and the first heading.
+
+    It is widened while the container around it has paragraphs of its own, such as a lead
+    before the inner container or a last paragraph after it; the whole page has not.
+    """
     for path, _, _ in blocks:
         for name in ("article", "main"):
             if any(step.split(".")[0] == name for step in path):
@@ -167,6 +200,9 @@ def best_container(blocks: list[tuple[tuple[str, ...], str, str]]) -> tuple[str,
     heading = next((path for path, kind, _ in blocks if kind == "h1"), best)
     while heading[:len(best)] != best:
         best = best[:-1]
+    own = {path for path, kind, _ in blocks if kind in PROSE}
+    while len(best) > 1 and best[:-1] in own and best[-2].split(".")[0] not in ("html", "body"):
+        best = best[:-1]
     return best
 
 

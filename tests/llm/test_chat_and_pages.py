@@ -66,3 +66,25 @@ def test_wrappers_named_like_surroundings_are_kept(wrapper, inner):
     page = (f"<body><div {wrapper}><{inner}><h1>Title</h1><p>{'long ' * 40}</p><div class='share'>post it</div></{inner}></div>"
             "<div class='comments'><p>a reader</p></div></body>")
     assert main_text(page, None) == "Title\n\n" + " ".join(["long"] * 40)
+
+
+def test_paragraphs_around_the_inner_container_are_kept():
+    # Made-up pages: the lead and the last paragraph stand outside the container with most of the text.
+    inner = f"<div class='body'><p>{'long ' * 60}</p><p>more</p></div>"
+    page = (f"<body><ul class='menu'><li>menu</li></ul><div class='content'><p>lead</p>{inner}<p>closing</p></div>"
+            "<div class='comments-list'><p>a reader</p></div><div class='related-posts'><p>other news</p></div></body>")
+    assert main_text(page, None) == "\n\n".join(["lead", " ".join(["long"] * 60), "more", "closing"])
+
+
+@pytest.mark.parametrize("element", ['<p title="a hidden gem">text</p>', '<p><a title="now hidden here" href="/x">text</a></p>',
+                                     '<h2 id="search">text</h2>', '<p id="share">text</p>', '<div class="related-work"><p>text</p></div>',
+                                     '<p data-id="ad">text</p>', '<p style="color: red">text</p>'])
+def test_names_and_titles_that_only_look_like_surroundings(element):
+    assert main_text(f"<body><article><p>first</p>{element}<p>last</p></article></body>", None) == "first\n\ntext\n\nlast"
+
+
+@pytest.mark.parametrize("element", ["<p hidden>text</p>", '<p style="display: none">text</p>', "<div aria-hidden='true'>text</div>",
+                                     '<p class="ad">text</p>', '<div id="cookie-notice"><p>text</p></div>', '<div class="sidebar-left">text</div>',
+                                     '<div class="x comments">text</div>', '<section role="complementary">text</section>'])
+def test_surroundings_inside_an_article_are_dropped(element):
+    assert main_text(f"<body><article><p>first</p>{element}<p>last</p></article></body>", None) == "first\n\nlast"
