@@ -3,8 +3,9 @@
 A phrase that is frequent in all texts of a language must be frequent, by a support
 lowered to the block's share of words, in some block of them.  Each task mines its
 blocks completely at that support; phrases whose reported occurrences can add up to the
-full support become candidates.  Words and word pairs go first, since longer phrases are
-made of them.  A last pass counts every candidate in every text.
+full support become candidates.  Words and word pairs go first, then one length after the
+other, since a phrase can only be frequent if both its shorter parts are.  A last pass
+counts every candidate in every text.
 
 Candidates are kept as a bit map of fixed size over their hashes.  It can let more
 phrases through, never fewer, and the counts that decide are of the phrases themselves.
@@ -26,7 +27,7 @@ from riskloom.session import fresh_path
 #: What ends a piece of text; phrases never reach across.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Words that a task mines at once, about.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 5_000_000
 #: Bytes of a text taken at once, up to the next break.
 PART_BYTES = 1 << 22
 #: Bits of the candidate map, as a power of two.
@@ -52,40 +53,44 @@ class Block:
         """Add a text and return how many words and breaks it has."""
         words = text.lower().translate(_AS_BREAK).replace(b".", b" . ").split()
         numbers = self.numbers
-        self.texts.append(np.array([0, *[numbers.setdefault(word, len(numbers)) for word in words]], "int64"))
+        self.texts.append(np.array([0, *[numbers.setdefault(word, len(numbers)) for word in words]], "int32"))
         return len(words)
 
-    def phrases(self, longest: int, candidates: np.ndarray | None, known_to: int, support: int) -> Iterator[tuple]:
-        """``(length, keys, first positions, counts)`` of the phrases of each length.
-
-        Up to ``known_to`` words, phrases are those that ``candidates`` has; longer ones
-        those that occur ``support`` times.  Either way both their shorter parts qualify.
-        """
-        words = np.concatenate([*self.texts, [0]])
+    def starts(self, longest: int, candidates: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``(length, positions, keys)`` of the phrases of each length whose shorter parts are all candidates."""
+        words = self.joined()
         hashes = np.array([xxhash.xxh64_intdigest(word, self.seed) for word in self.numbers], "uint64")
         at = np.flatnonzero(words)
-        group, key = words[at], hashes[words[at]]
-        for length in range(1, longest + 1):
-            if length > 1:
-                # A phrase starts where one part does and the other starts at the next word.
-                pair = np.flatnonzero(at[1:] == at[:-1] + 1)
-                last = words[at[pair] + length - 1]
-                key = key[pair] * np.uint64(0x9E3779B97F4A7C15) ^ (key[pair] >> np.uint64(29)) ^ hashes[last]
-                group, at = group[pair] * len(self.numbers) + last, at[pair]
-            if length <= known_to:
+        key = hashes[words[at]]
+        yield 1, at, key
+        for length in range(2, longest + 1):
+            if candidates is not None:
                 found = has_bits(candidates, key)
-                group, at, key = group[found], at[found], key[found]
-            _, first, group, counts = np.unique(group, return_index=True, return_inverse=True, return_counts=True)
-            frequent = counts >= (1 if length <= known_to else support)
-            yield length, key[first[frequent]], at[first[frequent]], counts[frequent]
-            alive = frequent[group]
-            group, at, key = group[alive], at[alive], key[alive]
-
-    def spelled(self, length: int, positions: np.ndarray) -> list[str]:
-        """The phrases of ``length`` words at ``positions``."""
-        words, spellings = np.concatenate([*self.texts, [0]]), list(self.numbers)
-        return [b" ".join([spellings[n] for n in words[at:at + length].tolist()]).decode("utf-8", "replace")
-                for at in positions.tolist()]
+                at, key = at[found], key[found]
+            # A phrase starts where one part does and the other starts at the next word.
+            pair = at[1:] == at[:-1] + 1
+            at, key = at[:-1][pair], key[:-1][pair]
+            key = key * np.uint64(0x9E3779B97F4A7C15) ^ key >> np.uint64(29) ^ hashes[words[at + length - 1]]
+            yield length, at, key
+
+    def joined(self) -> np.ndarray:
+        """All texts in a row, with breaks around each."""
+        if len(self.texts) > 1 or self.texts[0][-1]:
+            self.texts = [np.concatenate([*self.texts, np.zeros(1, "int32")])]
+        return self.texts[0]
+
+    def counted(self, longest: int, candidates: np.ndarray) -> Iterator[tuple[int, list[str], np.ndarray]]:
+        """``(length, phrases, counts)``: the exact occurrences of every candidate."""
+        words, spellings = self.joined(), list(self.numbers)
+        for length, at, key in self.starts(longest, candidates):
+            found = has_bits(candidates, key)
+            at, key = at[found], key[found]
+            _, first, group, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
+            if any((words[at + i] != words[at[first] + i][group]).any() for i in range(length)):
+                # Different phrases share a key: tell them apart by their words.
+                _, first, counts = np.unique(words[at[:, None] + np.arange(length)], axis=0, return_index=True, return_counts=True)
+            yield length, [b" ".join([spellings[n] for n in words[start:start + length].tolist()]).decode("utf-8", "replace")
+                           for start in at[first].tolist()], counts
 
 
 def has_bits(candidates: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -148,31 +153,31 @@ def frequent_phrases(texts: DataFrame, sizes: DataFrame, support: int, longest:
     # Blocks may keep back half of the support in all, so the other half must be reported.
     half = support // 2
 
-    def miner(shared, known_to: int, up_to: int):
+    def miner(lengths: range, shared):
         def mine(batches):
-            candidates = shared.value if shared else None
             for language, block in _blocks(batches, block_words):
                 total = known_sizes.get(language)
-                share = half * sum(int(np.count_nonzero(text)) for text in block.texts) // total if total else 0
-                for length, keys, _, counts in block.phrases(up_to, candidates, known_to, share + 1):
-                    if length > known_to and len(keys):
+                least = half * int(np.count_nonzero(block.joined())) // total + 1 if total else 1
+                for length, _, keys in block.starts(lengths[-1], shared and shared.value):
+                    if length in lengths:
+                        keys, counts = np.unique(keys, return_counts=True)
+                        keys, counts = keys[counts >= least], counts[counts >= least]
                         yield pa.RecordBatch.from_pydict({"key": pa.array(keys.view("int64")), "n": pa.array(counts, pa.int64())})
         return mine
 
-    candidates, shared, known_to = None, None, 0
-    for up_to in sorted({min(2, longest), longest}):
-        reported = texts.mapInArrow(miner(shared, known_to, up_to), "key bigint, n bigint")
+    candidates, shared = None, None
+    for lengths in [range(1, min(2, longest) + 1), *[range(n, n + 1) for n in range(3, longest + 1)]]:
+        reported = texts.mapInArrow(miner(lengths, shared), "key bigint, n bigint")
         keys = reported.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support - half)
-        candidates, known_to = _candidate_map(spark, keys, candidates, map_bits), up_to
+        candidates = _candidate_map(spark, keys, candidates, map_bits)
         shared = spark.sparkContext.broadcast(candidates)
 
     def count(batches):
         for language, block in _blocks(batches, block_words):
-            for length, _, first, counts in block.phrases(longest, shared.value, longest, 1):
+            for length, found, counts in block.counted(longest, shared.value):
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([language] * len(first), pa.string()),
-                    "phrase": pa.array(block.spelled(length, first), pa.string()),
-                    "words": pa.array([length] * len(first), pa.int32()), "n": pa.array(counts, pa.int64())})
+                    "lang": pa.array([language] * len(found), pa.string()), "phrase": pa.array(found, pa.string()),
+                    "words": pa.array([length] * len(found), pa.int32()), "n": pa.array(counts, pa.int64())})
 
     return (texts.mapInArrow(count, "lang string, phrase string, words int, n bigint")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where(F.col("f") >= support))

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from riskloom.llm.phrases import collocations, document_collocations
+from riskloom.llm.phrases import Block, collocations, document_collocations
 
 LONG = 10 ** 6
 
@@ -56,6 +57,14 @@ def test_made_up_texts(spark, block_words, top):
     assert sorted(map(tuple, got.collect())) == expected and len(expected) > 10
 
 
+def test_phrases_that_share_a_key_are_told_apart(monkeypatch):
+    monkeypatch.setattr("riskloom.llm.phrases.xxhash.xxh64_intdigest", lambda word, seed: 5)
+    block = Block("en")
+    block.add(b"a b a. b b a b")
+    found = {phrase: n for _, phrases, counts in block.counted(2, np.full(8192, 255, "uint8")) for phrase, n in zip(phrases, counts)}
+    assert found == {"a": 3, "b": 4, "a b": 2, "b a": 2, "b b": 1}
+
+
 def test_stored_documents(spark, odd):
     rows = [(r.lang, r.text) for r in spark.read.parquet(f"{odd}/documents.parquet").collect()]
     assert sorted(map(tuple, document_collocations(spark, odd).collect())) == plain_collocations(rows, 100, 5, 2000)
