@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import FEATURE_COLUMNS
+from ..sources.sinks import write_fresh
 
 AMOUNT_COLUMNS = ("avg_amount_1m", "max_amount_1m")
 
@@ -59,9 +60,6 @@ def standardize(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -
     return out.drop(*[f"_{k}_{c}" for c in columns for k in ("m", "s")])
 
 
-PREFIX_CHARS = 3
-
-
 def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Frequency-ordered index of each column's distinct non-null values.
 
@@ -69,32 +67,25 @@ def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     text in code-point order.  One row per (column_name, category); the one-hot
     width of a column is its number of categories.
 
-    A column can have a long tail of one-off values, so the position is built in
-    three levels instead of one window over all of a column's categories: the
-    categories with more rows (a small table of distinct row counts), then, among
-    equal counts, the categories with a smaller text prefix (a prefix orders like
-    the whole text), then the rank inside one (count, prefix) bucket.
+    A column can have a long tail of one-off values, so categories are not numbered in one
+    window: they are sorted over all tasks and written once with their place, and each
+    sorted part then learns how many categories of the column stand before it.
     """
     stacked = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("category"))
         for c in columns])).alias("_p")).select("_p.*").where(F.col("category").isNotNull())
-    counts = (stacked.groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("rows"))
-              .withColumn("_prefix", F.substring("category", 1, PREFIX_CHARS)))
-    by_rows = counts.groupBy("column_name", "rows").agg(F.count(F.lit(1)).alias("_n"))
-    by_rows = by_rows.withColumn("_above", F.coalesce(F.sum("_n").over(
-        Window.partitionBy("column_name").orderBy(F.col("rows").desc())
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    by_prefix = counts.groupBy("column_name", "rows", "_prefix").agg(F.count(F.lit(1)).alias("_m"))
-    by_prefix = by_prefix.withColumn("_before", F.coalesce(F.sum("_m").over(
-        Window.partitionBy("column_name", "rows").orderBy("_prefix")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    counts = stacked.groupBy("column_name", "category").agg(F.count(F.lit(1)).alias("rows"))
     # Binary collation compares UTF-8 bytes, which orders like code points.
-    inner = Window.partitionBy("column_name", "rows", "_prefix").orderBy("category")
-    ranked = (counts.withColumn("_r", F.row_number().over(inner))
-              .join(by_rows.select("column_name", "rows", "_above"), on=["column_name", "rows"])
-              .join(by_prefix.select("column_name", "rows", "_prefix", "_before"),
-                    on=["column_name", "rows", "_prefix"]))
-    index = F.col("_above") + F.col("_before") + F.col("_r") - 1
+    order = [F.asc("column_name"), F.desc("rows"), F.asc("category")]
+    placed = write_fresh(counts.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_place", F.monotonically_increasing_id()), "sorted_categories")
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (placed.groupBy("column_name", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+             .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    # One row for each column and sorted part.
+    ranked = placed.join(F.broadcast(parts.drop("_n")), on=["column_name", "_part"])
+    index = F.col("_before") + F.col("_place") - F.col("_first")
     return ranked.select("column_name", "category", "rows", index.cast("int").alias("index"))
 
 

@@ -109,18 +109,19 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: Sequence[float],
 
 
 def exact_auc(df: DataFrame, label_col: str, score_col: str,
-              group_cols: Sequence[str] = (), bits: int = 12) -> DataFrame:
+              group_cols: Sequence[str] = (), bits: int = 12, weight_col: str | None = None) -> DataFrame:
     """Exact ROC AUC per group: the share of (positive, negative) pairs ranked correctly.
 
-    Tied scores count one half.  Returns ``group_cols..., auc, positives,
+    Tied scores count one half.  A row stands for as many as ``weight_col`` says.  Returns ``group_cols..., auc, positives,
     negatives``; ``auc`` is null when a class is missing.
     """
     g = list(group_cols)
     lab = F.col(label_col)
-    per_score = (df.select(*g, lab.alias("_y"), F.col(score_col).cast("double").alias("_s"))
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    per_score = (df.select(*g, lab.alias("_y"), F.col(score_col).cast("double").alias("_s"), weight.cast("bigint").alias("_w"))
                  .groupBy(*g, "_s")
-                 .agg(F.count_if(F.col("_y") == 1).alias("_p"),
-                      F.count_if(F.col("_y") == 0).alias("_m"))
+                 .agg(F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0)).alias("_p"),
+                      F.sum(F.when(F.col("_y") == 0, F.col("_w")).otherwise(0)).alias("_m"))
                  .withColumn("_k", score_key(F.col("_s"), bits)))
     buckets = per_score.groupBy(*g, "_k").agg(F.sum("_m").alias("_bm"))
     wg = Window.partitionBy(*g) if g else Window.partitionBy()

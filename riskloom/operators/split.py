@@ -20,6 +20,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import write_fresh
+
 HASH_BUCKETS = 4096
 
 
@@ -52,14 +54,17 @@ def stratified_split(df: DataFrame, label_col: str = "label", test_fraction: flo
                      seed: int = 42, split_col: str = "split") -> DataFrame:
     """Add ``split`` = 'train' or 'test' to every row, with exact per-class counts.
 
-    Only the per-class counts (one row per class) reach the driver.
+    The rows are written once with their hash and the partition they came from, so ``df``
+    is computed once and every later step sees the same rows in the same place.  Only the
+    per-class counts (one row per class) reach the driver.
     """
-    counts = {int(r[label_col]): int(r["count"])
-              for r in df.groupBy(label_col).count().collect()}
-    quotas = train_quotas(counts, test_fraction)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    keyed = df.withColumn("_h", h).withColumn(
+    keyed = write_fresh(df.withColumn("_h", h).withColumn(
         "_b", F.pmod(F.shiftrightunsigned(F.col("_h"), 52), F.lit(HASH_BUCKETS)))
+        .withColumn("_pid", F.spark_partition_id()), "hashed_rows")
+    counts = {int(r[label_col]): int(r["count"])
+              for r in keyed.groupBy(label_col).count().collect()}
+    quotas = train_quotas(counts, test_fraction)
     quota_col = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
     per_bucket = keyed.groupBy(label_col, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     w = Window.partitionBy(label_col).orderBy("_b")
@@ -100,22 +105,21 @@ def _split_straddling(cut: DataFrame, columns: list[str], label_col: str, split_
     result is the same set of rows whatever the partitioning.
     """
     keys = [label_col, "_b", "_take", "_h", *[c for c in columns if c != label_col]]
-    local = cut.withColumn("_pid", F.spark_partition_id())
-    contents = local.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    contents = cut.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
     wd = Window.partitionBy(label_col, "_b").orderBy("_h", *[c for c in columns if c != label_col])
     contents = (contents
                 .withColumn("_cb", F.coalesce(F.sum("_c").over(
                     wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                 .withColumn("_t", F.greatest(F.lit(0), F.least(F.col("_c"), F.col("_take") - F.col("_cb")))))
-    per_pid = local.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_np"))
+    per_pid = cut.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_np"))
     wp = Window.partitionBy(*keys).orderBy("_pid")
     per_pid = per_pid.withColumn("_pb", F.coalesce(F.sum("_np").over(
         wp.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     shares = per_pid.alias("p").join(contents.alias("c"), _null_safe_on("p", "c", keys)) \
         .select(*[F.col(f"p.`{k}`").alias(k) for k in keys], F.col("p._pid").alias("_pid"),
                 F.greatest(F.lit(0), F.least(F.col("p._np"), F.col("c._t") - F.col("p._pb"))).alias("_kp"))
-    joined = local.alias("l").join(shares.alias("s"), _null_safe_on("l", "s", [*keys, "_pid"])) \
-        .select(*[F.col(f"l.`{c}`").alias(c) for c in local.columns], F.col("s._kp").alias("_kp"))
+    joined = cut.alias("l").join(shares.alias("s"), _null_safe_on("l", "s", [*keys, "_pid"])) \
+        .select(*[F.col(f"l.`{c}`").alias(c) for c in cut.columns], F.col("s._kp").alias("_kp"))
     wr = Window.partitionBy(*keys, "_pid").orderBy("_h")
     ranked = joined.withColumn("_r", F.row_number().over(wr))
     return ranked.withColumn(split_col, F.when(F.col("_r") <= F.col("_kp"), "train").otherwise("test"))

@@ -421,3 +421,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
 ])
 def test_train_quotas_exact(counts, train):
     assert split.train_quotas(counts) == train
+
+
+def test_one_off_categories_with_a_shared_prefix_are_spread(spark):
+    df = spark.range(20000).select(F.format_string("customer-%07d", "id").alias("device_type"))
+    index = preprocessing.category_index(df, ["device_type"])
+    assert index.where(F.col("index") != F.substring("category", 10, 7).cast("int")).count() == 0
+    assert index.count() == index.select("index").distinct().count() == 20000
+
+
+def test_weighted_auc_equals_repeated_rows(spark):
+    rows = [(1, 0.9, 2), (0, 0.9, 1), (0, 0.2, 3), (1, 0.1, 1)]
+    repeated = spark.createDataFrame([(y, s) for y, s, n in rows for _ in range(n)], "y int, s double")
+    weighted = ranking.exact_auc(spark.createDataFrame(rows, "y int, s double, n int"), "y", "s", weight_col="n")
+    assert weighted.first() == ranking.exact_auc(repeated, "y", "s").first()
