@@ -120,14 +120,9 @@ def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out AUC of the boosted model after each round."""
     model, _, parts = boosted_artifacts(spark, data_dir)
     test = parts.where(F.col("split") == "test")
-    rounds = len(model.stages[-1].trees)
-    # Rows that fall into the same leaves of every tree are alike in all rounds, so they are
-    # counted together before each round gets its row.
-    alike = (modeling.boosting_margins(model, test, keep=["label"])
-             .groupBy("label", F.array(*[f"_p{k}" for k in range(1, rounds + 1)]).alias("_rounds"))
-             .agg(F.count(F.lit(1)).alias("_rows")))
-    per_round = alike.select("label", "_rows", F.posexplode("_rounds").alias("round", "p"))
-    curve = exact_auc(per_round.withColumn("round", F.col("round") + 1), "label", "p", group_cols=["round"], weight_col="_rows")
+    alike = modeling.boosting_rounds(model, test, keep=["label"])
+    per_round = alike.select("label", "rows", F.posexplode("probabilities").alias("round", "p"))
+    curve = exact_auc(per_round.withColumn("round", F.col("round") + 1), "label", "p", group_cols=["round"], weight_col="rows")
     return curve.select(F.col("round").cast("int").alias("round"), F.col("auc").alias("test_auc"))
 
 

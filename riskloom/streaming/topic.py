@@ -55,14 +55,15 @@ ROCKSDB_STATE = {"spark.sql.streaming.stateStore.providerClass":
 
 def start_feature_job(messages: DataFrame, store_path: str, checkpoint: str,
                       trigger: dict | None = None, name: str | None = None,
-                      state_partitions: int | None = None) -> StreamingQuery:
+                      state_partitions: int | None = None, delay: str = WATERMARK_DELAY) -> StreamingQuery:
     """Append each micro-batch of final windows to the feature store, replay-safely.
 
+    Rows may come ``delay`` behind the latest event time before they are late.
     ``state_partitions`` (default: the session's shuffle partitions) and the
     state store are fixed by the first run of a checkpoint.
     """
     spark = messages.sparkSession
-    writer = (feature_stream(messages).writeStream.outputMode("append")
+    writer = (feature_stream(messages, delay).writeStream.outputMode("append")
               .foreachBatch(batch_writer(store_path))
               .option("checkpointLocation", checkpoint))
     if name:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import labels, ranking
+from riskloom.operators import modeling
 from riskloom.plans import dataset, scoring, streams, training
 
 
@@ -34,6 +35,14 @@ def test_boosting_curve(spark, sf0001, boosted):
     assert curve[-1]["test_auc"] == pytest.approx(boosted["auc"], abs=1e-9)
 
 
+def test_last_boosting_round_is_the_model(spark, sf0001, boosted):
+    model, _, parts = training.boosted_artifacts(spark, sf0001)
+    rounds = modeling.boosting_rounds(model, parts, ["label"]).collect()
+    last = sorted((r.label, round(r.probabilities[-1], 9)) for r in rounds for _ in range(r.rows))
+    scored = modeling.fraud_probability(model, parts, keep=["label"]).collect()
+    assert last == sorted((r.label, round(r.fraud_probability, 9)) for r in scored)
+
+
 def test_model_roundtrip(spark, sf0001, boosted):
     row = training.model_roundtrip(spark, sf0001).first()
     assert row["max_abs_diff"] == 0.0 and row["model_version"] == "v1"
