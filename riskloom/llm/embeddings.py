@@ -42,7 +42,7 @@ def principal_components(vectors: DataFrame, fit_vectors: int) -> dict[int, np.n
             yield pa.RecordBatch.from_pydict({"size": pa.array([size], pa.int32()),
                                               "basis": pa.array([basis.tobytes()], pa.binary())})
 
-    rows = vectors.where(chosen).select("vector").coalesce(1).mapInArrow(fit, "size int, basis binary").collect()
+    rows = vectors.where(chosen).select("vector").repartition(1).mapInArrow(fit, "size int, basis binary").collect()
     return {r["size"]: np.frombuffer(r["basis"], "float64").reshape(r["size"], r["size"]) for r in rows}
 
 
