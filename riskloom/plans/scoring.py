@@ -16,7 +16,7 @@ from ..functions.parsing import read_objects
 from ..operators import asof, features, ingest, scoring, validation
 from ..schemas import FEATURE_COLUMNS
 from ..sources import tables
-from ..sources.sinks import read_batches
+from ..sources.sinks import read_batches, write_fresh
 from .dataset import artifact_path
 from .features import FEATURES_1M_SQL
 from .monitoring import VALIDATE_REQUESTS_SQL
@@ -54,7 +54,8 @@ def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     customer = T.StructType([T.StructField("customer_id", T.IntegerType())])
     requests = (read_objects(tables.score_requests(spark, data_dir), "body", customer)
                 .select("request_id", "received_ts", "body", "json.customer_id"))
-    valid = validation.valid_rows(validation.validate_requests(requests, keep=["customer_id"]))
+    # Both sides of the join read the valid requests, so they are checked once and written.
+    valid = write_fresh(validation.valid_rows(validation.validate_requests(requests, keep=["customer_id"])), "valid_requests")
     windows = features.features_1m(ingest.transactions_for_features(tables.messages(spark, data_dir)))
     matched = asof.latest_before(valid, windows, "customer_id", "received_ts", "window_end", prefix="topic_")
     return matched.select("request_id", "received_ts", "customer_id", F.col("topic_window_start").alias("window_start"),
