@@ -3,8 +3,8 @@
 Equal vectors are compared once.  The others are sorted by their leading component and
 cut into tiles; only tiles whose ranges come close enough can hold a link.  A pair of
 tiles adds up products over the leading components first: what the rest can still add is
-bounded by the norms of the suffixes, and the comparison stops when no cosine can reach
-the threshold.  Tile pairs return link counts and connecting links, never all pairs.
+bounded by the norms of the suffixes, and only the pairs whose cosine can still reach the
+threshold go on.  Tile pairs return link counts and connecting links, never all pairs.
 """
 
 from __future__ import annotations
@@ -12,16 +12,22 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskloom.llm.arrow import add_columns
 from riskloom.llm.components import component_roots
 from riskloom.session import fresh_path
 
 MIN_COSINE = 0.9
-#: Distinct vectors in a tile.
+#: Distinct vectors in a tile (up to twice as many).
 TILE = 2048
+#: Leading components that are compared before any pair is ruled out, as a share of all.
+LEADING = 3 / 8
+#: A key with more than one in this many rows is hot; there are fewer such keys than this.
+HOT = 1000
 #: Vectors, taken by hash, that the components are computed from at most (about); they only set the order of the work.
 FIT_VECTORS = 10_000
 
@@ -51,23 +57,30 @@ def _units(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.sqrt((vectors ** 2).sum(1, keepdims=True))
 
 
-def linked(a: np.ndarray, b: np.ndarray, basis: np.ndarray, least: float) -> np.ndarray:
-    """Which unit vectors of ``a`` and ``b`` have a cosine of at least ``least``."""
-    x, y = a @ basis, b @ basis
-    sums, done = np.zeros((len(a), len(b))), 0
-    for end in (4, 12, 28):
-        if end >= basis.shape[1]:
-            break
-        sums += x[:, done:end] @ y[:, done:end].T
-        done = end
-        rest = np.sqrt((x[:, end:] ** 2).sum(1))[:, None] * np.sqrt((y[:, end:] ** 2).sum(1))
-        if not (sums + rest >= least - 1e-9).any():
-            return np.zeros(sums.shape, bool)
-    return a @ b.T >= least
+def _leading(vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Leading components of unit vectors, and the norm of the rest as one more."""
+    count = max(1, round(LEADING * basis.shape[1]))
+    turned = vectors @ basis
+    return np.hstack([turned[:, :count], np.sqrt((turned[:, count:] ** 2).sum(1, keepdims=True))]).astype("float32")
 
 
-def connecting(links: np.ndarray) -> list[tuple[int, int]]:
-    """``(row, column)`` links that connect whatever the matrix of links connects, few of them."""
+def linked(a: np.ndarray, b: np.ndarray, basis: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``a`` and ``b``, all unit vectors, whose cosine is at least ``least``."""
+    # The product of the norms bounds what the other components add, so this is a bound of the cosine.
+    bound = _leading(a, basis) @ _leading(b, basis).T
+    i, j = np.divmod(np.flatnonzero(bound >= least - 1e-4), len(b))
+    if len(i) * 16 > bound.size:
+        return np.nonzero(a @ b.T >= least)
+    found = [np.einsum("ij,ij->i", a[i[at:at + 65536]], b[j[at:at + 65536]]) >= least for at in range(0, len(i), 65536)]
+    keep = np.concatenate(found) if found else np.zeros(0, bool)
+    return i[keep], j[keep]
+
+
+def connecting(i: np.ndarray, j: np.ndarray) -> list[tuple[int, int]]:
+    """Few of the links ``(i, j)`` between rows and columns that connect whatever all of them connect."""
+    (row_ids, i), (column_ids, j) = (np.unique(side, return_inverse=True) for side in (i, j))
+    links = np.zeros((len(row_ids), len(column_ids)), bool)
+    links[i, j] = True
     out, rows, columns = [], links.any(1), np.ones(links.shape[1], bool)
     for seed in np.flatnonzero(rows).tolist():
         queue = [(0, seed)] if rows[seed] else []
@@ -82,7 +95,17 @@ def connecting(links: np.ndarray) -> list[tuple[int, int]]:
         # A row whose columns were all reached before still belongs to them.
         if not out or out[-1][0] != seed:
             out.append((seed, int(np.argmax(links[seed]))))
-    return out
+    return [(int(row_ids[row]), int(column_ids[column])) for row, column in out]
+
+
+def join_with_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, total: int) -> DataFrame:
+    """Inner join with ``lookup``, which says in ``n`` how many of the ``total`` rows have each key.
+
+    Rows with a hot key stay where they are: fewer than ``HOT`` keys can be hot, so these are broadcast.
+    """
+    hot = lookup.where(F.col("n") * HOT > total)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(lookup.where(F.col("n") * HOT <= total), key)
+    return rows.join(F.broadcast(hot), key).unionByName(rest)
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -91,7 +114,8 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
 
     Rows link at a cosine of at least ``min_cosine``.  Null, empty and zero vectors, and
     those with null or non-finite components, link with nothing; vectors of different
-    lengths never link.  ``kept`` marks the smallest id of each component.
+    lengths never link.  Repeated rows link with each other.  ``kept`` marks the smallest id
+    of each component.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -135,6 +159,15 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
              .mapInArrow(cut, "tile bigint, size int, low double, high double, vs binary, data binary"))
     tiles.write.parquet(path := fresh_path(spark, "tiles"))
     tiles = spark.read.schema(tiles.schema).parquet(path)
+    # A task's last tile can be small: neighbours are joined, so that their number follows from the vectors alone.
+    before = Window.partitionBy("size").orderBy("low", "tile").rowsBetween(Window.unboundedPreceding, -1)
+    places = tiles.select("tile", "size", "low", (F.length("vs") / 16).cast("bigint").alias("n")).select(
+        "tile", F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / tile).alias("place"))
+    tiles = (tiles.join(places, "tile").groupBy("size", "place")
+             .agg(F.min("tile").alias("tile"), F.min("low").alias("low"), F.max("high").alias("high"),
+                  F.collect_list(F.struct("vs", "data")).alias("parts")))
+    tiles.write.parquet(path := fresh_path(spark, "joined-tiles"))
+    tiles = spark.read.schema(tiles.schema).parquet(path)
     # Unit vectors with this cosine differ by at most this much in any component.
     reach = float(np.sqrt(max(0.0, 2 - 2 * min_cosine))) + 1e-6
     cell = lambda value: F.floor(value / reach).cast("int")
@@ -143,35 +176,48 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     pairs = (left.join(spans.withColumnRenamed("tile", "b"), ["size", "cell"])
              .where("a <= b").where((F.col("low") <= F.col("a_high") + reach) & (F.col("a_low") <= F.col("high") + reach))
              .select("a", "b").distinct())
-    side = lambda name: tiles.select(F.col("tile").alias(name), F.struct("vs", "data", "size").alias(f"{name}_tile"))
+    side = lambda name: tiles.select(F.col("tile").alias(name), F.struct("parts", "size").alias(f"{name}_tile"))
     both = pairs.join(side("a"), "a").join(side("b"), "b").select(F.struct(
         (F.col("a") == F.col("b")).alias("same"), F.col("a_tile").alias("a"), F.col("b_tile").alias("b")).alias("pair"))
 
-    def compare(batch):
-        for pair in batch:
+    def read(side):
+        vs, data = (b"".join(part[name] for part in side["parts"]) for name in ("vs", "data"))
+        return *np.frombuffer(vs, "int64").reshape(-1, 2).T, _units(np.frombuffer(data, "float64").reshape(-1, side["size"]))
+
+    def compare(batches):
+        for pair in (batch.column(0)[i].as_py() for batch in batches for i in range(batch.num_rows)):
+            (a, na, x), (b, nb, y) = read(pair["a"]), read(pair["b"])
             size = pair["a"]["size"]
-            (a, na), (b, nb) = (np.frombuffer(pair[s]["vs"], "int64").reshape(-1, 2).T for s in "ab")
-            x, y = (_units(np.frombuffer(pair[s]["data"], "float64").reshape(-1, size)) for s in "ab")
-            near = linked(x, y, shared.value.get(size, np.eye(size)), min_cosine)
+            i, j = linked(x, y, shared.value.get(size, np.eye(size)), min_cosine)
             if pair["same"]:
-                np.fill_diagonal(near, False)
-            counts = [(a, (near * nb).sum(1))] + ([] if pair["same"] else [(b, (near * na[:, None]).sum(0))])
-            yield ([{"v": int(v), "n": int(n)} for vs, ns in counts for v, n in zip(vs[ns > 0], ns[ns > 0])],
-                   [{"a": int(a[i]), "b": int(b[j])} for i, j in connecting(near)])
-
-    found = add_columns(both, "pair", "counts array<struct<v: bigint, n: bigint>>, links array<struct<a: bigint, b: bigint>>",
-                        lambda: lambda batch: list(compare(batch)), [])
+                i, j = i[i != j], j[i != j]
+            if not len(i):
+                continue
+            counts = [(a, np.bincount(i, nb[j], len(a)))] + ([] if pair["same"] else [(b, np.bincount(j, na[i], len(b)))])
+            yield pa.RecordBatch.from_pylist([{
+                "counts": [{"v": int(v), "n": int(n)} for vs, ns in counts for v, n in zip(vs[ns > 0], ns[ns > 0])],
+                "links": [{"a": int(a[row]), "b": int(b[column])} for row, column in connecting(i, j)]}], kinds)
+
+    schema = "counts array<struct<v: bigint, n: bigint>>, links array<struct<a: bigint, b: bigint>>"
+    kinds = to_arrow_schema(StructType.fromDDL(schema))
+    found = both.mapInArrow(compare, schema)
     found.write.parquet(path := fresh_path(spark, "vector-links"))
     found = spark.read.schema(found.schema).parquet(path)
     roots = component_roots(spark, found.select(F.inline("links")))
     others = found.select(F.inline("counts")).groupBy("v").agg(F.sum("n").alias("others"))
     known = (distinct.join(others, "v", "left").join(roots.withColumnRenamed("vertex", "v"), "v", "left")
              .withColumn("root", F.coalesce("root", "v")))
-    lowest = known.groupBy("root").agg(F.min("low").alias("component_id"))
-    known = known.join(lowest, "root").select("vector", "component_id", (F.coalesce("others", F.lit(0)) + F.col("n") - 1).alias("n_links"))
-    out = rows.join(known, "vector", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"))
+    lowest = known.groupBy("root").agg(F.min("low").alias("component_id"), F.count("*").alias("n"))
+    known = join_with_hot_keys(known.withColumnRenamed("n", "copies"), lowest, "root", distinct.count()).select(
+        "vector", "component_id", F.col("copies").alias("n"),
+        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    known.write.parquet(path := fresh_path(spark, "vector-components"))
+    known = spark.read.schema(known.schema).parquet(path)
+    total = known.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    alone = rows.where("vector is null").select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
+                                                F.col("vec_id").alias("component_id"))
+    out = join_with_hot_keys(rows.where("vector is not null"), known, "vector", total).select(
+        "vec_id", F.col("n_links").cast("bigint").alias("n_links"), "component_id").unionByName(alone)
     return out.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from riskloom.llm.embeddings import near_duplicates
+from riskloom.llm.embeddings import _leading, linked, near_duplicates
 from riskloom.llm.simhash import connecting_links, fingerprint, fingerprint_links, simhash_groups
 from riskloom.llm.components import component_roots
 
@@ -79,5 +79,16 @@ def test_vector_groups_equal_all_pairs(spark, tile):
         assert got[i].component_id == low[i] and got[i].kept == (low[i] == i)
 
 
+def test_leading_components_rule_out_most_pairs_and_no_link():
+    rng = np.random.default_rng(6)
+    a = rng.normal(size=(400, 64))
+    b = np.vstack([a[:50] + 0.4 * rng.normal(size=(50, 64)), rng.normal(size=(300, 64))])
+    a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (a, b))
+    bound = _leading(a, np.eye(64)) @ _leading(b, np.eye(64)).T
+    assert (bound >= a @ b.T - 1e-5).all() and (bound >= 0.9).mean() < 0.01
+    i, j = linked(a, b, np.eye(64), 0.9)
+    assert set(zip(i.tolist(), j.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(a @ b.T >= 0.9)))) and len(i) > 10
+
+
 def test_no_vectors(spark):
     assert near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
