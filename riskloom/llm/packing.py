@@ -1,12 +1,13 @@
 """Pack documents into training sequences by cutting-stock column generation.
 
 Documents longer than a sequence are cut into full sequences and a rest; all other
-documents stay whole.  The rests are grouped by length.  A linear program over
+documents stay whole.  Short pieces of one length are bundled, so that rounding costs
+little; bundles and the other pieces are grouped by size.  A linear program over
 patterns (how many pieces of each length class share one sequence) is solved by column
 generation: the current prices of the classes go into a knapsack, whose best pattern
 enters the program until none improves it.  The solution is rounded down, what it
-leaves over is packed first-fit, and pieces take their places by their rank within
-their class.  Only the length histogram, of fixed size, reaches the driver.
+leaves over is packed first-fit, and pieces take their places by their rank among
+those of their length.  Only the length histogram, of fixed size, reaches the driver.
 """
 
 from __future__ import annotations
@@ -28,11 +29,34 @@ from riskloom.session import fresh_path
 SEQUENCE_TOKENS = 1024
 #: Lengths are rounded up to multiples of this many tokens when patterns are sought.
 GRAIN = 8
+#: Short pieces of one length are bundled up to this many tokens.
+BUNDLE = 256
 #: Id that ends every document.
 END_ID = 0
 
 _PIECE_SCHEMA = ("start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-                 "_class int, _part int, _rank bigint")
+                 "_part int, _rank bigint")
+
+
+def bundle_lengths(pieces: dict[int, int], room: int) -> tuple[list[tuple], np.ndarray]:
+    """Items of whole ``GRAIN`` sizes for this many pieces of each length, and how many items each size has.
+
+    A row ``length, each, whole, size, first, last_size, last`` says that ``each`` pieces share
+    an item, that ``whole`` items are full and have the numbers from ``first`` on among those
+    of their ``size``, and where the item with the remaining pieces is.
+    """
+    rows, demand = [], np.zeros(room, "int64")
+    for length, count in sorted(pieces.items()):
+        # As many to an item as fill a sequence best by themselves.
+        each = max(range(1, max(1, min(BUNDLE, room * GRAIN) // length) + 1),
+                   key=lambda n: (room // -(-n * length // GRAIN) * n, n))
+        whole, rest = divmod(count, each)
+        size, last_size = -(-each * length // GRAIN), max(1, -(-rest * length // GRAIN))
+        first = int(demand[size - 1])
+        demand[size - 1] += whole
+        rows.append((length, each, whole, size, first, last_size, int(demand[last_size - 1])))
+        demand[last_size - 1] += rest > 0
+    return rows, demand
 
 
 def best_pattern(prices: np.ndarray, room: int) -> tuple[np.ndarray, float]:
@@ -117,7 +141,7 @@ def pack_histogram(demand: np.ndarray, room: int) -> list[tuple[int, np.ndarray]
 
 def cut_documents(docs: DataFrame, id_col: str, text_col: str, path: str, sequence_tokens: int,
                   end_id: int, keep_ids: bool) -> DataFrame:
-    """One row per piece of every document, ranked within its length class in each task."""
+    """One row per piece of every document, ranked among those of its length in each task."""
     schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, {_PIECE_SCHEMA}" + ", ids binary" * keep_ids
     names = StructType.fromDDL(schema).names
     types = to_arrow_schema(StructType.fromDDL(schema)).types
@@ -134,9 +158,9 @@ def cut_documents(docs: DataFrame, id_col: str, text_col: str, path: str, sequen
                     total = len(ids) // 4
                     for start in range(0, total, sequence_tokens):
                         piece = ids[4 * start:4 * (start + sequence_tokens)]
-                        size = -(-len(piece) // (4 * GRAIN))
-                        ranks[size] = rank = ranks.get(size, -1) + 1
-                        rows.append((number, start, len(piece) // 4, crc32(piece), total, size, part, rank)
+                        length = len(piece) // 4
+                        ranks[length] = rank = ranks.get(length, -1) + 1
+                        rows.append((number, start, length, crc32(piece), total, part, rank)
                                     + (piece,) * keep_ids)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), t) for c, t in zip(zip(*rows), types)], names)
@@ -151,7 +175,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset`` and, on
     request, the piece's packed ``ids``.  A document is its token ids and ``end_id``;
     null and empty texts are that id alone.  Pieces of a sequence follow each other
-    without a gap.  Repeated rows are packed each for itself; no rows give no pieces.
+    without a gap.  Very long texts fill as many sequences as they need.  Repeated rows are packed each for itself; no rows give no pieces.
     ``sequence_tokens`` must be a multiple of 8.
     """
     if sequence_tokens % GRAIN:
@@ -160,13 +184,12 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pieces = cut_documents(docs, id_col, text_col, vocabulary_path(vocabulary), sequence_tokens, end_id, keep_ids)
     pieces.write.parquet(path := fresh_path(spark, "pieces"))
     pieces = spark.read.schema(pieces.schema).parquet(path)
-    counts = pieces.groupBy("_class", "_part").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("_class", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
+    counts = pieces.groupBy("length", "_part").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("length", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
     room = sequence_tokens // GRAIN
-    demand = np.zeros(room, "int64")
-    for row in counts.groupBy("_class").agg(F.sum("n").alias("n")).collect():
-        demand[row["_class"] - 1] = row["n"]
+    bundles, demand = bundle_lengths(
+        {row["length"]: row["n"] for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, room)
     places, first, sequence = [], np.zeros(room, "int64"), 0
     for times, pattern in pack_histogram(demand, room):
         for size in np.flatnonzero(pattern).tolist():
@@ -174,18 +197,23 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                            int(pattern[size])))
             first[size] += times * pattern[size]
         sequence += times
-    # At most a few rows for each of the length classes.
-    places = spark.createDataFrame(places, "_class int, low bigint, high bigint, base bigint, each bigint")
-    rank = F.col("_rank") + F.col("_before")
-    placed = (pieces.join(before, ["_class", "_part"]).withColumn("_rank", rank)
-              .join(F.broadcast(places), (pieces["_class"] == places["_class"])
-                    & (F.col("_rank") >= F.col("low")) & (F.col("_rank") < F.col("high")))
-              .withColumn("sequence_id", F.col("base") + F.floor((F.col("_rank") - F.col("low")) / F.col("each")))
-              .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
-                      pieces["_class"].alias("_size"), "_rank", *["ids"] * keep_ids))
-    so_far = (Window.partitionBy("sequence_id").orderBy(F.desc("_size"), "_rank")
+    # One row for each length, and at most a few for each size.
+    bundles = spark.createDataFrame(bundles, "length bigint, _each bigint, _whole bigint, _size int, _first bigint, "
+                                             "_last_size int, _last bigint")
+    places = spark.createDataFrame(places, "_size int, low bigint, high bigint, base bigint, each bigint")
+    item = F.floor(F.col("_rank") / F.col("_each"))
+    full = item < F.col("_whole")
+    items = (pieces.join(before, ["length", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before"))
+             .join(F.broadcast(bundles), "length")
+             .withColumn("_item", F.when(full, F.col("_first") + item).otherwise(F.col("_last")))
+             .withColumn("_size", F.when(full, F.col("_size")).otherwise(F.col("_last_size"))))
+    placed = (items.join(F.broadcast(places), (items["_size"] == places["_size"])
+                         & (F.col("_item") >= F.col("low")) & (F.col("_item") < F.col("high")))
+              .withColumn("sequence_id", F.col("base") + F.floor((F.col("_item") - F.col("low")) / F.col("each")))
+              .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "_rank", *["ids"] * keep_ids))
+    so_far = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_rank")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(so_far), F.lit(0))).drop("_size", "_rank")
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(so_far), F.lit(0))).drop("_rank")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

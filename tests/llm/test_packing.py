@@ -7,6 +7,7 @@ from array import array
 from zlib import crc32
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from riskloom.llm.packing import best_pattern, pack_documents, pack_histogram
@@ -65,5 +66,12 @@ def test_every_id_has_one_place(spark):
     assert set(places) == set(range(len(places)))
 
 
+@pytest.mark.parametrize("words", [0, 8, 70])
+def test_short_documents_fill_their_sequences(spark, words):
+    docs = spark.range(3000).selectExpr("id as doc_id", f"trim(repeat(' the', {words})) as text")
+    row = pack_documents(docs).selectExpr("sum(length) as n", "count(distinct sequence_id) as sequences").first()
+    assert row.n > 0.95 * 1024 * (row.sequences - 1)
+
+
 def test_no_rows(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
