@@ -195,29 +195,21 @@ def population_stability(expected: DataFrame, actual: DataFrame,
         edges[r["feature"]].append(float(r["value"]))
 
     def binned(df: DataFrame, side: str) -> DataFrame:
-        parts = []
-        for f in features:
-            v = F.col(f).cast("double")
-            b = F.lit(0)
-            for e in edges[f]:
-                b = b + (v >= F.lit(e)).cast("int")
-            parts.append(df.where(v.isNotNull() & ~F.isnan(v))
-                         .select(F.lit(f).alias("feature"), b.alias("bin")))
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
-        counts = stacked.groupBy("feature", "bin").agg(F.count(F.lit(1)).alias(f"_{side}"))
-        totals = counts.groupBy("feature").agg(F.sum(f"_{side}").alias(f"_{side}_n"))
-        return counts.join(totals, "feature")
-
+        """Feature, bin and side of every value, from one scan."""
+        def place(f: str) -> Column:
+            value = F.col(f).cast("double")
+            above = sum(((value >= F.lit(e)).cast("int") for e in edges[f]), F.lit(0))
+            return F.struct(F.lit(f).alias("feature"), F.when(value.isNotNull() & ~F.isnan(value), above).alias("bin"))
+        return (df.select(F.explode(F.array(*[place(f) for f in features])).alias("_p"))
+                .select("_p.*", F.lit(side).alias("_side")).where("bin IS NOT NULL"))
+
+    counts = binned(expected, "e").unionByName(binned(actual, "a")).groupBy("feature", "bin").agg(
+        *[F.count_if(F.col("_side") == side).alias(f"_{side}") for side in ("e", "a")])
     grid = expected.sparkSession.createDataFrame(
         [(f, b) for f in features for b in range(bins)], "feature string, bin int")
-    e = binned(expected, "e")
-    a = binned(actual, "a")
-    both = (grid.join(e.select("feature", "bin", "_e"), ["feature", "bin"], "left")
-                .join(a.select("feature", "bin", "_a"), ["feature", "bin"], "left")
-                .join(e.select("feature", "_e_n").distinct(), "feature", "left")
-                .join(a.select("feature", "_a_n").distinct(), "feature", "left"))
+    of_feature = Window.partitionBy("feature")  # one row per bin
+    both = grid.join(counts, ["feature", "bin"], "left").select(
+        "*", *[F.nullif(F.sum(f"_{side}").over(of_feature), F.lit(0)).alias(f"_{side}_n") for side in ("e", "a")])
     es = F.greatest(F.coalesce(F.col("_e"), F.lit(0)) / F.col("_e_n"), F.lit(floor))
     as_ = F.greatest(F.coalesce(F.col("_a"), F.lit(0)) / F.col("_a_n"), F.lit(floor))
     return (both.groupBy("feature")

@@ -139,10 +139,12 @@ def label_maturity_auc(spark: SparkSession, data_dir: str, q: float = 0.95) -> D
     the latest report time; newer rows may still get a report.
     """
     cutoff = label_cutoff(tables.fraud_reports(spark, data_dir), q)
-    rows = labelled_log(spark, data_dir).crossJoin(F.broadcast(cutoff))
-    both = (rows.select("label", "fraud_probability", F.lit("all").alias("subset"))
-            .unionByName(rows.where(F.col("ts") <= F.col("_cutoff"))
-                         .select("label", "fraud_probability", F.lit("matured").alias("subset"))))
+    # The AUC reads its rows more than once, so the joined log is written first.
+    matured = F.coalesce(F.col("ts") <= F.col("_cutoff"), F.lit(False))
+    rows = write_fresh(labelled_log(spark, data_dir).crossJoin(F.broadcast(cutoff))
+                       .select("label", "fraud_probability", matured.alias("matured")), "labelled_log")
+    subsets = F.when(F.col("matured"), F.array(F.lit("all"), F.lit("matured"))).otherwise(F.array(F.lit("all")))
+    both = rows.select("label", "fraud_probability", F.explode(subsets).alias("subset"))
     auc = exact_auc(both, "label", "fraud_probability", group_cols=["subset"])
     return auc.select("subset", (F.col("positives") + F.col("negatives")).alias("rows"), "positives", "auc")
 
@@ -172,13 +174,15 @@ def decide_retraining(log: DataFrame, reports: DataFrame, served: str = "v1", ba
     is due when the AUC has dropped by more than ``max_drop_pct`` percent of the baseline;
     without both classes it is not.  The drift score is there to read and decides nothing.
     """
-    # Two one-row tables.
-    bounds = log.agg(F.max("ts").alias("as_of")).crossJoin(
-        label_cutoff(reports).select(F.date_trunc("second", "_cutoff").alias("label_cutoff")))
-    rows = (outcomes.labelled_log(log, reports).where(F.col("model_version") == served)
-            .crossJoin(F.broadcast(bounds))
-            .where((F.col("ts") >= F.col("as_of") - F.expr(f"INTERVAL {days} DAYS"))
-                   & (F.col("ts") <= F.col("as_of")) & (F.col("ts") <= F.col("label_cutoff"))))
+    # Two one-row tables.  They and the joined log are read more than once, so they are written first.
+    bounds = write_fresh(log.agg(F.max("ts").alias("as_of")).crossJoin(
+        label_cutoff(reports).select(F.date_trunc("second", "_cutoff").alias("label_cutoff"))), "retraining_bounds")
+    rows = write_fresh(
+        outcomes.labelled_log(log, reports).where(F.col("model_version") == served)
+        .crossJoin(F.broadcast(bounds))
+        .where((F.col("ts") >= F.col("as_of") - F.expr(f"INTERVAL {days} DAYS"))
+               & (F.col("ts") <= F.col("as_of")) & (F.col("ts") <= F.col("label_cutoff")))
+        .select("label", "fraud_probability"), "matured_log")
     drop = (F.lit(baseline_auc) - F.col("auc")) / F.lit(baseline_auc) * 100.0
     drift = monitoring.drift_score(monitoring.drift_samples(log)).select("drift_score")
     return bounds.crossJoin(exact_auc(rows, "label", "fraud_probability")).crossJoin(drift).select(

@@ -203,12 +203,10 @@ def stream_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drift over the whole log on each refresh tick, published as the gauge table."""
+    """Drift over all rows of the growing log at each refresh, published as the gauge table."""
     run = fresh_path(spark, "drift_monitor")
-    log_path = tables.table_path(data_dir, "prediction_log")
-    ticks = sources.log_stream(spark, log_path).select(F.lit(1).alias("tick"))
-    _finish(log_jobs.start_drift_monitor(log_path, ticks, f"{run}/gauge", f"{run}/checkpoint",
-                                         AVAILABLE_NOW))
+    log = sources.log_stream(spark, tables.table_path(data_dir, "prediction_log"))
+    _finish(log_jobs.start_drift_monitor(log, run, f"{run}/checkpoint", AVAILABLE_NOW))
     gauge = read_batches(spark, f"{run}/gauge", keep_batch_id=True)
     return gauge.orderBy(F.col("batch_id").desc()).limit(1).select(
         "baseline_mean", "recent_mean", "data_drift_score")

@@ -2,26 +2,24 @@
 
 Drift keeps two mergeable samples between micro-batches: the earliest
 ``baseline_size`` and latest ``recent_size`` rows by ``(ts, id)``.  After each
-batch the new samples are the top-k of the previous samples plus the batch, so
-a batch never needs more than ``baseline_size + recent_size`` stored rows
-besides itself.  The samples and the score of each batch are written under its
+batch each new sample is the top-k of the previous one plus the batch, so a
+refresh reads its own rows and the samples of the batch before, however long the
+log has grown.  The samples and the score of each batch are written under its
 batch id; a replayed batch rewrites them from the samples of the batch before.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import monitoring
-from ..sources.sinks import BATCH_COLUMN, read_batches, write_batch
+from ..sources.sinks import BATCH_COLUMN, batch_writer, read_batch, read_batches, write_batch
 
-_SAMPLES_SCHEMA = T.StructType([T.StructField("sample", T.StringType()), T.StructField("id", T.LongType()),
-                               T.StructField("ts", T.TimestampType()),
-                               T.StructField("avg_amount_1m", T.DoubleType()),
-                               T.StructField(BATCH_COLUMN, T.LongType())])
+SAMPLES = "sample string, id bigint, ts timestamp, avg_amount_1m double"
 REFRESH = "60 seconds"
 
 
@@ -49,59 +47,51 @@ def latest_counts(spark: SparkSession, out_path: str) -> DataFrame:
             .agg(F.max_by("predictions", BATCH_COLUMN).alias("predictions")))
 
 
-def _merge_samples(prev: DataFrame | None, batch: DataFrame, baseline_size: int,
-                   recent_size: int) -> DataFrame:
-    cols = ["id", "ts", "avg_amount_1m"]
-    rows = batch.select(*cols)
-    if prev is not None:
-        rows = rows.unionByName(prev.select(*cols)).dropDuplicates(["id"])
-    return monitoring.drift_samples(rows, baseline_size, recent_size)
+def merge_samples(kept: DataFrame, rows: DataFrame, baseline_size: int = monitoring.BASELINE_SIZE,
+                  recent_size: int = monitoring.RECENT_SIZE) -> DataFrame:
+    """The samples of all rows seen so far, from those ``kept`` before and the new ``rows``."""
+    columns = ["id", "ts", "avg_amount_1m"]
 
+    def seen(sample: str) -> DataFrame:
+        return kept.where(F.col("sample") == sample).select(*columns).unionByName(rows.select(*columns))
 
-def start_drift_stream(log: DataFrame, out_root: str, checkpoint: str,
-                       trigger: dict | None = None, baseline_size: int = monitoring.BASELINE_SIZE,
-                       recent_size: int = monitoring.RECENT_SIZE) -> StreamingQuery:
-    """Keep the drift score current: one refresh per micro-batch (every 60 s by default)."""
-    samples_path, score_path = f"{out_root}/samples", f"{out_root}/score"
+    return (monitoring.drift_samples(seen("baseline"), baseline_size, 0)
+            .unionByName(monitoring.drift_samples(seen("recent"), 0, recent_size)))
+
+
+def _start_drift_job(log: DataFrame, out_root: str, checkpoint: str, trigger: dict | None,
+                     publish: Callable[[DataFrame, int], None], **sizes: int) -> StreamingQuery:
+    samples_path = f"{out_root}/samples"
 
     def _refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev = None
-        if batch_id > 0:
-            stored = read_batches(spark, samples_path, schema=_SAMPLES_SCHEMA, keep_batch_id=True)
-            prev = stored.where(F.col(BATCH_COLUMN) == batch_id - 1).drop(BATCH_COLUMN, "sample")
-        samples = _merge_samples(prev, batch, baseline_size, recent_size)
-        write_batch(samples, samples_path, batch_id)
-        kept = read_batches(spark, samples_path, keep_batch_id=True) \
-            .where(F.col(BATCH_COLUMN) == batch_id).drop(BATCH_COLUMN)
-        write_batch(monitoring.drift_score(kept), score_path, batch_id)
+        write_batch(merge_samples(read_batch(spark, samples_path, batch_id - 1, SAMPLES), batch, **sizes),
+                    samples_path, batch_id)
+        publish(monitoring.drift_score(read_batch(spark, samples_path, batch_id, SAMPLES)), batch_id)
 
     return (log.writeStream.outputMode("append").foreachBatch(_refresh)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": REFRESH})).start())
 
 
+def start_drift_stream(log: DataFrame, out_root: str, checkpoint: str,
+                       trigger: dict | None = None, baseline_size: int = monitoring.BASELINE_SIZE,
+                       recent_size: int = monitoring.RECENT_SIZE) -> StreamingQuery:
+    """Keep the drift score current: one refresh per micro-batch (every 60 s by default)."""
+    return _start_drift_job(log, out_root, checkpoint, trigger, batch_writer(f"{out_root}/score"),
+                            baseline_size=baseline_size, recent_size=recent_size)
+
+
 def latest_score(spark: SparkSession, out_root: str) -> DataFrame:
     """The score published by the latest refresh."""
     scores = read_batches(spark, f"{out_root}/score", keep_batch_id=True)
     return scores.orderBy(F.col(BATCH_COLUMN).desc()).limit(1).drop(BATCH_COLUMN)
 
 
-def start_drift_monitor(log_path: str, ticks: DataFrame, gauge_path: str, checkpoint: str,
+def start_drift_monitor(log: DataFrame, out_root: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Recompute drift over the whole log table on every tick and publish it as the gauge.
+    """Publish the drift of the growing log as the gauge table ``gauge``, every 60 s by default."""
+    def gauge(score: DataFrame, _: int) -> DataFrame:
+        return score.select("baseline_mean", "recent_mean", F.col("drift_score").alias("data_drift_score"))
 
-    ``ticks`` is any stream that fires the refresh, normally the growing log
-    itself read as a stream with a 60-second processing-time trigger.
-    """
-    def _refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log = spark.read.parquet(log_path)
-        score = monitoring.drift_score(monitoring.drift_samples(log))
-        gauge = score.select("baseline_mean", "recent_mean",
-                             F.col("drift_score").alias("data_drift_score"))
-        write_batch(gauge, gauge_path, batch_id)
-
-    return (ticks.writeStream.outputMode("append").foreachBatch(_refresh)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": REFRESH})).start())
+    return _start_drift_job(log, out_root, checkpoint, trigger, batch_writer(f"{out_root}/gauge", transform=gauge))

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import ingest, monitoring, validation
+from riskloom.schemas import PREDICTION_LOG_SCHEMA
 from riskloom.sources.sinks import batch_writer, read_batches
 from riskloom.streaming import log as log_jobs
 from riskloom.streaming import requests as request_jobs
@@ -125,3 +126,27 @@ def test_scoring_over_many_batches_equals_batch_scoring(spark, sf0001, root):
     log = read_batches(spark, f"{root}/log", keep_batch_id=True)
     assert log.select("batch_id").distinct().count() == 4
     assert log.select("id").distinct().count() == log.count() == got.count()
+
+
+def test_drift_monitor_resumes_from_the_samples_of_the_batch_before(spark, root, monkeypatch):
+    # Made-up log: repeated rows and missing amounts, more rows than both samples hold.
+    rows = spark.range(4000).select(
+        F.expr("id - id % 5 % 2").alias("id"), F.expr("timestamp_seconds(1700000000 + id DIV 3)").alias("ts"),
+        F.expr("if(id % 11 = 0, null, id % 97 + id / 100)").alias("avg_amount_1m"))
+    log = spark.createDataFrame([], PREDICTION_LOG_SCHEMA).unionByName(rows, allowMissingColumns=True)
+    log.write.parquet(f"{root}/whole")
+    log = spark.read.parquet(f"{root}/whole")
+    monkeypatch.setattr(log_jobs, "read_batches", None)  # a refresh lists no older batches
+
+    def run():
+        log_jobs.start_drift_monitor(sources.log_stream(spark, f"{root}/log", files_per_batch=1),
+                                     f"{root}/out", f"{root}/ck", AVAILABLE_NOW).awaitTermination()
+
+    _land_in_chunks(log, ["ts", "id"], f"{root}/log", 5, only=[1, 2])
+    run()
+    _land_in_chunks(log, ["ts", "id"], f"{root}/log", 5, only=[3, 4, 5])
+    run()
+    got = spark.read.parquet(f"{root}/out/gauge/batch_id=4")
+    want = monitoring.drift_score(monitoring.drift_samples(log)).select(
+        "baseline_mean", "recent_mean", F.col("drift_score").alias("data_drift_score"))
+    assert _rows(got, want.columns) == _rows(want)
