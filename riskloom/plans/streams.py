@@ -69,9 +69,15 @@ def _distinct_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions_for_features(tables.messages(spark, data_dir))
 
 
-def _run_windows(spark: SparkSession, run: str) -> DataFrame:
+def _land(msgs: DataFrame, run: str, spans: list[tuple[int, int]]) -> DataFrame:
+    """Land the messages of ``spans`` under ``run`` and return what landed there as a stream."""
+    at_once = landing.files_per_batch(spans)
+    landing.land(msgs, f"{run}/topic", spans, at_once)
+    return sources.landed_messages(msgs.sparkSession, f"{run}/topic", at_once)
+
+
+def _run_windows(spark: SparkSession, msgs: DataFrame, run: str) -> DataFrame:
     """Read what has landed under ``run`` since the last run and return the feature store."""
-    msgs = sources.landed_messages(spark, f"{run}/topic", files_per_batch=1)
     _finish(windows.start_window_job(msgs, run, f"{run}/checkpoint", AVAILABLE_NOW))
     return read_batches(spark, f"{run}/features", schema=FEATURE_STORE_SCHEMA)
 
@@ -79,8 +85,7 @@ def _run_windows(spark: SparkSession, run: str) -> DataFrame:
 def stream_features(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
     """The feature store that the stream appends while it reads the whole topic."""
     msgs, run = tables.messages(spark, data_dir), fresh_path(spark, "stream_features")
-    landing.land(msgs, f"{run}/topic", landing.broker_spans(msgs, files))
-    return _run_windows(spark, run)
+    return _run_windows(spark, _land(msgs, run, landing.broker_spans(msgs, files)), run)
 
 
 def stream_features_restart(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
@@ -93,9 +98,10 @@ def stream_features_restart(spark: SparkSession, data_dir: str, files: int | Non
     spans = landing.broker_spans(msgs, files)
     half = (len(spans) + 1) // 2
     landing.land(msgs, f"{run}/topic", spans[:half])
-    _run_windows(spark, run)
+    stream = sources.landed_messages(spark, f"{run}/topic", files_per_batch=1)
+    _run_windows(spark, stream, run)
     landing.land(msgs, f"{run}/topic", spans[half:])
-    return _run_windows(spark, run)
+    return _run_windows(spark, stream, run)
 
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:

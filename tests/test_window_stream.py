@@ -34,6 +34,22 @@ def test_any_cut_gives_the_windows_of_one_pass(spark, topic, files):
     assert _sorted(read_batches(spark, f"{root}/features")) == expected and len(expected) > 50
 
 
+def test_a_batch_of_several_files_gives_the_same_windows(spark, topic):
+    # Several tasks can parse a batch only if it comes as several files.
+    root = tempfile.mkdtemp(prefix="riskloom-windows-")
+    spans = landing.broker_spans(topic, 24)
+    at_once = landing.files_per_batch(spans)
+    assert at_once >= 4
+    landing.land(topic, f"{root}/topic", spans, at_once)
+    stream = sources.landed_messages(spark, f"{root}/topic", at_once)
+    job = windows.start_window_job(stream, root, f"{root}/checkpoint", {"availableNow": True})
+    job.awaitTermination()
+    assert len(spark.read.parquet(f"{root}/topic").inputFiles()) == len(spans)
+    assert spark.read.parquet(f"{root}/latest").count() == -(-len(spans) // at_once)
+    expected = _sorted(lateness.streamed_features(ingest.transactions_for_features(topic)))
+    assert _sorted(read_batches(spark, f"{root}/features")) == expected
+
+
 def test_replayed_batch_and_late_copies_change_nothing(spark, topic):
     root = tempfile.mkdtemp(prefix="riskloom-windows-")
     spans = landing.broker_spans(topic, 4)
