@@ -97,11 +97,8 @@ def stream_features_restart(spark: SparkSession, data_dir: str, files: int | Non
     msgs, run = tables.messages(spark, data_dir), fresh_path(spark, "stream_features_restart")
     spans = landing.broker_spans(msgs, files)
     half = (len(spans) + 1) // 2
-    landing.land(msgs, f"{run}/topic", spans[:half])
-    stream = sources.landed_messages(spark, f"{run}/topic", files_per_batch=1)
-    _run_windows(spark, stream, run)
-    landing.land(msgs, f"{run}/topic", spans[half:])
-    return _run_windows(spark, stream, run)
+    _run_windows(spark, _land(msgs, run, spans[:half]), run)
+    return _run_windows(spark, _land(msgs, run, spans[half:]), run)
 
 
 def detect_fraud_stream(spark: SparkSession, data_dir: str, files: int | None = None) -> DataFrame:
