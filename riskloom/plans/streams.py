@@ -108,8 +108,7 @@ def detect_fraud_stream(spark: SparkSession, data_dir: str, files: int | None =
     """
     model, version, _ = boosted_artifacts(spark, data_dir)
     msgs, run = tables.messages(spark, data_dir), fresh_path(spark, "detect_fraud_stream")
-    landing.land(msgs, f"{run}/topic", landing.broker_spans(msgs, files))
-    stream = sources.landed_messages(spark, f"{run}/topic", files_per_batch=1)
+    stream = _land(msgs, run, landing.broker_spans(msgs, files))
     _finish(detection.start_detection_job(stream, model, version, run, f"{run}/checkpoint", AVAILABLE_NOW))
     return read_batches(spark, f"{run}/decisions").select(
         "customer_id", "window_start", "window_end", *FEATURE_COLUMNS, "fraud_probability", "is_fraud", "model_version")
