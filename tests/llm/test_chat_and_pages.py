@@ -36,6 +36,15 @@ def test_contexts_hold_all_earlier_turns(spark):
     assert first.context.endswith("[INST]assistant[/INST]")
 
 
+def test_every_example_holds_its_whole_context(spark):
+    # Made-up chat of three exchanges.
+    turns = [(7, n, ("user", "assistant")[n % 2], f"text {n}") for n in range(6)]
+    rows = chat_examples(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("example").collect()
+    said = [f"[INST]{role}[/INST]{text}</s>" for _, _, role, text in turns]
+    assert [r.formatted for r in rows] == ["".join(said[:n]) for n in (2, 4, 6)]
+    assert [r.formatted[r.loss_start:r.loss_end] for r in rows] == ["text 1", "text 3", "text 5"]
+
+
 def test_no_turns(spark):
     assert chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
 
