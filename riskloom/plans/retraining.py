@@ -28,7 +28,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     champion, served, _ = boosted_artifacts(spark, data_dir)
     champion_path = artifact_path(spark, data_dir, "boosted", "model")
     parts, split_path = report_training_split(spark, data_dir)
-    challenger = modeling.boosted_pipeline().fit(parts.where(F.col("split") == "train"))
+    challenger = modeling.fit(modeling.boosted_pipeline(), parts.where(F.col("split") == "train"))
     root = registry_path(spark, data_dir)
     number, version, path = registry.save_version(spark, root, challenger, split_path=split_path)
 

@@ -121,3 +121,15 @@ def test_scored_rows_are_the_valid_requests(spark, sf0001, boosted):
     _, want = duck(f"SELECT {', '.join(cols)} FROM ({monitoring.VALIDATE_REQUESTS_SQL}) v WHERE valid", sf0001)
     got = scoring.score_requests_batch(spark, sf0001).select(*cols).collect()
     assert normalise([tuple(r) for r in got]) == normalise(want)
+
+
+def test_training_rows_are_counted_by_what_trees_see(spark):
+    # Made-up windows: few kinds of rows, very many of each.
+    rows = spark.range(40_000).selectExpr(
+        "id % 3 + 1 AS transaction_count_1m", "CAST(id % 50 AS double) AS avg_amount_1m", "CAST(id % 50 AS double) AS max_amount_1m",
+        "0L AS fraud_count_1m", "CAST(id % 50 >= 45 AS int) AS label", "id AS customer_id")
+    bins = modeling.feature_bins(rows)
+    alike = modeling.alike_rows(rows, bins)
+    assert alike.count() <= 150 * modeling.SHARES and alike.agg(F.sum(modeling.ROWS_WEIGHT)).first()[0] == 40_000
+    model = modeling.fit(modeling.boosted_pipeline(maxIter=2), rows)
+    assert modeling.fraud_probability(model, rows, keep=["label"]).where("label != prediction").count() == 0
