@@ -133,3 +133,13 @@ def test_training_rows_are_counted_by_what_trees_see(spark):
     assert alike.count() <= 150 * modeling.SHARES and alike.agg(F.sum(modeling.ROWS_WEIGHT)).first()[0] == 40_000
     model = modeling.fit(modeling.boosted_pipeline(maxIter=2), rows)
     assert modeling.fraud_probability(model, rows, keep=["label"]).where("label != prediction").count() == 0
+
+
+def test_trees_split_bins_at_thresholds(spark):
+    # Made-up windows: large amounts are fraud, and one amount between two others is missing from the training rows.
+    rows = spark.range(4_000).where("id % 100 != 97").selectExpr(
+        "1L AS transaction_count_1m", "CAST(id % 100 AS double) AS avg_amount_1m", "CAST(id % 100 AS double) AS max_amount_1m",
+        "0L AS fraud_count_1m", "CAST(id % 100 >= 90 AS int) AS label")
+    for pipeline in (modeling.boosted_pipeline(maxIter=2), modeling.forest_pipeline(numTrees=2)):
+        splits = modeling.fit(pipeline, rows).stages[-1].toDebugString
+        assert "<=" in splits and " in {" not in splits
