@@ -53,8 +53,10 @@ def percentile_training_split(feats: DataFrame) -> tuple[float, DataFrame, str]:
 def _quality(spark: SparkSession, parts: DataFrame, model: PipelineModel, threshold: float | None,
              label_col: str = "label", with_accuracy: bool = True) -> DataFrame:
     test = parts.where(F.col("split") == "test")
-    scored = modeling.fraud_probability(model, test, keep=[label_col])
-    auc = exact_auc(scored, label_col, "fraud_probability").select("auc")
+    # Written, because both measures read the scores.
+    scored = write_fresh(modeling.fraud_probability(model.stages[-1], modeling.seen_alike(model, test, [label_col]),
+                                                    keep=[label_col, "rows"]), "test_scores")
+    auc = exact_auc(scored, label_col, "fraud_probability", weight_col="rows").select("auc")
     counts = parts.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"),
         F.count_if(F.col("split") == "test").alias("test_rows"),
@@ -63,7 +65,7 @@ def _quality(spark: SparkSession, parts: DataFrame, model: PipelineModel, thresh
     if threshold is not None:
         out = out.withColumn("threshold", F.lit(float(threshold)))
     if with_accuracy:
-        acc = scored.agg(evaluation.accuracy(label_col, "prediction").alias("accuracy"))
+        acc = scored.agg(evaluation.accuracy(label_col, "prediction", weight_col="rows").alias("accuracy"))
         out = out.crossJoin(acc)
     return out
 

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import labels, ranking
+from riskloom.operators import evaluation, labels, ranking
 from riskloom.operators import modeling
 from riskloom.plans import dataset, scoring, streams, training
 
@@ -143,3 +143,18 @@ def test_trees_split_bins_at_thresholds(spark):
     for pipeline in (modeling.boosted_pipeline(maxIter=2), modeling.forest_pipeline(numTrees=2)):
         splits = modeling.fit(pipeline, rows).stages[-1].toDebugString
         assert "<=" in splits and " in {" not in splits
+
+
+def test_rows_alike_are_scored_once(spark, sf0001, boosted):
+    model, _, parts = training.boosted_artifacts(spark, sf0001)
+    # Every row 50 times over.
+    many = parts.crossJoin(spark.range(50))
+    alike = modeling.seen_alike(model, many, ["label"])
+    assert alike.count() <= parts.count() and alike.agg(F.sum("rows")).first()[0] == 50 * parts.count()
+    assert alike.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    weighted = modeling.fraud_probability(model.stages[-1], alike, keep=["label", "rows"])
+    single = modeling.fraud_probability(model, many, keep=["label"])
+    assert (evaluation.classification_report(weighted, weight_col="rows").collect()
+            == evaluation.classification_report(single).collect())
+    assert (weighted.agg(evaluation.accuracy(weight_col="rows")).first()[0]
+            == pytest.approx(single.agg(evaluation.accuracy()).first()[0]))
