@@ -114,8 +114,9 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     model = modeling.fit(modeling.forest_pipeline(), weighted, weight_col="weight")
     model_store.save_model(spark, model, f"{root}/model", MODEL_VERSION, split_path=split_path)
     test = parts.where(F.col("split") == "test")
-    scored = model.transform(test).select("label", F.col("prediction").cast("int").alias("prediction"))
-    return evaluation.classification_report(scored, include_accuracy=False)
+    scored = model.stages[-1].transform(modeling.seen_alike(model, test, ["label"])).select(
+        "label", "rows", F.col("prediction").cast("int").alias("prediction"))
+    return evaluation.classification_report(scored, include_accuracy=False, weight_col="rows")
 
 
 def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +141,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     seen = modeling.seen_alike(model, own, loaded_bins)
     seen = loaded.stages[1].copy().setInputCols(loaded_bins).setOutputCol("_loaded").transform(seen)
     a = model.stages[-1].copy().setProbabilityCol("_pa").setRawPredictionCol("_ra").setPredictionCol("_qa")
-    b = loaded.stages[-1].copy().setProbabilityCol("_pb").setRawPredictionCol("_rb").setPredictionCol("_qb")
-    both = b.transform(a.transform(assembled))
+    b = loaded.stages[-1].copy().setFeaturesCol("_loaded").setProbabilityCol("_pb").setRawPredictionCol("_rb").setPredictionCol("_qb")
+    both = b.transform(a.transform(seen))
     diff = F.abs(vector_to_array("_pa")[1] - vector_to_array("_pb")[1])
     return both.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
                     F.coalesce(F.max(diff), F.lit(0.0)).alias("max_abs_diff")) \
