@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.sinks import write_fresh
+from ..sources.tables import spread
 
 HASH_BUCKETS = 4096
 
@@ -55,11 +56,12 @@ def stratified_split(df: DataFrame, label_col: str = "label", test_fraction: flo
     """Add ``split`` = 'train' or 'test' to every row, with exact per-class counts.
 
     The rows are written once with their hash and the partition they came from, so ``df``
-    is computed once and every later step sees the same rows in the same place.  Only the
-    per-class counts (one row per class) reach the driver.
+    is computed once and every later step sees the same rows in the same place.  They are
+    spread first, so later steps read them on all cores.  Only the per-class counts (one row
+    per class) reach the driver.
     """
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    keyed = write_fresh(df.withColumn("_h", h).withColumn(
+    keyed = write_fresh(spread(df).withColumn("_h", h).withColumn(
         "_b", F.pmod(F.shiftrightunsigned(F.col("_h"), 52), F.lit(HASH_BUCKETS)))
         .withColumn("_pid", F.spark_partition_id()), "hashed_rows")
     counts = {int(r[label_col]): int(r["count"])

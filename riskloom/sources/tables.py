@@ -14,6 +14,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` dealt evenly over all cores.
+
+    A scan gives a whole row group to one task, so costly work on the rows of a table
+    written in a few large row groups would leave most cores idle.
+    """
+    return df.hint("rebalance")
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_messages")
 
