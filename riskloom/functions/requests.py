@@ -32,9 +32,9 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_TEXT), F.trim(F.regexp_replace(text, '"', "")).try_cast("double"))
 
 
-def as_count(text: Column) -> Column:
-    """A valid count as a 64-bit integer."""
-    return F.coalesce(F.trim(F.regexp_replace(text, r"\.0*\s*$", "")).try_cast("bigint"), as_number(text).try_cast("bigint"))
+def as_count(text: Column, number: Column) -> Column:
+    """A valid count as a 64-bit integer; ``number`` is :func:`as_number` of its text."""
+    return F.coalesce(F.trim(F.regexp_replace(text, r"\.0*\s*$", "")).try_cast("bigint"), number.try_cast("bigint"))
 
 
 def field_ok(name: str, value: Column) -> Column:

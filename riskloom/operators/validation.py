@@ -34,7 +34,7 @@ def validate_requests(requests: DataFrame, keep: Sequence[str] = ()) -> DataFram
         "request_id", "received_ts", *keep, *[f"_{kind}_{f}" for kind in "tv" for f in FEATURE_COLUMNS],
         (F.col("_obj") & all_ok).alias("valid"),
         F.when(F.col("_obj"), field_errors).otherwise(F.array(F.lit("body"))).alias("errors"))
-    value = {f: rq.as_count(F.col(f"_t_{f}")) if f in rq.COUNT_FIELDS else F.col(f"_v_{f}") for f in FEATURE_COLUMNS}
+    value = {f: rq.as_count(F.col(f"_t_{f}"), F.col(f"_v_{f}")) if f in rq.COUNT_FIELDS else F.col(f"_v_{f}") for f in FEATURE_COLUMNS}
     return staged.select(
         "request_id", "received_ts", "valid", "errors",
         *[F.when(F.col("valid"), value[f]).alias(f) for f in FEATURE_COLUMNS], *keep)

@@ -73,7 +73,7 @@ def request_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of requests rejected by validation per five minutes."""
-    validated = validation.validate_requests(tables.score_requests(spark, data_dir))
+    validated = validation.validate_requests(tables.spread(tables.score_requests(spark, data_dir)))
     return monitoring.error_rates(validated)
 
 
@@ -83,7 +83,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     Rejected requests are written with their errors, and valid ones for scoring, to
     folders of their own beside the checked rows.
     """
-    checked, _, _ = write_validated(tables.score_requests(spark, data_dir))
+    checked, _, _ = write_validated(tables.spread(tables.score_requests(spark, data_dir)))
     return checked
 
 

@@ -27,8 +27,9 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and score the request table, write rejects, append scored rows to the log."""
     model, version, _ = boosted_artifacts(spark, data_dir)
     root = artifact_path(spark, data_dir, "scoring")
-    return scoring.score_and_log(spark, tables.score_requests(spark, data_dir), model, version,
-                                 root, 0, f"{root}/prediction_log")
+    # Checked requests are cached, and cached partitions are never merged, so there is one for each core.
+    requests = tables.score_requests(spark, data_dir).repartition(spark.sparkContext.defaultParallelism)
+    return scoring.score_and_log(spark, requests, model, version, root, 0, f"{root}/prediction_log")
 
 
 def log_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     old.  Requests without a customer, or with one the topic does not know, keep nulls.
     """
     customer = T.StructType([T.StructField("customer_id", T.IntegerType())])
-    requests = (read_objects(tables.score_requests(spark, data_dir), "body", customer)
+    requests = (read_objects(tables.spread(tables.score_requests(spark, data_dir)), "body", customer)
                 .select("request_id", "received_ts", "body", "json.customer_id"))
     # Both sides of the join read the valid requests, so they are checked once and written.
     valid = write_fresh(validation.valid_rows(validation.validate_requests(requests, keep=["customer_id"])), "valid_requests")

@@ -5,6 +5,21 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from riskloom.operators import split
+from riskloom.plans import scoring, training
+
+
+def test_requests_of_one_row_group_are_scored_in_many_tasks(spark, sf0001, scratch, monkeypatch):
+    # Requests made up for this test.
+    body = '{"transaction_count_1m": 2, "avg_amount_1m": 5.5, "max_amount_1m": 8, "fraud_count_1m": 0}'
+    (spark.range(100_000, numPartitions=1)
+     .select(F.sha2(F.col("id").cast("string"), 256).alias("request_id"),
+             F.timestamp_seconds("id").alias("received_ts"), F.lit(body).alias("body"))
+     .write.parquet(f"{scratch}/score_requests.parquet"))
+    served = training.boosted_artifacts(spark, sf0001)
+    monkeypatch.setattr(scoring, "boosted_artifacts", lambda *_: served)
+    scored = scoring.score_requests_batch(spark, scratch)
+    assert scored.count() == 100_000
+    assert len(scored.inputFiles()) >= 4
 
 
 def test_rows_of_one_task_are_split_in_many(spark):
