@@ -10,12 +10,16 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer
 
 VOCABULARY = "byte_bpe_50k.json"
 
+#: Parts of pieces whose ids a worker keeps.
+PARTS_KEPT = 100_000
+
 #: How byte-level BPE vocabularies split text before merging.
 SPLIT = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -75,21 +79,27 @@ class IdEncoder:
         tokenizer = Tokenizer.from_file(path)
         self.model = tokenizer.model
         self.symbols = byte_symbols()
+        self.space = chr(self.symbols[ord(" ")])
         self.special = {token.content: array("I", [number]).tobytes()
                         for number, token in tokenizer.get_added_tokens_decoder().items()}
         self.special_split = re.compile("|".join(
             f"({re.escape(s)})" for s in sorted(self.special, key=len, reverse=True)) or r"(?!)")
         self.line_ends = {c: self._merge(c) for c in ".,"}
+        # Punctuation, line ends and first words of lines come back in many different pieces.
+        self.part = lru_cache(PARTS_KEPT)(self._merge)
         self.pieces = PieceIds(self, pieces_kept)
 
     def _merge(self, word: str) -> bytes:
-        known = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.symbols)
+        if word.isascii() and word.isprintable():
+            known = word.replace(" ", self.space)  # every other printable character stands for itself
+        else:
+            known = word.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.symbols)
         return array("I", [t.id for t in self.model.tokenize(known)]).tobytes()
 
     def encode_piece(self, piece: str) -> bytes:
         if piece[1:].isalpha() and piece[0] == " ":
             return self._merge(piece)
-        return b"".join([self._merge(word) for word in SPLIT.findall(piece)])
+        return b"".join([self.part(word) for word in SPLIT.findall(piece)])
 
     def encode_alone(self, piece: str) -> bytes:
         """Ids of one piece or special string, without keeping them."""

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from riskloom.llm.token_counts import count_tokens
-from riskloom.llm.tokens import encoder, vocabulary_path
+from riskloom.llm.tokens import IdEncoder, encoder, vocabulary_path
 
 PARTS = ["the", " ", "  ", "\n", " \n ", "don't", "’s", "<|endoftext|>", " <|endoftext|>", "é", "日本 語", "12.5",
          "\t", " ", " 　x", "a,", " b.", "...", "🙂", "ſ", "x" * 40, "\x1c", " \x85", "᠎"]
@@ -29,6 +29,14 @@ def test_ids_equal_the_library_on_any_text(library, text):
     assert encoder(vocabulary_path()).encode(text) == array("I", ids).tobytes()
 
 
+def test_parts_of_different_pieces_are_merged_once(library):
+    own = IdEncoder(vocabulary_path())
+    text = " ".join(f"word{chr(97 + i)}.\nThen" for i in range(20))
+    assert own.encode(text) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
+    # Of every piece, only its first word is new.
+    assert own.part.cache_info().misses <= 20 + 4
+
+
 def test_counts_of_odd_rows(spark, library):
     # Made-up texts: null, empty, repeated rows and ids, special strings, one long text.
     texts = [None, "", "one two", "one two", "a <|endoftext|>b  c", "word, " * 30000, "\n \n"]
