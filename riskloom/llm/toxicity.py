@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,12 +153,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         return fit_machine([], np.zeros(0), np.zeros(0))
     # The chosen labels are at most two times rows_per_class small rows.
     rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
-    texts = sorted((r["_id"], r["_toxic"], bytes(r["words"])) for r in add_columns(
-        rows, "_text", "words binary", lambda: lambda texts: [(b" ".join(_distinct_words(t)),) for t in texts],
-        ["_id", "_toxic"], as_bytes=True).collect())
-    toxic = np.array([t for _, t, _ in texts], "float64")
-    used = {kind: (toxic == kind).sum() for kind in totals}
-    return fit_machine([words for _, _, words in texts], toxic, np.array([totals[t] / used[t] for _, t, _ in texts]))
+    words = add_columns(rows, "_text", "words binary", lambda: lambda texts: [(b" ".join(_distinct_words(t)),) for t in texts],
+                        ["_id", "_toxic"], as_bytes=True)
+
+    def fit(batches):
+        texts, toxic = [], []
+        for batch in batches:
+            texts += batch.column("words").to_pylist()
+            toxic += batch.column("_toxic").to_pylist()
+        toxic = np.array(toxic, "float64")
+        used = {kind: (toxic == kind).sum() for kind in totals}
+        model = fit_machine(texts, toxic, np.array([totals[t] / used[t] for t in toxic]))
+        yield pa.RecordBatch.from_pydict({"weights": [model.values.tobytes()], "bias": [model.bias]})
+
+    # One task fits on this bounded sample, so the driver holds the model alone and none of the texts.
+    fitted = (words.repartition(1).sortWithinPartitions("_id", "_toxic", "words")
+              .mapInArrow(fit, "weights binary, bias double").first())
+    return ToxicityModel(np.frombuffer(fitted["weights"]).reshape(1 + FACTORS, -1), fitted["bias"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -9,7 +10,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm.decontamination import find_contamination, without_spans
-from riskloom.llm.toxicity import fit_machine, fit_toxicity, score_toxicity
+from riskloom.llm.toxicity import ToxicityModel, fit_machine, fit_toxicity, score_toxicity
 
 
 def words(text):
@@ -88,3 +89,12 @@ def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert 0 <= score_toxicity(docs, model).first().score <= 1
+
+
+def test_fit_runs_outside_the_driver(spark, monkeypatch):
+    # A stand-in for the fit that tells in which process it ran and on what; the texts are made up.
+    monkeypatch.setattr("riskloom.llm.toxicity.fit_machine", lambda texts, toxic, weight: ToxicityModel(
+        np.full((5, 2), float(texts == [b"a b", b"", b"c"] and toxic.tolist() == [1, 0, 0])), float(os.getpid())))
+    docs = spark.createDataFrame([(3, "c"), (1, "b A b"), (2, None), (4, "unlabelled")], "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id long, toxic int"))
+    assert model.bias != os.getpid() and (model.values == 1).all()
